@@ -16,8 +16,8 @@ bounded steps:
 
 The band holds about ``6 / accuracy`` of a group's rows, so the per-group
 window work is bounded by a fraction of the group, not the whole of it.
-Groups whose band would miss a middle rank (not expected, the sketch's
-error bound rules it out) fall back to ``F.median`` over that group only.
+Should a band ever miss a middle rank (the sketch's error bound rules it
+out) the job fails rather than return a wrong value.
 The result is the exact, interpolated median, equal to ``PERCENTILE_CONT(0.5)``.
 """
 
@@ -64,6 +64,9 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
     which is NULL for a group without values.  ``aggs`` are extra aggregate
     columns computed over all of the group's rows in the same first pass.
     Returns ``keys + aggs + [out]``.
+
+    Every consumer of the first aggregation reads the same columns, so
+    Spark computes it once and reuses its exchange.
     """
     keys = list(keys)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
@@ -72,21 +75,21 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
     qs = F.percentile_approx("__v", [0.5 - _BAND, 0.5 + _BAND], SKETCH_ACCURACY)
     bounds = (base.groupBy(*keys)
               .agg(*aggs, qs.alias("__q"))
-              .withColumn("__lo", F.col("__q")[0])
-              .withColumn("__hi", F.col("__q")[1])
+              .select("*", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
               .drop("__q"))
+    extras = [c for c in bounds.columns if c not in keys and not c.startswith("__")]
+    carried = [F.first(x).alias(x) for x in extras]
 
     valued = base.where(F.col("__v").isNotNull()).select(*keys, "__v")
-    cells = (_key_join(valued, bounds.where(F.col("__lo").isNotNull())
-                       .select(*keys, "__lo", "__hi"), keys)
-             .select(*keys,
+    cells = (_key_join(valued, bounds.where(F.col("__lo").isNotNull()), keys)
+             .select(*keys, *extras,
                      F.when(F.col("__v") < F.col("__lo"), 0)
                      .when(F.col("__v") <= F.col("__hi"), 1)
                      .otherwise(2).alias("__tag"),
                      F.when(F.col("__v").between(F.col("__lo"), F.col("__hi")), F.col("__v"))
                      .alias("__bv"))
              .groupBy(*keys, "__tag", "__bv")
-             .agg(F.count("*").alias("__c")))
+             .agg(F.count("*").alias("__c"), *carried))
 
     w = (Window.partitionBy(*keys).orderBy("__tag", "__bv")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -103,18 +106,17 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
         return F.max(F.when(hit, F.col("__bv")))
 
     picked = (ranked.groupBy(*keys)
-              .agg(at_rank("__k1").alias("__m1"), at_rank("__k2").alias("__m2")))
-    found = picked.where(F.col("__m1").isNotNull() & F.col("__m2").isNotNull())
-    found = found.select(*keys, ((F.col("__m1") + F.col("__m2")) / 2).alias(out))
-
-    missed = picked.where(F.col("__m1").isNull() | F.col("__m2").isNull()).select(*keys)
-    # Empty by the sketch's error bound, so broadcasting it is safe.
-    fallback = (_key_join(valued, F.broadcast(missed), keys, "left_semi")
-                .groupBy(*keys).agg(F.median("__v").alias(out)))
-    medians = found.unionByName(fallback)
-
-    extra = [c for c in bounds.columns if c not in keys and not c.startswith("__")]
-    return _key_join(bounds.select(*keys, *extra), medians, keys, "left").select(*keys, *extra, out)
+              .agg(at_rank("__k1").alias("__m1"), at_rank("__k2").alias("__m2"), *carried))
+    # The band holds both middle ranks by the sketch's error bound; should
+    # that ever fail, the job stops instead of returning a wrong median.
+    ok = F.col("__m1").isNotNull() & F.col("__m2").isNotNull()
+    median = F.when(ok, (F.col("__m1") + F.col("__m2")) / 2).otherwise(
+        F.raise_error(F.lit("median band missed a middle rank")).cast("double"))
+    found = picked.select(*keys, *extras, median.alias(out))
+
+    no_values = (bounds.where(F.col("__lo").isNull())
+                 .select(*keys, *extras, F.lit(None).cast("double").alias(out)))
+    return found.unionByName(no_values)
 
 
 def grouped_approx_median(df: DataFrame, keys: Sequence[str], value: str | Column,
