@@ -109,14 +109,16 @@ def parse_period_end(text: str) -> F.Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def clean_market_tracker(tracker: DataFrame) -> DataFrame:
+def clean_market_tracker(tracker: DataFrame, every_snapshot: bool = False) -> DataFrame:
     """Listing rows of the newest tracker snapshot, one per listing id.
 
     The id hashes the area name and period, not the property type, so the
     first line in file order (smallest ``row_seq``) decides which property
-    type survives per area and period.
+    type survives per area and period.  With ``every_snapshot`` all
+    snapshots are cleaned, each on its own, and ``snapshot_date`` is kept.
     """
-    rows = (latest_snapshot(tracker)
+    source = tracker if every_snapshot else latest_snapshot(tracker)
+    rows = (source
             .withColumn("__date", parse_period_end("period_end"))
             .where(F.col("__date").isNotNull()))
     shaped = rows.select(
@@ -131,11 +133,14 @@ def clean_market_tracker(tracker: DataFrame) -> DataFrame:
         F.lit("unknown").alias("ownership"),
         *_typed_nulls(["bedrooms", "bathrooms", "sqft"]),
         "row_seq",
+        *(["snapshot_date"] if every_snapshot else []),
     )
-    rest = [c for c in shaped.columns if c != "listing_id"]
-    first = (shaped.groupBy("listing_id")
+    keys = ["snapshot_date", "listing_id"] if every_snapshot else ["listing_id"]
+    rest = [c for c in shaped.columns if c not in keys]
+    first = (shaped.groupBy(*keys)
              .agg(F.min_by(F.struct(*rest), "row_seq").alias("__r")))
-    return first.select("listing_id", *[F.col("__r." + c).alias(c) for c in rest])
+    return first.select("listing_id", *[F.col("__r." + c).alias(c) for c in rest],
+                        *(["snapshot_date"] if every_snapshot else []))
 
 
 def normalize_property_type(tracker: DataFrame) -> DataFrame:

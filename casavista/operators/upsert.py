@@ -23,8 +23,8 @@ def _ts(run_ts: dt.datetime) -> Column:
     return F.lit(run_ts).cast("timestamp_ntz")
 
 
-def upsert_listings(target: DataFrame, batch: DataFrame, run_ts: dt.datetime,
-                    order: str = "seq") -> DataFrame:
+def upsert_listings(target: DataFrame, batch: DataFrame, run_ts: dt.datetime | None,
+                    order: str | Column = "seq", ts_col: str | None = None) -> DataFrame:
     """Merge accepted listing rows into ``target`` by ``listing_id``.
 
     Per key, the batch's first row (smallest ``order``) gives every attribute
@@ -33,15 +33,22 @@ def upsert_listings(target: DataFrame, batch: DataFrame, run_ts: dt.datetime,
     ``price`` and ``updated_at``.  Target rows without batch rows stay as
     they are.  Returns the new table plus an ``__action`` column (insert,
     update or keep) for counting.
+
+    With ``ts_col`` each batch row carries its own run time (a batch that
+    stacks several snapshots): a new key is created at its first row's time
+    and every key is updated at its last row's time, which equals applying
+    the snapshots one after another.
     """
-    reduced = (batch.groupBy("listing_id")
+    ts_row = F.col(ts_col).cast("timestamp_ntz") if ts_col else _ts(run_ts)
+    reduced = (batch.withColumn("__ts", ts_row).groupBy("listing_id")
                .agg(F.min_by(F.struct(*LISTING_ATTRIBUTES), order).alias("__first"),
-                    F.max_by("price", order).alias("__price")))
+                    F.max_by("price", order).alias("__price"),
+                    F.min_by("__ts", order).alias("__created"),
+                    F.max_by("__ts", order).alias("__updated")))
     t = target.select(*[F.col(c).alias("t_" + c) for c in LISTINGS.fieldNames()])
     j = t.join(reduced, t["t_listing_id"] == reduced["listing_id"], "full_outer")
     in_t = F.col("t_listing_id").isNotNull()
     in_b = F.col("listing_id").isNotNull()
-    ts = _ts(run_ts)
 
     cols = [F.coalesce("t_listing_id", "listing_id").alias("listing_id")]
     for c in LISTING_ATTRIBUTES:
@@ -49,27 +56,33 @@ def upsert_listings(target: DataFrame, batch: DataFrame, run_ts: dt.datetime,
                     .cast(LISTINGS[c].dataType).alias(c))
     cols += [
         F.when(in_b, F.col("__price")).otherwise(F.col("t_price")).cast("decimal(12,2)").alias("price"),
-        F.when(in_t, F.col("t_created_at")).otherwise(ts).alias("created_at"),
-        F.when(in_b, ts).otherwise(F.col("t_updated_at")).alias("updated_at"),
+        F.when(in_t, F.col("t_created_at")).otherwise(F.col("__created")).alias("created_at"),
+        F.when(in_b, F.col("__updated")).otherwise(F.col("t_updated_at")).alias("updated_at"),
         F.when(in_t & in_b, "update").when(in_b, "insert").otherwise("keep").alias("__action"),
     ]
     return j.select(*cols).select(*LISTINGS.fieldNames(), "__action")
 
 
-def upsert_macro_rates(target: DataFrame, rates: DataFrame, run_ts: dt.datetime,
-                       order: str | None = None) -> DataFrame:
+def upsert_macro_rates(target: DataFrame, rates: DataFrame, run_ts: dt.datetime | None,
+                       order: str | None = None, ts_col: str | None = None) -> DataFrame:
     """Upsert ``mortgage_rate`` into the macro table on (region, date).
 
     ``rates`` has region, date and mortgage_rate (NULL allowed, and it
     overwrites).  With ``order`` given, the row with the greatest order
     value wins per key.  A new key gets only region, date, mortgage_rate
     and ``created_at = run_ts``; an existing key changes only mortgage_rate.
-    Repeated copies of a target key collapse to one row.
+    Repeated copies of a target key collapse to one row.  With ``ts_col``
+    a new key is created at the time of its first row (several fetches
+    applied in one pass).
     """
+    ts_row = F.col(ts_col).cast("timestamp_ntz") if ts_col else _ts(run_ts)
+    rates = rates.withColumn("__ts", ts_row)
     if order is None:
-        reduced = rates.groupBy("region", "date").agg(F.first("mortgage_rate").alias("__rate"))
+        reduced = rates.groupBy("region", "date").agg(F.first("mortgage_rate").alias("__rate"),
+                                                      F.min("__ts").alias("__created"))
     else:
-        reduced = rates.groupBy("region", "date").agg(F.max_by("mortgage_rate", order).alias("__rate"))
+        reduced = rates.groupBy("region", "date").agg(F.max_by("mortgage_rate", order).alias("__rate"),
+                                                      F.min_by("__ts", order).alias("__created"))
     cols = MACRO_INDICATORS.fieldNames()
     tgt = target.dropDuplicates(["region", "date"]).select(*[F.col(c).alias("t_" + c) for c in cols])
     j = tgt.join(reduced, (tgt["t_region"] == reduced["region"]) & (tgt["t_date"] == reduced["date"]),
@@ -85,7 +98,7 @@ def upsert_macro_rates(target: DataFrame, rates: DataFrame, run_ts: dt.datetime,
     for c in ["cpi", "population", "unemployment_rate", "median_income"]:
         out.append(F.col("t_" + c).cast(MACRO_INDICATORS[c].dataType).alias(c))
     out += [
-        F.when(in_t, F.col("t_created_at")).otherwise(_ts(run_ts)).alias("created_at"),
+        F.when(in_t, F.col("t_created_at")).otherwise(F.col("__created")).alias("created_at"),
         F.when(in_t & in_b, "update").when(in_b, "insert").otherwise("keep").alias("__action"),
     ]
     return j.select(*out)

@@ -96,10 +96,13 @@ class MacroLoad:
 
 
 def apply_rate_rows(table: VersionedTable, target: DataFrame, rows: DataFrame,
-                    run_ts: dt.datetime, run_dir: str, note: str = "") -> MacroLoad:
+                    run_ts: dt.datetime | None, run_dir: str, note: str = "",
+                    ts_col: str | None = None) -> MacroLoad:
     """Upsert accepted rate rows into the macro table and publish a new version.
 
-    Rejected rows are kept with their reasons under ``run_dir/rejects``.
+    Per key the row of the latest fetch wins.  Rejected rows are kept with
+    their reasons under ``run_dir/rejects``.  ``ts_col`` gives each row its
+    own run time (several fetches applied in one pass).
     """
     spark = rows.sparkSession
     rows.write.mode("overwrite").parquet(f"{run_dir}/rates")
@@ -108,7 +111,8 @@ def apply_rate_rows(table: VersionedTable, target: DataFrame, rows: DataFrame,
     counts = staged.agg(F.count_if("accepted").alias("loaded"),
                         F.count_if(~F.col("accepted")).alias("failed")).first()
     obs = Observation("macro")
-    merged = upsert_macro_rates(target, staged.where("accepted"), run_ts, order="fetched_at").observe(
+    merged = upsert_macro_rates(target, staged.where("accepted"), run_ts, order="fetched_at",
+                                ts_col=ts_col).observe(
         obs, F.count_if(F.col("__action") == "insert").alias("inserted"),
         F.count_if(F.col("__action") == "update").alias("updated"))
     version = table.commit(merged.drop("__action"), note=note)
