@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casavista.functions.columns import pearson, percent_change, share_percent
-from casavista.operators.quantiles import _constant_join, _key_join, grouped_median
+from casavista.operators.quantiles import _constant_join, grouped_approx_median, grouped_median
 from casavista.schemas import CORE_PROPERTY_TYPES
 
 # Reports that look at the modern series start here.
@@ -355,3 +355,38 @@ def regional_correlations(joined: DataFrame) -> DataFrame:
 def correlation_matrix(joined: DataFrame) -> DataFrame:
     """The correlation matrix of one region's joined rows (no rows when empty)."""
     return regional_correlations(joined).drop("region")
+
+
+# --- approximate medians for very large tables ---------------------------------
+# One aggregation pass each: the median comes from a mergeable sketch whose
+# rank error is at most n / 10000, inside the 1% band these reports allow.
+
+def approx_yearly_price_trends(listings: DataFrame, region: str | None = None) -> DataFrame:
+    """Yearly regional statistics with a sketch median; other columns exact."""
+    df = with_year(priced(for_region(listings, region)))
+    out = grouped_approx_median(
+        df, ["region", "year"], "price",
+        aggs=[F.count("*").alias("listing_count"), avg_double("price").alias("avg_price"),
+              F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+              F.stddev_samp(F.col("price").cast("double")).alias("price_stddev")])
+    return out.select("region", "year", "listing_count", "avg_price", "median_price",
+                      "min_price", "max_price", "price_stddev")
+
+
+def approx_monthly_time_series(listings: DataFrame, region: str | None = None,
+                               start: dt.date = SERIES_START) -> DataFrame:
+    """Monthly regional counts, means and sketch medians since ``start``."""
+    df = (priced(for_region(listings, region)).where(F.col("date") >= F.lit(start))
+          .withColumn("month", F.trunc("date", "month")))
+    return grouped_approx_median(df, ["month", "region"], "price",
+                                 aggs=[F.count("*").alias("count"),
+                                       avg_double("price").alias("avg_price")])
+
+
+def approx_top_regions(listings: DataFrame, min_count: int = 100, k: int = 15) -> DataFrame:
+    """Regions ranked by sketch median price among those with > ``min_count`` priced rows."""
+    stats = grouped_approx_median(priced(listings), ["region"], "price",
+                                  aggs=[F.count("*").alias("listing_count")])
+    stats = stats.where(F.col("listing_count") > min_count)
+    top = _ranked_top(stats, [F.desc("median_price"), F.asc("region")], k)
+    return top.select("rank", "region", "median_price", "listing_count").orderBy("rank")

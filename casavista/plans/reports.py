@@ -155,6 +155,23 @@ def regional_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.regional_correlations(joined).orderBy("region", "variable")
 
 
+def approx_yearly_price_trends(spark: SparkSession, tables_dir: str,
+                               region: str | None = None) -> DataFrame:
+    """Yearly price statistics per region with a one-pass approximate median."""
+    return ops.approx_yearly_price_trends(_listings(spark, tables_dir), region)
+
+
+def approx_monthly_time_series(spark: SparkSession, tables_dir: str,
+                               region: str | None = None) -> DataFrame:
+    """Monthly regional counts, means and approximate medians since 2000."""
+    return ops.approx_monthly_time_series(_listings(spark, tables_dir), region)
+
+
+def approx_top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top fifteen regions by approximate median price (> 100 priced listings)."""
+    return ops.approx_top_regions(_listings(spark, tables_dir))
+
+
 # --- what each report returns, in SQL -------------------------------------
 
 _AVG = "CAST(sum(price) AS DOUBLE) / count(price)"
