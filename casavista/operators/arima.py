@@ -57,7 +57,7 @@ def arma11_profile(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     return ll, sigma2 * 1.0, a
 
 
-def fit_arima111(levels: np.ndarray, coarse: int = 81, starts: int = 6,
+def fit_arima111(levels: np.ndarray, coarse: int = 61, starts: int = 5,
                  max_iter: int = 60) -> ArimaFit:
     """Fit ARIMA(1,1,1) without constant to ``levels`` (consecutive points adjacent).
 
@@ -93,7 +93,7 @@ def fit_arima111(levels: np.ndarray, coarse: int = 81, starts: int = 6,
         bt = np.where(better, ct[rows, i], bt)
         bll = np.where(better, ll2[rows, i], bll)
         step = np.where(better & on_edge, step, step / 2.0)
-        if np.all(step < 1e-9):
+        if np.all(step < 1e-7):
             break
     k = int(np.argmax(bll))
     ll, s2, nxt = arma11_profile(x, np.array([bp[k]]), np.array([bt[k]]))

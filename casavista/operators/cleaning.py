@@ -68,13 +68,15 @@ def unpivot_wide_index(wide: DataFrame) -> DataFrame:
     """One row per area, snapshot and month whose cell is a plain decimal number.
 
     NULL, empty, ``NaN`` and other text produce no row.  The month dates come
-    from the header, so they are literals in the plan, not parsed per row.
+    from the header, so they are literals in the plan, not parsed per row;
+    ``stack`` turns each wide row into its month rows in one generator.
     """
     ids = [c for c in WIDE_ID_COLUMNS if c in wide.columns]
     months = month_columns(wide.columns, ids)
-    cells = F.array(*[F.struct(F.lit(d).alias("date"), F.col(c).cast("string").alias("cell"))
-                      for c, d in months])
-    long = wide.select(*ids, F.inline(cells))
+    pairs = []
+    for c, d in months:
+        pairs += [F.lit(d), F.col(c).cast("string")]
+    long = wide.select(*ids, F.stack(F.lit(len(months)), *pairs).alias("date", "cell"))
     return (long.select(*ids, "date", plain_decimal("cell").alias("price"))
             .where(F.col("price").isNotNull()))
 

@@ -72,10 +72,27 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def _spread_by_region(train: DataFrame) -> DataFrame:
+    """Hash the series over a fixed number of partitions.
+
+    The fit's cost is per series, not per row, so the few monthly rows must
+    not be coalesced into one task by adaptive execution; an explicit
+    partition count is kept as it is, and the grouped step reuses it.
+    The count differs from the session's shuffle partitions so the planner
+    cannot fold it into the window's own exchange on the same key.
+    """
+    sc = train.sparkSession.sparkContext
+    shuffle = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * sc.defaultParallelism
+    if parts == shuffle:
+        parts += 1
+    return train.repartition(parts, "region")
+
+
 def arima_fit(split: DataFrame) -> DataFrame:
     """One ARIMA(1,1,1) fit per region over its 'train' points (grouped in Python)."""
     train = split.where(F.col("segment") == "train").select("region", "month", "avg_price", "position")
-    return train.groupBy("region").applyInPandas(_fit_group, schema=FIT_SCHEMA)
+    return _spread_by_region(train).groupBy("region").applyInPandas(_fit_group, schema=FIT_SCHEMA)
 
 
 def _point(step: Column) -> Column:
@@ -185,7 +202,8 @@ def seasonal_forecast(split: DataFrame) -> DataFrame:
     non-seasonal model.
     """
     train = split.where(F.col("segment") == "train").select("region", "month", "avg_price", "position")
-    return train.groupBy("region").applyInPandas(_seasonal_group, schema=SEASONAL_SCHEMA)
+    return _spread_by_region(train).groupBy("region").applyInPandas(_seasonal_group,
+                                                                   schema=SEASONAL_SCHEMA)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
