@@ -150,3 +150,22 @@ def load_macro_indicators(spark: SparkSession, tables_dir: str, run_ts: dt.datet
                           warehouse: str | None = None) -> DataFrame:
     """The macro indicators table after upserting the newest regional rate fetches."""
     return run_macro_load(spark, tables_dir, run_ts, warehouse).table
+
+
+# --- what the parsing jobs return, in SQL ---------------------------------------
+
+PARSE_RATE_OBSERVATIONS_SQL = r"""
+WITH f AS (SELECT series_id, region_name, observations AS obs FROM rate_feed
+           QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC) = 1),
+o AS (SELECT series_id, region_name, unnest(obs) AS ob FROM f),
+p AS (SELECT series_id, region_name,
+             CASE WHEN regexp_full_match(ob.date, '\d{4}-\d{2}-\d{2}')
+                  THEN CAST(try_strptime(ob.date, '%Y-%m-%d') AS DATE) END AS date,
+             ob.value AS value
+      FROM o)
+SELECT series_id, region_name, date, value,
+       CASE WHEN regexp_full_match(value, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+            THEN CAST(value AS DOUBLE) END AS rate
+FROM p
+WHERE date >= DATE '2000-01-01'
+"""

@@ -113,3 +113,25 @@ def forecast_region_prices(spark: SparkSession, tables_dir: str, run_stamp: str
     write_forecast_files(forecasts, f"{run_dir}/files")
     fc.forecast_overlay(split, forecasts).write.mode("overwrite").parquet(f"{run_dir}/overlay")
     return forecasts
+
+
+# --- what the series preparation returns, in SQL ----------------------------------
+
+MONTHLY_AVG_SERIES_SQL = """
+WITH m AS (SELECT region, CAST(date_trunc('month', date) AS DATE) AS month,
+                  CAST(sum(price) AS DOUBLE) / count(price) AS avg_price
+           FROM home_prices WHERE price IS NOT NULL GROUP BY 1, 2)
+SELECT region, month, avg_price,
+       CAST(row_number() OVER (PARTITION BY region ORDER BY month) AS INTEGER) AS position,
+       CAST(count(*) OVER (PARTITION BY region) AS INTEGER) AS n_points
+FROM m
+"""
+
+FORECAST_ELIGIBLE_SERIES_SQL = f"""
+SELECT * FROM ({MONTHLY_AVG_SERIES_SQL}) WHERE n_points >= 24
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+SELECT *, CASE WHEN position <= floor(0.8 * n_points) THEN 'train' ELSE 'test' END AS segment
+FROM ({FORECAST_ELIGIBLE_SERIES_SQL})
+"""

@@ -211,3 +211,76 @@ def upsert_listings(spark: SparkSession, tables_dir: str, run_ts: dt.datetime |
     version, _, _ = _upsert_and_publish(table, target, accepted, run_ts)
     return table.read(version)
 
+
+
+# --- what the single steps return, in SQL ----------------------------------------
+
+# Text of a finite number in plain decimal notation (as functions.columns).
+_PLAIN = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+LATEST_SNAPSHOT_ROWS_SQL = """
+SELECT * FROM market_tracker_raw
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM market_tracker_raw)
+"""
+
+READ_MARKET_TRACKER_SQL = """
+SELECT row_seq, snapshot_date, period_end, region, state_code, property_type, median_sale_price
+FROM market_tracker_raw
+WHERE state_code = (SELECT state FROM region_lookup WHERE name = 'florida')
+"""
+
+_NORMALIZED = """CASE lower(property_type)
+         WHEN 'single family residential' THEN 'independent'
+         WHEN 'condo/co-op' THEN 'condo'
+         ELSE lower(property_type) END"""
+
+NORMALIZE_PROPERTY_TYPE_SQL = f"""
+SELECT raw_value, normalized,
+       normalized IS NULL OR normalized IN ('apartment', 'independent', 'condo', 'townhouse', 'other')
+         AS accepted,
+       rows
+FROM (SELECT property_type AS raw_value, {_NORMALIZED} AS normalized, count(*) AS rows
+      FROM market_tracker_raw GROUP BY 1, 2)
+"""
+
+_UNPIVOTED = f"""u AS (
+  SELECT region_id, size_rank, region_name, region_type, state_name, snapshot_date,
+         CAST(strptime(substr(col, 3), '%Y_%m_%d') AS DATE) AS date,
+         CAST(cell AS DOUBLE) AS price
+  FROM (UNPIVOT (SELECT * FROM home_value_wide {{where}})
+        ON COLUMNS('^m_') INTO NAME col VALUE cell)
+  WHERE regexp_full_match(cell, {_PLAIN}))"""
+
+UNPIVOT_WIDE_INDEX_SQL = "WITH " + _UNPIVOTED.format(where="") + "\nSELECT * FROM u\n"
+
+CLEAN_WIDE_INDEX_SQL = "WITH " + _UNPIVOTED.format(
+    where="WHERE snapshot_date = (SELECT max(snapshot_date) FROM home_value_wide)") + """
+SELECT substr(md5('zillow_' || CAST(region_id AS VARCHAR) || '_' || strftime(date, '%Y-%m-%d')
+                  || ' 00:00:00'), 1, 16) AS listing_id,
+       date, state_name AS region, region_name AS city, 'condo' AS property_type, price,
+       CAST(NULL AS DOUBLE) AS tax, 'sale' AS sale_type, 'unknown' AS ownership,
+       CAST(NULL AS INTEGER) AS bedrooms, CAST(NULL AS DOUBLE) AS bathrooms,
+       CAST(NULL AS INTEGER) AS sqft
+FROM u
+"""
+
+CLEAN_MARKET_TRACKER_SQL = f"""
+WITH s AS (
+  SELECT *, CAST(try_strptime(period_end, '%Y-%m-%d') AS DATE) AS d
+  FROM market_tracker_raw
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM market_tracker_raw)
+    AND regexp_full_match(period_end, '\\d{{4}}-\\d{{2}}-\\d{{2}}')),
+c AS (
+  SELECT substr(md5('redfin_' || region || '_' || strftime(d, '%Y-%m-%d') || ' 00:00:00'), 1, 16)
+           AS listing_id,
+         d AS date, state_code AS region, region AS city, {_NORMALIZED} AS property_type,
+         CASE WHEN regexp_full_match(median_sale_price, {_PLAIN})
+              THEN CAST(median_sale_price AS DOUBLE) END AS price,
+         row_seq
+  FROM s WHERE d IS NOT NULL)
+SELECT listing_id, date, region, city, property_type, price, CAST(NULL AS DOUBLE) AS tax,
+       'sale' AS sale_type, 'unknown' AS ownership, CAST(NULL AS INTEGER) AS bedrooms,
+       CAST(NULL AS DOUBLE) AS bathrooms, CAST(NULL AS INTEGER) AS sqft, row_seq
+FROM c
+QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY row_seq) = 1
+"""
