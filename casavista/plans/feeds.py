@@ -47,10 +47,11 @@ def land_feed(df: DataFrame, source: str, out_dir: str) -> None:
     Landing a day again replaces that day's folder only (dynamic partition
     overwrite).  The files keep every column as read; the day folder is an
     extra partition column, so reading a day's folder alone returns exactly
-    its rows.
+    its rows.  Each task writes its own file per day it holds, so a large
+    snapshot is written by many tasks, never funnelled into one.
     """
     (df.withColumn("snapshot_day", _snapshot_day(source, df))
-     .repartition("snapshot_day")
+     .sortWithinPartitions("snapshot_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_day").parquet(f"{out_dir}/{source}"))
 
