@@ -30,15 +30,18 @@ LISTING_ROW = [
 ]
 
 
-def latest_snapshot(df: DataFrame, column: str = "snapshot_date") -> DataFrame:
+def latest_snapshot(df: DataFrame, column: str = "snapshot_date",
+                    newest: dt.date | None = None) -> DataFrame:
     """Rows of the greatest snapshot only, with all their columns.
 
     The greatest value is found first by a one-column aggregate and then
     applied as a literal filter, so it reaches the scan: Parquet skips row
     groups (or whole partitions, for landed snapshot folders) of older
-    snapshots.  An empty input gives an empty output.
+    snapshots.  An empty input gives an empty output.  A caller that already
+    knows the newest value passes it as ``newest``.
     """
-    newest = df.agg(F.max(column).alias("m")).first()["m"]
+    if newest is None:
+        newest = df.agg(F.max(column).alias("m")).first()["m"]
     if newest is None:
         return df.where(F.lit(False))
     return df.where(F.col(column) == F.lit(newest))
@@ -86,9 +89,9 @@ def _typed_nulls(names: list[str]) -> list:
     return [F.lit(None).cast(types[n]).alias(n) for n in names]
 
 
-def clean_wide_index(wide: DataFrame) -> DataFrame:
+def clean_wide_index(wide: DataFrame, newest: dt.date | None = None) -> DataFrame:
     """Listing rows of the newest wide-index snapshot: condo sales of unknown ownership."""
-    long = unpivot_wide_index(latest_snapshot(wide))
+    long = unpivot_wide_index(latest_snapshot(wide, newest=newest))
     return long.select(
         listing_id_hash("zillow", "region_id", "date").alias("listing_id"),
         "date",
@@ -111,7 +114,8 @@ def parse_period_end(text: str) -> F.Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def clean_market_tracker(tracker: DataFrame, every_snapshot: bool = False) -> DataFrame:
+def clean_market_tracker(tracker: DataFrame, every_snapshot: bool = False,
+                         newest: dt.date | None = None) -> DataFrame:
     """Listing rows of the newest tracker snapshot, one per listing id.
 
     The id hashes the area name and period, not the property type, so the
@@ -119,7 +123,7 @@ def clean_market_tracker(tracker: DataFrame, every_snapshot: bool = False) -> Da
     type survives per area and period.  With ``every_snapshot`` all
     snapshots are cleaned, each on its own, and ``snapshot_date`` is kept.
     """
-    source = tracker if every_snapshot else latest_snapshot(tracker)
+    source = tracker if every_snapshot else latest_snapshot(tracker, newest=newest)
     rows = (source
             .withColumn("__date", parse_period_end("period_end"))
             .where(F.col("__date").isNotNull()))

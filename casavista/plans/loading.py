@@ -35,18 +35,28 @@ def warehouse_for(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_root(spark)}/warehouse/{digest}"
 
 
-def _newest_snapshot_ts(*frames: DataFrame) -> dt.datetime:
+def _newest_days(wide: DataFrame, tracker: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """Newest snapshot date of each price feed (two one-column aggregates)."""
+    return (wide.agg(F.max("snapshot_date").alias("d")).first()["d"],
+            tracker.agg(F.max("snapshot_date").alias("d")).first()["d"])
+
+
+def _default_run_ts(days: tuple[dt.date | None, ...]) -> dt.datetime:
     """Midnight of the newest snapshot among the feeds: the default run time.
 
     Deriving it from the data makes a rerun on the same inputs write the
     same timestamps.
     """
-    days = [f.agg(F.max("snapshot_date").alias("d")).first()["d"] for f in frames]
-    days = [d for d in days if d is not None]
-    day = max(days) if days else dt.date(1970, 1, 1)
+    known = [d for d in days if d is not None]
+    day = max(known) if known else dt.date(1970, 1, 1)
     return dt.datetime(day.year, day.month, day.day)
 
 
+def _cleaned_batch(wide: DataFrame, tracker: DataFrame, days) -> DataFrame:
+    return cleaning.combine_sources(cleaning.clean_wide_index(wide, newest=days[0]),
+                                    cleaning.clean_market_tracker(tracker, newest=days[1]))
+
+
 # --- single steps -----------------------------------------------------------
 
 def latest_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,11 +145,11 @@ def run_listings_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     warehouse = warehouse or warehouse_for(spark, tables_dir)
     wide = read_table(spark, tables_dir, WIDE_INDEX_FEED)
     tracker = read_table(spark, tables_dir, TRACKER_FEED)
-    run_ts = run_ts or _newest_snapshot_ts(wide, tracker)
+    days = _newest_days(wide, tracker)
+    run_ts = run_ts or _default_run_ts(days)
     run_dir = f"{warehouse}/listings_runs/run-{run_ts:%Y%m%dT%H%M%S}"
 
-    batch = cleaning.combine_sources(cleaning.clean_wide_index(wide),
-                                     cleaning.clean_market_tracker(tracker))
+    batch = _cleaned_batch(wide, tracker, days)
     _validate(batch).write.mode("overwrite").parquet(f"{run_dir}/batch")
     staged = spark.read.parquet(f"{run_dir}/batch")
 
@@ -153,14 +163,14 @@ def run_listings_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     accepted = staged.where(F.col("accepted"))
     version, inserted, updated = _upsert_and_publish(table, target, accepted, run_ts)
 
-    audit = _audit(staged, wide, tracker)
+    audit = _audit(staged, days)
     audit.write.mode("overwrite").parquet(f"{run_dir}/audit")
     return LoadResult(table=table.read(version), audit=spark.read.parquet(f"{run_dir}/audit"),
                       quarantine=spark.read.parquet(f"{run_dir}/quarantine"), version=version,
                       inserted=inserted, updated=updated)
 
 
-def _audit(staged: DataFrame, wide: DataFrame, tracker: DataFrame) -> DataFrame:
+def _audit(staged: DataFrame, days) -> DataFrame:
     """Rows received, removed, failed and loaded per source, plus a total row."""
     price_fail = F.array_contains("reasons", PRICE_REASON)
     per = staged.groupBy("source").agg(
@@ -168,8 +178,7 @@ def _audit(staged: DataFrame, wide: DataFrame, tracker: DataFrame) -> DataFrame:
         F.count_if(~F.col("accepted") & price_fail).alias("removed"),
         F.count_if(~F.col("accepted") & ~price_fail).alias("failed"),
         F.count_if(F.col("accepted")).alias("loaded"))
-    has_wide = int(wide.limit(1).count() > 0)
-    has_tracker = int(tracker.limit(1).count() > 0)
+    has_wide, has_tracker = (int(d is not None) for d in days)
     spark = staged.sparkSession
     sources = spark.createDataFrame([("index", has_wide), ("tracker", has_tracker)],
                                     "source string, files_read int")
@@ -204,8 +213,9 @@ def upsert_listings(spark: SparkSession, tables_dir: str, run_ts: dt.datetime |
     warehouse = warehouse or warehouse_for(spark, tables_dir)
     wide = read_table(spark, tables_dir, WIDE_INDEX_FEED)
     tracker = read_table(spark, tables_dir, TRACKER_FEED)
-    run_ts = run_ts or _newest_snapshot_ts(wide, tracker)
-    accepted = _validate(_batch(spark, tables_dir)).where(F.col("accepted"))
+    days = _newest_days(wide, tracker)
+    run_ts = run_ts or _default_run_ts(days)
+    accepted = _validate(_cleaned_batch(wide, tracker, days)).where(F.col("accepted"))
     target = read_table(spark, tables_dir, LISTINGS_TABLE).select(*LISTINGS.fieldNames())
     table = VersionedTable(spark, f"{warehouse}/upserted_listings")
     version, _, _ = _upsert_and_publish(table, target, accepted, run_ts)
