@@ -18,6 +18,11 @@ from casavista.functions.columns import (listing_id_hash, normalized_property_ty
                                          plain_decimal)
 from casavista.schemas import PROPERTY_TYPES
 
+# Feed names that start the text hashed into listing ids; stored ids of
+# earlier loads were made with them, so they must stay exactly as written.
+INDEX_ID_PREFIX = "zillow"
+TRACKER_ID_PREFIX = "redfin"
+
 WIDE_ID_COLUMNS = ["region_id", "size_rank", "region_name", "region_type", "state_name",
                    "snapshot_date"]
 _MONTH_COLUMN = re.compile(r"^m_(\d{4})_(\d{2})_(\d{2})$")
@@ -93,7 +98,7 @@ def clean_wide_index(wide: DataFrame, newest: dt.date | None = None) -> DataFram
     """Listing rows of the newest wide-index snapshot: condo sales of unknown ownership."""
     long = unpivot_wide_index(latest_snapshot(wide, newest=newest))
     return long.select(
-        listing_id_hash("zillow", "region_id", "date").alias("listing_id"),
+        listing_id_hash(INDEX_ID_PREFIX, "region_id", "date").alias("listing_id"),
         "date",
         F.col("state_name").alias("region"),
         F.col("region_name").alias("city"),
@@ -128,7 +133,7 @@ def clean_market_tracker(tracker: DataFrame, every_snapshot: bool = False,
             .withColumn("__date", parse_period_end("period_end"))
             .where(F.col("__date").isNotNull()))
     shaped = rows.select(
-        listing_id_hash("redfin", "region", "__date").alias("listing_id"),
+        listing_id_hash(TRACKER_ID_PREFIX, "region", "__date").alias("listing_id"),
         F.col("__date").alias("date"),
         F.col("state_code").alias("region"),
         F.col("region").alias("city"),
