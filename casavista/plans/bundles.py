@@ -149,3 +149,30 @@ def export_report_files(spark: SparkSession, tables_dir: str, region: str | None
         back = spark.read.option("header", True).csv(path)
         rows.append((name, back.count(), back.columns))
     return spark.createDataFrame(rows, "report string, row_count bigint, columns array<string>")
+
+
+# --- what the summary returns, in SQL ---------------------------------------------
+
+_TRENDS = """SELECT region, CAST(year(date) AS INTEGER) AS year, count(*) AS listing_count,
+         CAST(sum(price) AS DOUBLE) / count(price) AS avg_price,
+         quantile_cont(CAST(price AS DOUBLE), 0.5) AS median_price
+  FROM home_prices WHERE price IS NOT NULL GROUP BY 1, 2"""
+
+SUMMARY_REPORT_SQL = f"""
+WITH s AS (SELECT count(*) AS total_rows, count(DISTINCT region) AS regions,
+                  min(date) AS first_date, max(date) AS last_date FROM home_prices),
+t AS ({_TRENDS}),
+l AS (SELECT year AS latest_year, avg(avg_price) AS avg_price,
+             avg(median_price) AS mean_regional_median, sum(listing_count) AS listing_count
+      FROM t WHERE year = (SELECT max(year) FROM t) GROUP BY year)
+SELECT * FROM (
+  SELECT 1 AS line, 'Total Listings in Database' AS label, format('{{:,}}', total_rows) AS value FROM s
+  UNION ALL SELECT 2, 'Total Regions', CAST(regions AS VARCHAR) FROM s
+  UNION ALL SELECT 3, 'Date Range',
+         strftime(first_date, '%Y-%m-%d') || ' to ' || strftime(last_date, '%Y-%m-%d') FROM s
+  UNION ALL SELECT 4, 'Latest Year', CAST(latest_year AS VARCHAR) FROM l
+  UNION ALL SELECT 5, 'Average Price', '$' || format('{{:,.2f}}', avg_price) FROM l
+  UNION ALL SELECT 6, 'Median Price', '$' || format('{{:,.2f}}', mean_regional_median) FROM l
+  UNION ALL SELECT 7, 'Listings', format('{{:,}}', listing_count) FROM l)
+ORDER BY line
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from casavista.plans import feeds, forecasting, loading
+from casavista.plans import bundles, feeds, forecasting, loading
 from tests.compare import assert_same_rows, duckdb_over
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     (forecasting.monthly_avg_series, forecasting.MONTHLY_AVG_SERIES_SQL),
     (forecasting.forecast_eligible_series, forecasting.FORECAST_ELIGIBLE_SERIES_SQL),
     (forecasting.chronological_split, forecasting.CHRONOLOGICAL_SPLIT_SQL),
+    (bundles.summary_report, bundles.SUMMARY_REPORT_SQL),
 ]
 
 
