@@ -170,3 +170,35 @@ SELECT series_id, region_name, date, value,
 FROM p
 WHERE date >= DATE '2000-01-01'
 """
+
+
+def _census_field(name: str) -> str:
+    return f"r[list_position(h, '{name}')]"
+
+
+def _census_count(src: str, dst: str) -> str:
+    v = _census_field(src)
+    return f"CASE WHEN regexp_full_match({v}, '[0-9]+') THEN CAST({v} AS BIGINT) END AS {dst}"
+
+
+LOAD_CENSUS_HOUSING_SQL = f"""
+WITH p AS (SELECT year, CAST(CAST(payload AS JSON) AS VARCHAR[][]) AS a FROM census_payload),
+d AS (SELECT year, a[1] AS h, unnest(a[2:]) AS r FROM p)
+SELECT year, {_census_field('state')} AS state_fips, {_census_field('NAME')} AS name,
+       {', '.join(_census_count(s, d) for s, d in ops.CENSUS_FIELDS)}
+FROM d
+"""
+
+# The first five column names of each feed table, as stored.
+_FIRST_COLUMNS = {
+    "home_value_wide": ["region_id", "size_rank", "region_name", "region_type", "state_name"],
+    "market_tracker_raw": ["row_seq", "snapshot_date", "period_begin", "period_end",
+                           "period_duration"],
+    "rate_feed": ["series_id", "region_name", "units", "fetched_at", "observations"],
+    "census_payload": ["year", "state_fips", "fetched_at", "payload"],
+}
+
+SOURCE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{source}' AS source, count(*) AS row_count, "
+    f"[{', '.join(repr(c) for c in _FIRST_COLUMNS[table])}] AS first_columns FROM {table}"
+    for source, table in FEEDS) + "\n"

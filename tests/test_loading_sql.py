@@ -19,6 +19,8 @@ CASES = [
     (forecasting.forecast_eligible_series, forecasting.FORECAST_ELIGIBLE_SERIES_SQL),
     (forecasting.chronological_split, forecasting.CHRONOLOGICAL_SPLIT_SQL),
     (bundles.summary_report, bundles.SUMMARY_REPORT_SQL),
+    (feeds.load_census_housing, feeds.LOAD_CENSUS_HOUSING_SQL),
+    (feeds.source_summary, feeds.SOURCE_SUMMARY_SQL),
 ]
 
 
