@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casavista.operators import reports as ops
@@ -137,17 +137,18 @@ def export_report_files(spark: SparkSession, tables_dir: str, region: str | None
                         run_stamp: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Write the five standard reports as headed CSV files under one run folder.
 
-    Returns, per report, the rows and header read back from what was written;
-    an empty report still gets its header.
+    Returns, per report, the number of data rows written (counted as they
+    pass into the files, without a second read) and the header; an empty
+    report still gets its header.
     """
     out_dir = out_dir or f"{work_root(spark)}/reports"
     run_dir = f"{out_dir}/run-{_stamp(run_stamp)}"
     rows = []
     for name, df in _reports(read_table(spark, tables_dir, LISTINGS_TABLE), region).items():
-        path = f"{run_dir}/{name}"
-        df.write.mode("overwrite").option("header", True).csv(path)
-        back = spark.read.option("header", True).csv(path)
-        rows.append((name, back.count(), back.columns))
+        obs = Observation(name)
+        (df.observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").option("header", True).csv(f"{run_dir}/{name}"))
+        rows.append((name, int(obs.get.get("rows") or 0), df.columns))
     return spark.createDataFrame(rows, "report string, row_count bigint, columns array<string>")
 
 

@@ -82,3 +82,12 @@ def test_export_writes_headers_for_empty_reports(spark, sf0001, scratch):
     assert set(out) == {"rent_own", "property_types", "ownership", "yearly_trends", "monthly_series"}
     assert all(r.row_count == 0 for r in out.values())
     assert out["yearly_trends"].columns[-1] == "yoy_growth_pct"
+
+
+def test_export_counts_match_written_files(spark, sf0001, scratch):
+    out = {r.report: r for r in bundles.export_report_files(
+        spark, sf0001, run_stamp="c", out_dir=scratch).collect()}
+    for name, r in out.items():
+        back = spark.read.option("header", True).csv(f"{scratch}/run-c/{name}")
+        assert back.count() == r.row_count > 0
+        assert back.columns == r.columns
