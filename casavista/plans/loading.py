@@ -134,7 +134,12 @@ def _upsert_and_publish(table: VersionedTable, target: DataFrame, accepted: Data
     merged = upsert_op(target, accepted, run_ts).observe(
         obs, F.count_if(F.col("__action") == "insert").alias("inserted"),
         F.count_if(F.col("__action") == "update").alias("updated"))
-    version = table.commit(merged.drop("__action"), note=f"run_ts={run_ts.isoformat()}")
+    def note() -> str:
+        m = obs.get
+        return (f"run_ts={run_ts.isoformat()} inserted={int(m.get('inserted') or 0)} "
+                f"updated={int(m.get('updated') or 0)}")
+
+    version = table.commit(merged.drop("__action"), note=note)
     m = obs.get
     return version, int(m.get("inserted") or 0), int(m.get("updated") or 0)
 

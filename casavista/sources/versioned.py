@@ -11,6 +11,7 @@ DataFrame reads and writes, so it works on any file system Spark can use.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,13 +57,18 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(v))
 
-    def commit(self, df: DataFrame, note: str = "") -> int:
-        """Write ``df`` as the next version and publish it; returns the version."""
+    def commit(self, df: DataFrame, note: str | Callable[[], str] = "") -> int:
+        """Write ``df`` as the next version and publish it; returns the version.
+
+        ``note`` may be a function, called after the data is written and
+        before the version is published (for counts observed during the write).
+        """
         current = self.current_version()
         version = 1 if current is None else current + 1
         df.write.mode("overwrite").parquet(self.version_path(version))
+        text = note() if callable(note) else note
         record = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)],
+            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), text)],
             _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         return version
