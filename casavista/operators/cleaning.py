@@ -81,10 +81,10 @@ def unpivot_wide_index(wide: DataFrame) -> DataFrame:
     """
     ids = [c for c in WIDE_ID_COLUMNS if c in wide.columns]
     months = month_columns(wide.columns, ids)
-    pairs = []
-    for c, d in months:
-        pairs += [F.lit(d), F.col(c).cast("string")]
-    long = wide.select(*ids, F.stack(F.lit(len(months)), *pairs).alias("date", "cell"))
+    # One SQL expression instead of hundreds of Column objects: the names
+    # were checked against the month pattern above, so quoting them is safe.
+    pairs = ", ".join(f"DATE'{d.isoformat()}', CAST(`{c}` AS STRING)" for c, d in months)
+    long = wide.select(*ids, F.expr(f"stack({len(months)}, {pairs}) AS (date, cell)"))
     return (long.select(*ids, "date", plain_decimal("cell").alias("price"))
             .where(F.col("price").isNotNull()))
 
