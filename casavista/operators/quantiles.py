@@ -37,10 +37,8 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     """Equi-join on ``keys`` where NULL keys match each other."""
     if not keys:
         return left.join(right, how=how) if how != "inner" else _constant_join(left, right)
-    r = right
     renamed = {k: f"__r_{k}" for k in keys}
-    for k, nk in renamed.items():
-        r = r.withColumnRenamed(k, nk)
+    r = right.select(*[F.col(c).alias(renamed.get(c, c)) for c in right.columns])
     cond = None
     for k, nk in renamed.items():
         c = left[k].eqNullSafe(r[nk])
@@ -94,12 +92,11 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
     w = (Window.partitionBy(*keys).orderBy("__tag", "__bv")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_all = Window.partitionBy(*keys)
-    ranked = (cells
-              .withColumn("__cum", F.sum("__c").over(w))
-              .withColumn("__n", F.sum("__c").over(w_all))
-              .withColumn("__k1", F.floor((F.col("__n") + 1) / 2))
-              .withColumn("__k2", F.floor(F.col("__n") / 2) + 1)
-              .withColumn("__first", F.col("__cum") - F.col("__c") + 1))
+    n = F.sum("__c").over(w_all)
+    ranked = cells.select(*keys, *extras, "__tag", "__bv", "__c",
+                          F.sum("__c").over(w).alias("__cum"),
+                          F.floor((n + 1) / 2).alias("__k1"), (F.floor(n / 2) + 1).alias("__k2"))
+    ranked = ranked.withColumn("__first", F.col("__cum") - F.col("__c") + 1)
 
     def at_rank(k: str) -> Column:
         hit = (F.col("__tag") == 1) & (F.col("__first") <= F.col(k)) & (F.col(k) <= F.col("__cum"))
