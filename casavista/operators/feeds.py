@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casavista.functions.columns import PLAIN_DECIMAL_PATTERN, plain_decimal
+from casavista.operators.joins import join_dimension
 
 # Census housing variables and the output column each one fills.
 CENSUS_FIELDS = [
@@ -88,9 +89,8 @@ def rates_to_macro_rows(observations: DataFrame, region_lookup: DataFrame) -> Da
     rejects the row.
     """
     lookup = region_lookup.select(F.col("name").alias("__name"), F.col("state").alias("region"))
-    # The lookup has one row per region name, so it is broadcast by size.
-    j = observations.where(F.col("region_name").isNotNull()).join(
-        F.broadcast(lookup), F.col("region_name") == F.col("__name"))
+    j = join_dimension(observations.where(F.col("region_name").isNotNull()), lookup,
+                       F.col("region_name") == F.col("__name"))
     v = F.col("value")
     empty = v.isNull() | (F.trim(v) == "")
     number = v.rlike(PLAIN_DECIMAL_PATTERN)
