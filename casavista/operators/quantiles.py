@@ -8,9 +8,12 @@ bounded steps:
 1. A mergeable quantile sketch (``percentile_approx``, rank error at most
    ``n / accuracy``) gives a narrow value band ``[lo, hi]`` that must hold
    the middle ranks.
-2. Every row is counted into (group, below-band | band value | above-band)
-   cells.  Map-side partial aggregation collapses the below/above rows, so
-   only band values travel.
+2. The bounds (one row per group) are checkpointed to the shared
+   checkpoint folder and, when their row count is within the broadcast
+   bound, broadcast to the scan of the rows.  Every row is counted into
+   (group, below-band | band value | above-band) cells on its own task:
+   map-side partial aggregation collapses the below/above rows, so only
+   band values travel and the rows themselves are never shuffled.
 3. A window over each group's band cells turns counts into ranks and picks
    the values at ranks ``floor((n+1)/2)`` and ``floor(n/2)+1``.
 
@@ -25,20 +28,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from casavista.operators.joins import BROADCAST_MAX_ROWS
+from casavista.session import work_root
+
 SKETCH_ACCURACY = 10000
 # Half-width of the band in rank fraction: three times the sketch's error.
 _BAND = 3.0 / SKETCH_ACCURACY
 
 
-def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+              broadcast_right: bool = False) -> DataFrame:
     """Equi-join on ``keys`` where NULL keys match each other."""
     if not keys:
         return left.join(right, how=how) if how != "inner" else _constant_join(left, right)
     renamed = {k: f"__r_{k}" for k in keys}
     r = right.select(*[F.col(c).alias(renamed.get(c, c)) for c in right.columns])
+    if broadcast_right:
+        r = F.broadcast(r)
     cond = None
     for k, nk in renamed.items():
         c = left[k].eqNullSafe(r[nk])
@@ -53,6 +62,19 @@ def _constant_join(left: DataFrame, right: DataFrame) -> DataFrame:
             .drop("__one"))
 
 
+def _materialized(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` computed once and written to the shared checkpoint folder, and its row count.
+
+    The count is observed while the rows are written, so it costs no
+    extra job.  Later reads use the written copy, which survives the loss
+    of any executor.
+    """
+    work_root(df.sparkSession)
+    obs = Observation("rows")
+    written = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return written, int(obs.get["rows"])
+
+
 def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
                    out: str = "median_price",
                    aggs: Sequence[Column] = ()) -> DataFrame:
@@ -63,8 +85,8 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
     columns computed over all of the group's rows in the same first pass.
     Returns ``keys + aggs + [out]``.
 
-    Every consumer of the first aggregation reads the same columns, so
-    Spark computes it once and reuses its exchange.
+    The first aggregation runs once; the band step and the groups without
+    values both read its checkpointed result.
     """
     keys = list(keys)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
@@ -75,11 +97,13 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
               .agg(*aggs, qs.alias("__q"))
               .select("*", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
               .drop("__q"))
+    bounds, groups = _materialized(bounds)
     extras = [c for c in bounds.columns if c not in keys and not c.startswith("__")]
     carried = [F.first(x).alias(x) for x in extras]
 
     valued = base.where(F.col("__v").isNotNull()).select(*keys, "__v")
-    cells = (_key_join(valued, bounds.where(F.col("__lo").isNotNull()), keys)
+    banded = bounds.where(F.col("__lo").isNotNull())
+    cells = (_key_join(valued, banded, keys, broadcast_right=groups <= BROADCAST_MAX_ROWS)
              .select(*keys, *extras,
                      F.when(F.col("__v") < F.col("__lo"), 0)
                      .when(F.col("__v") <= F.col("__hi"), 1)

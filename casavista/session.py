@@ -16,7 +16,8 @@ def build_session(master: str = "local[*]", app_name: str = "casavista",
     """Create (or reuse) a session with the settings the jobs rely on.
 
     Adaptive execution re-plans joins and partition counts at run time;
-    the session time zone is pinned so that dates never shift.
+    the session time zone is pinned so that dates never shift.  Checkpoint
+    files of small intermediate results are removed once no plan uses them.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -27,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "casavista",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -6,12 +6,18 @@ import os
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
+from casavista.operators import quantiles
 from casavista.operators.quantiles import grouped_median
 
 
-def test_median_matches_brute_force_on_skewed_groups(spark):
+@pytest.mark.parametrize("bound", [quantiles.BROADCAST_MAX_ROWS, 0],
+                         ids=["broadcast-bounds", "shuffled-bounds"])
+def test_median_matches_brute_force_on_skewed_groups(spark, monkeypatch, bound):
+    # A bound of zero groups sends the bounds through a shuffle join instead.
+    monkeypatch.setattr(quantiles, "BROADCAST_MAX_ROWS", bound)
     rng = random.Random(5)
     rows = []
     # One hot group holds most rows, with many ties; small groups, a NULL key
@@ -50,3 +56,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = reports.top_cities(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<region:string,city:string,price:decimal(12,2)>" in plan
     assert "EqualTo(region,FL)" in plan
+
+
+def test_rows_are_not_shuffled_to_meet_the_band(spark, sf001):
+    df = spark.read.parquet(os.path.join(sf001, "home_prices.parquet"))
+    plan = grouped_median(df, ["region"], "price")._jdf.queryExecution().sparkPlan().toString()
+    # The checkpointed bounds are the broadcast side; the listing rows stream past them.
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan
+    assert "Scan ExistingRDD" in plan
