@@ -43,7 +43,7 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
               broadcast_right: bool = False) -> DataFrame:
     """Equi-join on ``keys`` where NULL keys match each other."""
     if not keys:
-        return left.join(right, how=how) if how != "inner" else _constant_join(left, right)
+        return _constant_join(left, right, how)
     renamed = {k: f"__r_{k}" for k in keys}
     r = right.select(*[F.col(c).alias(renamed.get(c, c)) for c in right.columns])
     if broadcast_right:
@@ -55,10 +55,10 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def _constant_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Attach a one-row frame to every row through a constant equi-join key."""
+def _constant_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach a frame of at most one row to every row through a constant equi-join key."""
     return (left.withColumn("__one", F.lit(1))
-            .join(F.broadcast(right.withColumn("__one", F.lit(1))), "__one")
+            .join(F.broadcast(right.withColumn("__one", F.lit(1))), "__one", how)
             .drop("__one"))
 
 
@@ -85,8 +85,8 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
     columns computed over all of the group's rows in the same first pass.
     Returns ``keys + aggs + [out]``.
 
-    The first aggregation runs once; the band step and the groups without
-    values both read its checkpointed result.
+    The first aggregation runs once; the band step and the final result
+    both read its checkpointed output.
     """
     keys = list(keys)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
@@ -98,26 +98,26 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
               .select("*", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
               .drop("__q"))
     bounds, groups = _materialized(bounds)
+    small = groups <= BROADCAST_MAX_ROWS
     extras = [c for c in bounds.columns if c not in keys and not c.startswith("__")]
-    carried = [F.first(x).alias(x) for x in extras]
 
     valued = base.where(F.col("__v").isNotNull()).select(*keys, "__v")
-    banded = bounds.where(F.col("__lo").isNotNull())
-    cells = (_key_join(valued, banded, keys, broadcast_right=groups <= BROADCAST_MAX_ROWS)
-             .select(*keys, *extras,
+    banded = bounds.where(F.col("__lo").isNotNull()).select(*keys, "__lo", "__hi")
+    cells = (_key_join(valued, banded, keys, broadcast_right=small)
+             .select(*keys,
                      F.when(F.col("__v") < F.col("__lo"), 0)
                      .when(F.col("__v") <= F.col("__hi"), 1)
                      .otherwise(2).alias("__tag"),
                      F.when(F.col("__v").between(F.col("__lo"), F.col("__hi")), F.col("__v"))
                      .alias("__bv"))
              .groupBy(*keys, "__tag", "__bv")
-             .agg(F.count("*").alias("__c"), *carried))
+             .agg(F.count("*").alias("__c")))
 
     w = (Window.partitionBy(*keys).orderBy("__tag", "__bv")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_all = Window.partitionBy(*keys)
     n = F.sum("__c").over(w_all)
-    ranked = cells.select(*keys, *extras, "__tag", "__bv", "__c",
+    ranked = cells.select(*keys, "__tag", "__bv", "__c",
                           F.sum("__c").over(w).alias("__cum"),
                           F.floor((n + 1) / 2).alias("__k1"), (F.floor(n / 2) + 1).alias("__k2"))
     ranked = ranked.withColumn("__first", F.col("__cum") - F.col("__c") + 1)
@@ -126,18 +126,18 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
         hit = (F.col("__tag") == 1) & (F.col("__first") <= F.col(k)) & (F.col(k) <= F.col("__cum"))
         return F.max(F.when(hit, F.col("__bv")))
 
-    picked = (ranked.groupBy(*keys)
-              .agg(at_rank("__k1").alias("__m1"), at_rank("__k2").alias("__m2"), *carried))
+    picked = ranked.groupBy(*keys).agg(at_rank("__k1").alias("__m1"), at_rank("__k2").alias("__m2"))
+    # The extra aggregates come back from the bounds, one row per group, so
+    # they never travel with the band cells; groups without values keep a
+    # NULL median.
+    joined = _key_join(bounds, picked, keys, how="left", broadcast_right=small)
     # The band holds both middle ranks by the sketch's error bound; should
     # that ever fail, the job stops instead of returning a wrong median.
     ok = F.col("__m1").isNotNull() & F.col("__m2").isNotNull()
-    median = F.when(ok, (F.col("__m1") + F.col("__m2")) / 2).otherwise(
-        F.raise_error(F.lit("median band missed a middle rank")).cast("double"))
-    found = picked.select(*keys, *extras, median.alias(out))
-
-    no_values = (bounds.where(F.col("__lo").isNull())
-                 .select(*keys, *extras, F.lit(None).cast("double").alias(out)))
-    return found.unionByName(no_values)
+    median = (F.when(F.col("__lo").isNull(), F.lit(None).cast("double"))
+              .when(ok, (F.col("__m1") + F.col("__m2")) / 2)
+              .otherwise(F.raise_error(F.lit("median band missed a middle rank")).cast("double")))
+    return joined.select(*keys, *extras, median.alias(out))
 
 
 def grouped_approx_median(df: DataFrame, keys: Sequence[str], value: str | Column,
