@@ -10,10 +10,11 @@ bounded steps:
    the middle ranks.
 2. The bounds (one row per group) are checkpointed to the shared
    checkpoint folder and, when their row count is within the broadcast
-   bound, broadcast to the scan of the rows.  Every row is counted into
-   (group, below-band | band value | above-band) cells on its own task:
-   map-side partial aggregation collapses the below/above rows, so only
-   band values travel and the rows themselves are never shuffled.
+   bound, broadcast to the scan of the rows; beyond it they take a shuffle
+   join.  Every row is counted into (group, below-band | band value |
+   above-band) cells: map-side partial aggregation collapses the
+   below/above rows, so only band values travel.  With broadcast bounds
+   the rows themselves are never shuffled.
 3. A window over each group's band cells turns counts into ranks and picks
    the values at ranks ``floor((n+1)/2)`` and ``floor(n/2)+1``.
 
