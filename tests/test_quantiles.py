@@ -64,3 +64,15 @@ def test_rows_are_not_shuffled_to_meet_the_band(spark, sf001):
     # The checkpointed bounds are the broadcast side; the listing rows stream past them.
     assert "BroadcastHashJoin" in plan and "BuildRight" in plan
     assert "Scan ExistingRDD" in plan
+
+
+def test_median_without_group_keys(spark):
+    vals = [3.0, 1.0, None, 4.0, 1.0, 5.0, 9.0, 2.0]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    [row] = grouped_median(df, [], "v", aggs=[F.count("*").alias("n")]).collect()
+    assert row.n == 8
+    assert row.median_price == statistics.median([v for v in vals if v is not None])
+    # Only NULL values: the one overall row keeps its count and a NULL median.
+    nulls = spark.createDataFrame([(None,), (None,)], "v double")
+    [row] = grouped_median(nulls, [], "v", aggs=[F.count("*").alias("n")]).collect()
+    assert row.n == 2 and row.median_price is None
