@@ -28,3 +28,21 @@ def test_join_dimension_same_rows_either_way(spark):
     assert rows(small) == want and len(want) == 6
     assert rows(large) == want
     assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_dimension_over_the_bound_is_not_broadcast(spark):
+    fact = spark.range(50).withColumnRenamed("id", "k")
+    dim = spark.range(20).select(F.col("id").alias("dk"), (F.col("id") * 2).alias("w"))
+    on = F.col("k") == F.col("dk")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # With size-based broadcasts off, only the checked hint can broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        over = join_dimension(fact, dim, on, max_rows=19)
+        within = join_dimension(fact, dim, on, max_rows=20)
+        assert "BroadcastHashJoin" not in over._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in within._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(over.collect()) == sorted(within.collect())
+        assert over.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
