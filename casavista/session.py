@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "casavista"
+#: Session setting that remembers the private folder of a local session.
+PRIVATE_ROOT = "spark.casavista.workRoot"
 
 
 def build_session(master: str = "local[*]", app_name: str = "casavista",
@@ -40,19 +41,16 @@ def work_root(spark: SparkSession) -> str:
 
     It lives under the cluster's ``spark.checkpoint.dir`` so that every
     executor sees it and it survives the loss of any machine.  Only a
-    local-mode session without that setting gets a fresh private folder
-    (the case of tests); a cluster without it is a configuration error.
+    local-mode session without that setting gets a fresh private folder,
+    remembered in the session; a cluster without it is a configuration error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(PRIVATE_ROOT, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="casavista-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(PRIVATE_ROOT, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/") + "/" + WORK_SUBDIR
@@ -61,16 +59,3 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared work root."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_fs_path(path: str) -> str:
-    """Plain OS path for a ``file:`` URI or bare path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.path.abspath(path)

@@ -17,8 +17,6 @@ def spark():
     from casavista.session import build_session
 
     session = build_session("local[8]", "casavista-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="casavista-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
