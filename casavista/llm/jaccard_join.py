@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casavista.llm.components import connected_components
-from casavista.llm.words import SPACED, Words, mix, text_slices
+from casavista.llm.words import SLICE_BYTES, SPACED, Words, mix, text_slices
 from casavista.operators.joins import join_dimension
 from casavista.session import work_root
 
@@ -108,29 +108,38 @@ def _rare_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(lead, f"id {kind}, n long, d1 long, d2 long, lead array<long>")
 
 
+def _distinct(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The set of each text, sorted by text and hash."""
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    return hashes[new], text[new]
+
+
 def _overlaps(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of pairs (a, b), those that are similar: the exact product over all columns."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    """Of pairs (a, b), those that are similar: the exact product over all columns.
 
-    def whole_sets(batches):
+    Texts travel instead of sets, because they are less than half as large.
+    """
+    def multiply(batches):
         for batch in batches:
-            for a, b in text_slices(batch, "text"):
-                hashes, text = shingle_sets(batch.column("text")[a:b], width)
-                order = np.lexsort((hashes, text))
-                hashes, text = hashes[order], text[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-                ends = np.concatenate(([0], np.cumsum(np.bincount(text[new], minlength=b - a))))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[new].astype(np.int64)))
-                yield pa.record_batch([batch.column("id")[a:b], lists], ["id", "grams"])
+            for i, j in text_slices(batch, "text_a", SLICE_BYTES // 2):
+                rows = batch.slice(i, j - i)
+                left = _distinct(*shingle_sets(rows.column("text_a"), width))
+                right = _distinct(*shingle_sets(rows.column("text_b"), width))
+                n = np.bincount(left[1], minlength=j - i) + np.bincount(right[1], minlength=j - i)
+                _, text = _distinct(*map(np.concatenate, zip(left, right)))
+                union = np.bincount(text, minlength=j - i)
+                alike = 100 * (n - union) >= percent * union
+                yield rows.select(["a", "b"]).filter(pa.array(alike))
 
     kind = docs.schema["id"].dataType.simpleString()
-    sets = join_dimension(docs, needed, "id", how="inner").select("id", "text") \
-        .mapInArrow(whole_sets, f"id {kind}, grams array<long>")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("ga")), "a") \
-        .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("gb")), "b")
-    shared = F.size(F.array_intersect("ga", "gb"))
-    return both.where(100 * shared >= percent * (F.size("ga") + F.size("gb") - shared)).select("a", "b")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = join_dimension(docs, needed, "id").select("id", "text")
+    return pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a") \
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
+        .mapInArrow(multiply, f"a {kind}, b {kind}")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -152,26 +161,26 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     work_root(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = _rare_first(docs, width, percent)
-    classes = rows.where("n > 0 and id is not null").groupBy("n", "d1", "d2") \
-        .agg(F.min(F.struct("id", "lead")).alias("one")) \
-        .select("n", "d1", "d2", F.col("one.id").alias("id"), F.col("one.lead").alias("lead")).checkpoint()
-
-    # An n-gram at position p leaves at most n - p to share, which must reach the
-    # overlap that the smallest partner allowed by size would need.
-    cells = classes.select("id", "n", F.posexplode("lead").alias("p", "gram"))
-    columns = cells.groupBy("gram").agg(F.count("*").alias("docs"), F.min(F.struct("p", "id", "n")).alias("hub")) \
-        .where("docs > 1").select("gram", "hub")
+    sets = rows.where("n > 0 and id is not null").groupBy("n", "d1", "d2")
+    cells = sets.agg(F.min(F.struct("id", "lead")).alias("one")) \
+        .select("n", F.col("one.id").alias("id"), F.posexplode("one.lead").alias("p", "gram"))
+    columns = cells.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1").select("gram")
     shared = cells.join(columns, "gram").checkpoint()
 
     def may_link(p, n, q, m):
-        # |x & y| >= percent / (100 + percent) * (|x| + |y|)
+        # An n-gram at position p leaves at most n - p to share, and similar sets share
+        # at least percent / (100 + percent) of the sum of their sizes.
         room = F.least(n - p, m - q)
         return (room * (100 + percent) >= percent * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
+    hubs = shared.groupBy("gram").agg(F.min(F.struct("p", "id", "n")).alias("hub"))
     hub = F.col("hub")
-    to_hub = shared.where((F.col("id") != hub["id"]) & may_link(F.col("p"), F.col("n"), hub["p"], hub["n"])) \
-        .select(F.least("id", hub["id"]).alias("a"), F.greatest("id", hub["id"]).alias("b")).distinct()
-    links = _overlaps(to_hub.checkpoint(), docs, width, percent).checkpoint()
+    to_hub = shared.join(hubs, "gram") \
+        .where((F.col("id") != hub["id"]) & may_link(F.col("p"), F.col("n"), hub["p"], hub["n"])) \
+        .groupBy("id", hub["id"].alias("hub")).count() \
+        .groupBy("id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")) \
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint()
+    links = _overlaps(to_hub, docs, width, percent).checkpoint()
     found = connected_components(links)
 
     # What is left: pairs that meet in a column but lie in different components.
@@ -188,7 +197,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     more = _overlaps(met.join(to_hub, ["a", "b"], "left_anti").checkpoint(), docs, width, percent)
     groups = connected_components(links.unionByName(more))
 
-    members = classes.select("n", "d1", "d2", F.col("id").alias("one")) \
+    members = sets.agg(F.min("id").alias("one")) \
         .join(groups, F.col("one") == F.col("node"), "left") \
         .select("n", "d1", "d2", F.coalesce("component", "one").alias("component_id"))
     return rows.select("id", "n", "d1", "d2").join(members, ["n", "d1", "d2"], "left") \
