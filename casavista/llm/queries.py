@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casavista.llm import (decontamination, jaccard_join, sharding, substring_dedup, token_counts,
-                           token_files)
+from casavista.llm import (decontamination, jaccard_join, quality_model, quality_rules, sharding,
+                           substring_dedup, token_counts, token_files)
 from casavista.session import new_run_dir
 from casavista.sources.tables import read_table
 
+GOOD_SCORE = 0.3
+
 
 def _covered(ranges: str) -> Column:
     """The number of words in a list of disjoint ranges."""
@@ -61,3 +63,28 @@ def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, tables_dir, "documents")) \
         .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                 F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it stays.
+
+    Texts under 20 words, or with three tenths of their words in repeated runs, go;
+    the rest stay unless they break a rule.
+    """
+    docs = quality_rules.with_words(read_table(spark, tables_dir, "documents"))
+    judged = quality_rules.measure(quality_rules.first_broken_rule(docs))
+    n_words = F.size("words").cast("long")
+    failed = (n_words < 20) | (100 * F.col("n_repeat_words") > 30 * n_words)
+    return judged.select(F.col("id").alias("doc_id"), n_words.alias("n_words"), "word_chars", "n_symbols",
+                         "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & F.col("broken_rule").isNull()).alias("kept"), "broken_rule")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of each document, from a model that never saw a fifth of the labels."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality_model.train_quality_model(docs, labels.where(~held_out))
+    return quality_model.score_quality(docs, model) \
+        .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
