@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casavista.llm import (decontamination, jaccard_join, quality_model, quality_rules, sharding,
-                           substring_dedup, token_counts, token_files)
+from casavista.llm import (decontamination, jaccard_join, merge_dropout, private_data, quality_model,
+                           quality_rules, sharding, substring_dedup, token_counts, token_files)
 from casavista.session import new_run_dir
 from casavista.sources.tables import read_table
 
@@ -88,3 +88,29 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_model.score_quality(docs, model) \
         .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                 (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data and secrets of each document as spans of code points."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("checked", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return private_data.find_private_data(docs).select(
+        "doc_id", *map(count, private_data.CHECKED), F.sha2(listed("checked"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"))
+
+
+def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode each document with merge dropout, decode it again and say whether the text came back."""
+    docs = read_table(spark, tables_dir, "documents") \
+        .withColumn("text_crc32", F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
+    encoded = merge_dropout.encode_documents(docs, carry=("text_crc32",)) \
+        .withColumns({"n_pieces": F.size("piece_ids").cast("long"), "pieces_hash": F.xxhash64("piece_ids")})
+    return merge_dropout.decode_documents(encoded) \
+        .select("doc_id", "n_pieces", "pieces_hash", "text_crc32",
+                (F.crc32(F.encode("text", "UTF-8")) == F.col("text_crc32")).alias("lossless"))

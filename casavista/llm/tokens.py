@@ -38,41 +38,61 @@ def pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return values.dictionary_encode(), np.searchsorted(edges, offsets)
 
 
-class PieceEncoder:
-    """A tokenizer with a bounded memory of the pieces it has encoded."""
+class PieceCache:
+    """Ids of distinct pieces, remembered up to a bounded number of pieces."""
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self):
         self._forget()
 
+    def encode_pieces(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and how many each piece has."""
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self._row: dict[bytes, int] = {}
         self._ids, self._start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _rows(self, values: list[bytes]) -> np.ndarray:
+    def rows(self, values: list[bytes]) -> np.ndarray:
         """Where the ids of each distinct piece are kept."""
         if len(self._row) > CACHED_PIECES:
             self._forget()
         new = [v for v in values if v not in self._row]
         if new:
-            made = [e.ids for e in self._tokenizer.encode_batch_fast([v.decode() for v in new],
-                                                                     add_special_tokens=False)]
+            ids, lengths = self.encode_pieces(new)
             self._row.update(zip(new, range(len(self._row), len(self._row) + len(new))))
-            ends = self._start[-1] + np.cumsum([len(x) for x in made])
-            self._start = np.concatenate((self._start, ends))
-            self._ids = np.concatenate((self._ids, np.fromiter((i for x in made for i in x), np.uint32)))
+            self._start = np.concatenate((self._start, self._start[-1] + np.cumsum(lengths)))
+            self._ids = np.concatenate((self._ids, ids))
         return np.fromiter(map(self._row.__getitem__, values), np.int64, len(values))
 
+    def gather(self, row: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a sequence of pieces, and where each text begins."""
+        length = np.diff(self._start)[row]
+        at, _ = spread(self._start[row], length)
+        return self._ids[at], np.concatenate(([0], np.cumsum(length)))[first]
+
+
+class PieceEncoder(PieceCache):
+    """A tokenizer of the ``tokenizers`` library; special tokens in a text are ordinary text."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True
+
+    def encode_pieces(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        made = [e.ids for e in self._tokenizer.encode_batch_fast([v.decode() for v in values],
+                                                                 add_special_tokens=False)]
+        return np.fromiter((i for ids in made for i in ids), np.uint32), np.array([len(ids) for ids in made])
+
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         parts, first = pieces(texts)
         if not len(parts):
             return np.zeros(len(texts), np.int64)
-        row = self._rows(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+        row = self.rows(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
         total = np.concatenate(([0], np.cumsum(np.diff(self._start)[row])))[first]
         return np.diff(total)
 
@@ -81,7 +101,5 @@ class PieceEncoder:
         parts, first = pieces(texts)
         if not len(parts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        row = self._rows(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
-        length = np.diff(self._start)[row]
-        at, _ = spread(self._start[row], length)
-        return self._ids[at], np.concatenate(([0], np.cumsum(length)))[first]
+        row = self.rows(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+        return self.gather(row, first)
