@@ -22,7 +22,7 @@ WORD_FEATURES = 1 << 15
 RANK = 8
 BINS = 16
 TRAINING_ROWS = 8_000
-EPOCHS = 8
+STEPS = 1_000
 
 _CLASSES = {"upper": [(65, 90)], "digit": [(48, 57)], "symbol": [(35, 38), (42, 42), (60, 60), (62, 62), (124, 124)],
             "stop": [(33, 33), (63, 63)], "comma": [(44, 44), (46, 46)], "line": [(10, 10)], "markup": [(91, 96), (123, 126)]}
@@ -98,33 +98,34 @@ class FactorisationMachine:
         margin = self._sums(index, value, first)[0].astype(np.float64)
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
-    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = EPOCHS,
+    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = STEPS,
             batch: int = 64, rate: float = 0.1, decay: float = 1e-5, seed: int = 7) -> FactorisationMachine:
-        """Minimise the logistic loss over rows of (index, value)."""
+        """Minimise the logistic loss over rows of (index, value), ``batch`` rows a step."""
         random = np.random.default_rng(seed)
         seen_w, seen_v, seen_b = np.full(len(self.weight), 1e-2), np.full(self.vector.shape, 1e-2), 1e-2
-        for _ in range(epochs):
-            order = random.permutation(len(rows))
-            for at in range(0, len(order), batch):
-                chosen = order[at:at + batch]
-                index = np.concatenate([rows[i][0] for i in chosen])
-                value = np.concatenate([rows[i][1] for i in chosen])
-                sizes = np.array([len(rows[i][0]) for i in chosen])
-                first = np.concatenate(([0], np.cumsum(sizes)))
-                margin, total, scaled = self._sums(index, value, first)
-                error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[chosen]) / len(chosen)
-                each = np.repeat(error, sizes) * value
-                pull = each[:, None] * (np.repeat(total, sizes, axis=0) - scaled)
-                used, back = np.unique(index, return_inverse=True)
-                grad_w = np.bincount(back, each, len(used)) + decay * self.weight[used]
-                grad_v = np.stack([np.bincount(back, pull[:, f], len(used)) for f in range(RANK)], 1) \
-                    + decay * self.vector[used]
-                seen_w[used] += grad_w ** 2
-                seen_v[used] += grad_v ** 2
-                seen_b += error.sum() ** 2
-                self.weight[used] -= rate * grad_w / np.sqrt(seen_w[used])
-                self.vector[used] -= rate * grad_v / np.sqrt(seen_v[used])
-                self.bias -= rate * error.sum() / np.sqrt(seen_b)
+        order = np.zeros(0, np.int64)
+        for _ in range(steps):
+            while len(order) < batch:
+                order = np.append(order, random.permutation(len(rows)))
+            chosen, order = order[:batch], order[batch:]
+            index = np.concatenate([rows[i][0] for i in chosen])
+            value = np.concatenate([rows[i][1] for i in chosen])
+            sizes = np.array([len(rows[i][0]) for i in chosen])
+            first = np.concatenate(([0], np.cumsum(sizes)))
+            margin, total, scaled = self._sums(index, value, first)
+            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[chosen]) / len(chosen)
+            each = np.repeat(error, sizes) * value
+            pull = each[:, None] * (np.repeat(total, sizes, axis=0) - scaled)
+            used, back = np.unique(index, return_inverse=True)
+            grad_w = np.bincount(back, each, len(used)) + decay * self.weight[used]
+            grad_v = np.stack([np.bincount(back, pull[:, f], len(used)) for f in range(RANK)], 1) \
+                + decay * self.vector[used]
+            seen_w[used] += grad_w ** 2
+            seen_v[used] += grad_v ** 2
+            seen_b += error.sum() ** 2
+            self.weight[used] -= rate * grad_w / np.sqrt(seen_w[used])
+            self.vector[used] -= rate * grad_v / np.sqrt(seen_v[used])
+            self.bias -= rate * error.sum() / np.sqrt(seen_b)
         return self
 
 
