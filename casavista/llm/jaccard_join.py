@@ -33,7 +33,7 @@ from casavista.session import work_root
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-SKETCH_BITS = 20
+SKETCH_BITS = 21
 _SHINGLE, _OTHER = 0xC2B2AE3D27D4EB4F, np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -52,28 +52,40 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
-    """How common n-grams are, as one small number for each of 2**20 cells of their hashes.
+    """How common n-grams are, as one small number for each of 2**21 cells of their hashes.
 
-    Tasks count all n-grams of all documents and report the cells that stand
-    out from their mean.  The numbers only order the n-grams, so cells shared
-    by chance cost time, never a link.
+    Each task counts all n-grams of its documents by cell, and the counts of all
+    tasks are added up block by block.  The numbers only order the n-grams, so
+    cells shared by chance cost time, never a link.
     """
+    cells, block = 1 << SKETCH_BITS, 1 << 15
+
     def count(batches):
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
+        total = np.zeros(cells, np.int64)
         for batch in batches:
             for a, b in text_slices(batch, "text"):
                 hashes, _ = shingle_sets(batch.column("text")[a:b], width)
-                total += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64),
-                                     minlength=len(total))
-        usual = total.mean()
-        at = np.flatnonzero(total > usual + 4 * np.sqrt(usual) + 4)
-        yield pa.record_batch([pa.array(at, pa.int64()), pa.array(total[at], pa.int64())], ["cell", "n"])
-
-    cells = docs.select("text").mapInArrow(count, "cell long, n long") \
-        .groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    levels = np.zeros(1 << SKETCH_BITS, np.uint8)
-    levels[cells.column("cell").to_numpy()] = np.ceil(np.log2(cells.column("n").to_numpy() + 1.0))
-    return levels
+                total += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=cells)
+        parts = total.astype("<u4").reshape(-1, block)
+        yield pa.record_batch([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts])],
+                              ["block", "counts"])
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()],
+                                                                          pa.binary())], ["block", "counts"])
+
+    kind = "block long, counts binary"
+    blocks = docs.select("text").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind).toArrow()
+    total = np.zeros((cells // block, block), np.int64)
+    for part, counts in zip(blocks.column("block").to_pylist(), blocks.column("counts").to_pylist()):
+        total[part] = np.frombuffer(counts, np.int64)
+    usual = total.mean()
+    excess = np.maximum(total.reshape(-1) - usual - 3 * np.sqrt(usual), 0)
+    return np.ceil(np.log2(1 + excess)).astype(np.uint8)
 
 
 def _rare_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
