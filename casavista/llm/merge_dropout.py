@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casavista.llm.tokens import PieceCache, tokenizer_file
+from casavista.llm.tokens import PieceCache, cut, tokenizer_file
 from casavista.llm.words import mix, spread, text_bytes, text_slices
 
 DROPOUT = 0.1
@@ -72,10 +73,7 @@ class MergeModel(PieceCache):
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         space = data == 0x20
-        edges = np.unique(np.concatenate((np.flatnonzero(space[1:] & ~space[:-1]) + 1, offsets)))
-        parts = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [
-            None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-        first = np.searchsorted(edges, offsets)
+        parts, first = cut(data, offsets, space & np.concatenate(([True], ~space[:-1])))
         text = np.repeat(np.arange(len(texts)), np.diff(first))
         place = (np.arange(len(text)) - first[text]).astype(np.uint64)
         variant = mix(keys[text] ^ mix(place + np.uint64(self.seed))) % np.uint64(VARIANTS)
@@ -193,6 +191,12 @@ def hash_bytes(value: bytes) -> int:
     return zlib.crc32(value) | zlib.adler32(value) << 32
 
 
+@lru_cache(maxsize=2)
+def merge_model(path: str, dropout: float = DROPOUT, seed: int = SEED) -> MergeModel:
+    """The model of a worker process, which later tasks find with its memory filled."""
+    return MergeModel(path, dropout, seed)
+
+
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = (),
                      model: str | None = None, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
     """One row per document: id, the columns named in ``carry``, and piece_ids.
@@ -207,7 +211,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col), *carry, F.col(text_col).alias("_text"), F.xxhash64(id_col).alias("_key"))
 
     def encode(batches):
-        pieces = MergeModel(path, dropout, seed)
+        pieces = merge_model(path, dropout, seed)
         for batch in batches:
             for a, b in text_slices(batch, "_text", 2 << 20):
                 rows = batch.slice(a, b - a)
@@ -227,7 +231,7 @@ def decode_documents(encoded: DataFrame, text_col: str = "text", model: str | No
     path = model or tokenizer_file("piece_bpe_32k.model")
 
     def decode(batches):
-        pieces = MergeModel(path)
+        pieces = merge_model(path)
         for batch in batches:
             for a in range(0, batch.num_rows, 512):
                 rows = batch.slice(a, 512)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casavista.llm.tokens import PieceEncoder, tokenizer_file
+from casavista.llm.tokens import piece_encoder, tokenizer_file
 from casavista.llm.words import text_slices
 
 LENGTHS_PER_BAND = 1024
@@ -26,7 +26,7 @@ def length_histogram(docs: DataFrame, text_col: str = "text", tokenizer: str | N
     path = tokenizer or tokenizer_file()
 
     def count(batches):
-        encoder = PieceEncoder(path)
+        encoder = piece_encoder(path)
         for batch in batches:
             for a, b in text_slices(batch, 0):
                 yield pa.record_batch([pa.array(encoder.lengths(batch.column(0)[a:b]))], ["n_tokens"])

@@ -18,12 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casavista.llm.tokens import PieceEncoder, tokenizer_file
+from casavista.llm.tokens import piece_encoder, tokenizer_file
 from casavista.llm.words import spread, text_slices
 from casavista.operators.joins import join_dimension
 
 BLOCK = 256
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 4 << 20
 PACKED_SHARE = 0.9
 END_ID = 2
 
@@ -94,7 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
     schema = SEGMENT.format(id=docs.schema["id"].dataType.simpleString())
 
     def encode(batches):
-        encoder, file, start = PieceEncoder(path), TaskContext.get().partitionId(), 0
+        encoder, file, start = piece_encoder(path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for a, b in text_slices(batch, "text", SEGMENT_BYTES):
                 ids, first = encoder.encode(batch.column("text")[a:b])

@@ -8,13 +8,14 @@ their words, which makes this several times faster than encoding whole texts.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from casavista.llm.words import spread, text_bytes
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_200_000
 
 #: First bytes of characters that cannot be white space.
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -31,8 +32,15 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Texts cut before each space that a visible character follows, and the pieces of each text."""
     data, offsets = text_bytes(texts)
-    cut = np.flatnonzero((data[:-1] == 0x20) & _VISIBLE[data[1:]]) if len(data) else offsets[:0]
-    edges = np.unique(np.concatenate((cut, offsets)))
+    return cut(data, offsets, (data[:-1] == 0x20) & _VISIBLE[data[1:]])
+
+
+def cut(data: np.ndarray, offsets: np.ndarray, before: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Texts cut where they begin and where ``before`` is true, and the first piece of each text."""
+    edge = np.zeros(len(data) + 1, bool)
+    edge[:len(before)] = before
+    edge[offsets] = True
+    edges = np.flatnonzero(edge)
     values = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1,
                                    [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
     return values.dictionary_encode(), np.searchsorted(edges, offsets)
@@ -103,3 +111,9 @@ class PieceEncoder(PieceCache):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         row = self.rows(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
         return self.gather(row, first)
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of a worker process, which later tasks find with its memory filled."""
+    return PieceEncoder(path)
