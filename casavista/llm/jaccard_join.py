@@ -154,6 +154,19 @@ def _overlaps(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
         .mapInArrow(multiply, f"a {kind}, b {kind}")
 
 
+def _within_bounds(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Discard pairs (a, b) that meet too seldom in the first block to be similar.
+
+    All n-grams that they share beyond it follow the end of one of the two
+    prefixes, so there are at most as many as that document has left.
+    """
+    lists = shared.groupBy("id").agg(F.collect_list("gram").alias("grams"), F.first("n").alias("n"))
+    both = pairs.join(lists.toDF("a", "ga", "na"), "a").join(lists.toDF("b", "gb", "nb"), "b")
+    beyond = F.ceil(F.greatest("na", "nb") * percent / 100) - 1
+    most = F.size(F.array_intersect("ga", "gb")) + beyond
+    return both.where(most * (100 + percent) >= percent * (F.col("na") + F.col("nb"))).select("a", "b")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: id, n_shingles, component_id (the smallest linked id).
@@ -192,21 +205,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("id", hub["id"].alias("hub")).count() \
         .groupBy("id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")) \
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint()
-    links = _overlaps(to_hub, docs, width, percent).checkpoint()
+    links = _overlaps(_within_bounds(to_hub, shared, percent).checkpoint(), docs, width, percent).checkpoint()
     found = connected_components(links)
 
     # What is left: pairs that meet in a column but lie in different components.
     placed = shared.select("gram", "id", "p", "n").join(found, F.col("id") == F.col("node"), "left") \
         .select("gram", "id", "p", "n", F.coalesce("component", "id").alias("part")).checkpoint()
-    parts = placed.select("gram", "part").distinct()
-    across = parts.join(parts.withColumnRenamed("part", "other"), "gram").where("part < other")
-    left = across.join(placed.select("gram", "part", F.col("id").alias("x"), F.col("p").alias("px"),
-                                     F.col("n").alias("nx")), ["gram", "part"])
+    parts = placed.groupBy("gram", "part").agg(F.max(F.col("n") - F.col("p")).alias("room"), F.min("n").alias("least"))
+    across = parts.join(parts.toDF("gram", "other", "other_room", "other_least"), "gram") \
+        .where((F.col("part") < F.col("other")) & (F.least("room", "other_room") * (100 + percent)
+                                                  >= percent * (F.col("least") + F.col("other_least"))))
+    left = across.select("gram", "part", "other").join(
+        placed.select("gram", "part", F.col("id").alias("x"), F.col("p").alias("px"), F.col("n").alias("nx")),
+        ["gram", "part"])
     met = left.join(placed.select("gram", F.col("part").alias("other"), F.col("id").alias("y"),
                                   F.col("p").alias("py"), F.col("n").alias("ny")), ["gram", "other"]) \
         .where(may_link(F.col("px"), F.col("nx"), F.col("py"), F.col("ny"))) \
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = _overlaps(met.join(to_hub, ["a", "b"], "left_anti").checkpoint(), docs, width, percent)
+    new = _within_bounds(met.join(to_hub, ["a", "b"], "left_anti"), shared, percent).checkpoint()
+    more = _overlaps(new, docs, width, percent).checkpoint()
     groups = connected_components(links.unionByName(more))
 
     members = sets.agg(F.min("id").alias("one")) \
