@@ -38,7 +38,7 @@ RULES = {
     "symbols": lambda: 10 * _count_of(SYMBOLS) > F.size("words"),
     "capitals": lambda: 10 * _count_of("A-Z") > 4 * F.length("text"),
     "shouting": lambda: 4 * _count_of("!?") > F.size("words"),
-    "word_length": lambda: ~(F.length(F.array_join("words", "")) / F.size("words")).between(2, 15),
+    "word_length": lambda: ~F.length(F.array_join("words", "")).between(2 * F.size("words"), 15 * F.size("words")),
     "repeated_lines": lambda: 2 * _repeats(_lines()) > F.size(_lines()),
     "repeated_words": lambda: 20 * F.size(F.array_distinct("words")) < F.size("words"),
 }
