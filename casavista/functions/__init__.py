@@ -1,6 +1,6 @@
 """Column expressions shared by the operators; all are Spark built-ins."""
 
 from casavista.functions.columns import (
-    as_double, listing_id_hash, month_start, normalized_property_type,
-    pearson, percent_change, plain_decimal, round_half_up, share_percent,
+    listing_id_hash, normalized_property_type,
+    pearson, percent_change, plain_decimal, share_percent,
 )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Text of a finite number in plain decimal notation: optional sign, digits,
 # optional fraction.  No exponent, no NaN or Infinity, no thousands marks.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,17 +24,6 @@ def plain_decimal(text: str | Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.cast("double"))
 
 
-def as_double(c: str | Column) -> Column:
-    """Cast to double, turning NaN into NULL."""
-    d = _col(c).cast("double")
-    return F.when(~F.isnan(d), d)
-
-
-def round_half_up(c: str | Column, scale: int) -> Column:
-    """Round half away from zero (``F.round`` is HALF_UP)."""
-    return F.round(_col(c), scale)
-
-
 def share_percent(part: str | Column, whole: str | Column, scale: int) -> Column:
     """``100 * part / whole`` rounded half-up to ``scale`` decimals, as double.
 
@@ -52,11 +41,6 @@ def percent_change(new: str | Column, old: str | Column) -> Column:
     return F.try_divide(n - o, o) * F.lit(100.0)
 
 
-def month_start(d: str | Column) -> Column:
-    """First day of the date's month, as a date (no time zone involved)."""
-    return F.trunc(_col(d), "month")
-
-
 def listing_id_hash(prefix: str, key: str | Column, day: str | Column) -> Column:
     """First 16 hex digits of MD5 of ``<prefix>_<key>_<yyyy-MM-dd 00:00:00>``.
 

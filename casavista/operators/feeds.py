@@ -92,9 +92,9 @@ def rates_to_macro_rows(observations: DataFrame, region_lookup: DataFrame) -> Da
     j = join_dimension(observations.where(F.col("region_name").isNotNull()), lookup,
                        F.col("region_name") == F.col("__name"))
     v = F.col("value")
-    empty = v.isNull() | (F.trim(v) == "")
+    empty = v.isNull() | (v == "")
     number = v.rlike(PLAIN_DECIMAL_PATTERN)
-    rate = F.round(v.try_cast("decimal(20,6)"), 2).try_cast("decimal(5,2)")
+    rate = F.round(v.try_cast("decimal(38,18)"), 2).try_cast("decimal(5,2)")
     reason = (F.when(empty, F.lit(None))
               .when(~number, F.lit("value is not a number"))
               .when(rate.isNull(), F.lit("value does not fit DECIMAL(5,2)")))

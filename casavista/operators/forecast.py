@@ -179,9 +179,9 @@ SEASONAL_SCHEMA = "region string, step int, month date, predicted_mean double"
 def _seasonal_group(pdf: pd.DataFrame) -> pd.DataFrame:
     steps = STEPS
     pdf = pdf.sort_values("position")
-    y = pdf["avg_price"].to_numpy(dtype=float)
-    if len(y) < SEASON + 3:
-        return pd.DataFrame({"region": [], "step": [], "month": [], "predicted_mean": []})
+    # A month without listings would shift the yearly difference, so it is filled in.
+    observed = pdf.set_index(pd.PeriodIndex(pdf["month"], freq="M"))["avg_price"].astype(float)
+    y = observed.asfreq("M").interpolate().to_numpy()
     w = y[SEASON:] - y[:-SEASON]
     fit = arima.fit_arima111(w)
     w_hat = arima.arima111_forecast(w[-1], fit.next_diff, fit.phi, steps)

@@ -144,20 +144,14 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
 def grouped_approx_median(df: DataFrame, keys: Sequence[str], value: str | Column,
                           out: str = "median_price", aggs: Sequence[Column] = (),
                           accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """A median within 1% of the middle rank, from one mergeable sketch per group.
+    """The price of the group whose rank is within ``n / accuracy`` of the middle.
 
-    One aggregation pass with map-side partial sketches: the cheapest plan
-    for very large tables when a value near the middle rank suffices.  The
-    sketch's rank error is at most ``n / accuracy``.  A group of fewer than
-    50 values has no value within 1% of its middle rank, but its sketch is
-    exact, so the two middle values are read from it and averaged.
+    One aggregation pass with map-side partial sketches: the cheapest plan for
+    very large tables when a value near the middle rank suffices.  The result is
+    always a value of the group; of an even number of values it is the lower
+    middle one, give or take the sketch's rank error.
     """
     keys = list(keys)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    base = df.withColumn("__v", F.when(~F.isnan(v), v))
-    qs = F.percentile_approx("__v", [0.499, 0.5, 0.501], accuracy)
-    out_col = F.when(F.col("__nv") < 50, (F.col("__q")[0] + F.col("__q")[2]) / 2) \
-        .otherwise(F.col("__q")[1])
-    return (base.groupBy(*keys)
-            .agg(*aggs, F.count("__v").alias("__nv"), qs.alias("__q"))
-            .withColumn(out, out_col).drop("__nv", "__q"))
+    return (df.withColumn("__v", F.when(~F.isnan(v), v)).groupBy(*keys)
+            .agg(*aggs, F.percentile_approx("__v", 0.5, accuracy).alias(out)))

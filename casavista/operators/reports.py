@@ -239,6 +239,12 @@ def five_year_pairs(listings: DataFrame, gap: int = 5) -> DataFrame:
             .select("region", means["year"], "avg_price", "base_year", "base_avg_price"))
 
 
+def of_latest_year(listings: DataFrame) -> DataFrame:
+    """The listings of the latest year that has a price, chosen before anything is computed from them."""
+    latest = priced(listings).agg(F.max("date")).first()[0]
+    return listings if latest is None else listings.where(F.col("date") >= F.lit(dt.date(latest.year, 1, 1)))
+
+
 def latest_year_rows(trends: DataFrame) -> DataFrame:
     """Rows of the greatest year present anywhere in ``trends``."""
     latest = trends.agg(F.max("year").alias("__latest"))
@@ -352,6 +358,11 @@ def regional_correlations(joined: DataFrame) -> DataFrame:
             .select("region", "variable", *names))
 
 
+def variable_position() -> Column:
+    """Sorts the rows of a correlation matrix as its columns."""
+    return F.array_position(F.array(*map(F.lit, CORRELATION_VARIABLES)), F.col("variable"))
+
+
 def correlation_matrix(joined: DataFrame) -> DataFrame:
     """The correlation matrix of one region's joined rows (no rows when empty)."""
     return regional_correlations(joined).drop("region")

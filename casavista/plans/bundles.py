@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ def summary_lines(listings: DataFrame) -> DataFrame:
     The "Median Price" line is the mean of the regions' medians.
     """
     overview = ops.dataset_summary(listings)
-    latest = ops.latest_year_summary(ops.yearly_price_trends(listings))
+    latest = ops.latest_year_summary(ops.yearly_price_trends(ops.of_latest_year(listings)))
     both = overview.withColumn("__k", F.lit(1)).join(latest.withColumn("__k", F.lit(1)), "__k", "left")
 
     def money(c: str):
@@ -67,18 +66,13 @@ def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _bundle(spark: SparkSession, listings: DataFrame,
             analyses: dict[str, Callable[[DataFrame], DataFrame]], run_dir: str) -> DataFrame:
-    """Run ``analyses`` over one persisted projection; return (analysis, row, record) rows."""
-    shared = listings.select("listing_id", "date", "region", "city", "property_type", "price",
-                             "sale_type").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, fn in analyses.items():
-            df = fn(shared)
-            (df.select(F.lit(name).alias("analysis"),
-                       F.row_number().over(_order_of(df)).alias("row"),
-                       F.to_json(F.struct(*df.columns)).alias("record"))
-             .write.mode("overwrite").parquet(f"{run_dir}/{name}"))
-    finally:
-        shared.unpersist()
+    """Run ``analyses``, each over its own columns and rows; return (analysis, row, record) rows."""
+    for name, fn in analyses.items():
+        df = fn(listings)
+        (df.select(F.lit(name).alias("analysis"),
+                   F.row_number().over(_order_of(df)).alias("row"),
+                   F.to_json(F.struct(*df.columns)).alias("record"))
+         .write.mode("overwrite").parquet(f"{run_dir}/{name}"))
     return spark.read.parquet(*[f"{run_dir}/{n}" for n in analyses]).orderBy("analysis", "row")
 
 

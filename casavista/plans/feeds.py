@@ -64,7 +64,8 @@ def land_raw_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None
         df = read_table(spark, tables_dir, table)
         land_feed(df, source, out_dir)
         days = df.select(_snapshot_day(source, df).alias("d")).distinct()
-        back = spark.read.option("basePath", f"{out_dir}/{source}").parquet(f"{out_dir}/{source}")
+        landed_schema = df.withColumn("snapshot_day", _snapshot_day(source, df)).schema
+        back = spark.read.schema(landed_schema).option("basePath", f"{out_dir}/{source}").parquet(f"{out_dir}/{source}")
         landed = (back.join(days, back["snapshot_day"] == days["d"], "left_semi")
                   .groupBy(F.col("snapshot_day").cast("date").alias("snapshot_date"))
                   .agg(F.count("*").alias("row_count")))
@@ -142,7 +143,8 @@ def run_macro_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | N
         run_ts = newest or dt.datetime(1970, 1, 1)
     rows = ops.rates_to_macro_rows(ops.explode_observations(fetches),
                                    read_table(spark, tables_dir, REGION_LOOKUP_TABLE))
-    table, target = macro_table(spark, tables_dir, warehouse, "macro_indicators")
+    table = VersionedTable(spark, f"{warehouse}/macro_indicators")
+    target = read_table(spark, tables_dir, MACRO_TABLE).select(*MACRO_INDICATORS.fieldNames())
     run_dir = f"{warehouse}/macro_runs/run-{run_ts:%Y%m%dT%H%M%S}"
     return apply_rate_rows(table, target, rows, run_ts, run_dir, note=f"run_ts={run_ts.isoformat()}")
 

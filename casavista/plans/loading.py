@@ -146,7 +146,11 @@ def _upsert_and_publish(table: VersionedTable, target: DataFrame, accepted: Data
 
 def run_listings_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,
                       warehouse: str | None = None) -> LoadResult:
-    """Load the newest snapshots of both price feeds into the listings table."""
+    """Load the newest snapshots of both price feeds into the listings table.
+
+    The target is the stored table as given, so equal inputs give an equal
+    result whatever was loaded before.
+    """
     warehouse = warehouse or warehouse_for(spark, tables_dir)
     wide = read_table(spark, tables_dir, WIDE_INDEX_FEED)
     tracker = read_table(spark, tables_dir, TRACKER_FEED)
@@ -162,9 +166,7 @@ def run_listings_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     rejected.write.mode("overwrite").parquet(f"{run_dir}/quarantine")
 
     table = VersionedTable(spark, f"{warehouse}/listings")
-    target = table.read()
-    if target is None:
-        target = read_table(spark, tables_dir, LISTINGS_TABLE).select(*LISTINGS.fieldNames())
+    target = read_table(spark, tables_dir, LISTINGS_TABLE).select(*LISTINGS.fieldNames())
     accepted = staged.where(F.col("accepted"))
     version, inserted, updated = _upsert_and_publish(table, target, accepted, run_ts)
 

@@ -114,7 +114,7 @@ def five_year_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_year_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly regional trend rows of the latest year in the table."""
-    return ops.latest_year_rows(ops.yearly_price_trends(_listings(spark, tables_dir)))
+    return ops.latest_year_rows(ops.yearly_price_trends(ops.of_latest_year(_listings(spark, tables_dir))))
 
 
 def five_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +124,8 @@ def five_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest year's mean of regional means and medians, and total count."""
-    return ops.latest_year_summary(ops.yearly_price_trends(_listings(spark, tables_dir)))
+    return ops.latest_year_summary(
+        ops.yearly_price_trends(ops.of_latest_year(_listings(spark, tables_dir))))
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,14 +146,14 @@ def correlation_matrix(spark: SparkSession, tables_dir: str, region: str = "flor
     code = resolve_region(spark, tables_dir, region)
     joined = ops.join_macro_by_month(_listings(spark, tables_dir),
                                      read_table(spark, tables_dir, MACRO_TABLE), code)
-    return ops.correlation_matrix(joined).orderBy("variable")
+    return ops.correlation_matrix(joined).orderBy(ops.variable_position())
 
 
 def regional_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The correlation matrix of every region at once, in one aggregation."""
     joined = ops.join_macro_by_month(_listings(spark, tables_dir),
                                      read_table(spark, tables_dir, MACRO_TABLE))
-    return ops.regional_correlations(joined).orderBy("region", "variable")
+    return ops.regional_correlations(joined).orderBy("region", ops.variable_position())
 
 
 def approx_yearly_price_trends(spark: SparkSession, tables_dir: str,

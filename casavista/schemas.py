@@ -55,6 +55,7 @@ FORECASTS = T.StructType([
     T.StructField("upper_bound", T.DecimalType(12, 2)),
     T.StructField("model_name", T.StringType()),
     T.StructField("confidence_level", T.DecimalType(4, 2)),
+    T.StructField("created_at", T.TimestampNTZType()),
 ])
 
 # Allowed values of the listings table's checked text columns.

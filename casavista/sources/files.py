@@ -58,44 +58,3 @@ def read_market_tracker_tsv(spark: SparkSession, path: str, state_code: str | No
         df = df.where(F.col("state_code") == F.lit(state_code))
     parts = spark.sparkContext.defaultParallelism
     return df.repartition(parts) if path.endswith(".gz") else df
-
-
-# The four aggregate views of the catalog, over the listings table.
-CATALOG_VIEWS = {
-    "rent_vs_own_summary": """
-        SELECT region, year(date) AS year, sale_type, count(*) AS count,
-               avg(price) AS avg_price, percentile_cont(0.5) WITHIN GROUP (ORDER BY price)
-                 AS median_price
-        FROM listings GROUP BY region, year(date), sale_type""",
-    "property_type_stats": """
-        SELECT region, property_type, count(*) AS count, avg(price) AS avg_price,
-               avg(sqft) AS avg_sqft, avg(price / nullif(sqft, 0)) AS price_per_sqft
-        FROM listings WHERE sqft > 0 GROUP BY region, property_type""",
-    "ownership_distribution": """
-        SELECT region, year(date) AS year, ownership, count(*) AS count,
-               round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY region, year(date)), 2)
-                 AS percentage
-        FROM listings GROUP BY region, year(date), ownership""",
-    "yearly_price_trends": """
-        SELECT region, year(date) AS year, count(*) AS listing_count, avg(price) AS avg_price,
-               percentile_cont(0.5) WITHIN GROUP (ORDER BY price) AS median_price,
-               min(price) AS min_price, max(price) AS max_price, stddev_samp(price) AS price_stddev
-        FROM listings WHERE price IS NOT NULL GROUP BY region, year(date)""",
-}
-
-
-def register_catalog(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Register the stored tables and the aggregate views as temporary views.
-
-    Afterwards ``spark.sql`` can query ``listings``, ``macro_indicators``,
-    ``region_lookup`` and the views by name, with bound parameters, e.g.
-    ``spark.sql("SELECT * FROM yearly_price_trends WHERE region = :r", args={"r": "FL"})``.
-    The views use Spark's in-memory exact percentile; the report operators
-    are the ones to use on very large tables.
-    """
-    read_table(spark, tables_dir, LISTINGS_TABLE).createOrReplaceTempView("listings")
-    read_table(spark, tables_dir, MACRO_TABLE).createOrReplaceTempView("macro_indicators")
-    read_table(spark, tables_dir, REGION_LOOKUP_TABLE).createOrReplaceTempView("region_lookup")
-    for name, sql in CATALOG_VIEWS.items():
-        spark.sql(sql).createOrReplaceTempView(name)
-    return ["listings", "macro_indicators", "region_lookup", *CATALOG_VIEWS]

@@ -35,7 +35,9 @@ class VersionedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current_version(self) -> int | None:

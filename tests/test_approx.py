@@ -10,13 +10,12 @@ from casavista.operators import reports as ops
 
 
 def _within_band(values, median):
-    """True when ``median`` sits at the middle rank, or at a rank within 1% of it."""
+    """True when ``median`` is a value at a middle rank, or at a rank within 1% of it."""
     xs = sorted(values)
     n = len(xs)
     mid = (n + 1) / 2
-    tol = 0.01 * n
-    exact = (xs[(n - 1) // 2] + xs[n // 2]) / 2
-    return abs(median - exact) <= 1e-9 * abs(exact) or any(abs((i + 1) - mid) <= tol + 1e-9 and x == median for i, x in enumerate(xs))
+    tol = max(0.01 * n, 0.5)
+    return any(abs((i + 1) - mid) <= tol + 1e-9 and x == median for i, x in enumerate(xs))
 
 
 def test_approx_yearly_trends_band_and_exact_columns(spark, sf001):
@@ -44,9 +43,9 @@ def test_approx_top_regions_matches_exact_outside_band(spark, sf001):
     assert len(set(got) ^ set(want)) <= 2
 
 
-def test_small_groups_get_the_interpolated_median(spark):
+def test_small_groups_get_one_of_their_values(spark):
     df = spark.createDataFrame([("a", 1.01), ("a", 1.02), ("b", 3.0), ("b", 1.0), ("b", 2.0),
                                 ("c", None)], "region string, price double")
     from casavista.operators.quantiles import grouped_approx_median
     got = {r.region: r.median_price for r in grouped_approx_median(df, ["region"], "price").collect()}
-    assert abs(got["a"] - 1.015) < 1e-12 and got["b"] == 2.0 and got["c"] is None
+    assert got["a"] == 1.01 and got["b"] == 2.0 and got["c"] is None

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from casavista.operators.cleaning import unpivot_wide_index
-from casavista.sources.files import read_market_tracker_tsv, read_wide_index_csv, register_catalog
+from casavista.plans import catalog, reports
+from casavista.sources.files import read_market_tracker_tsv, read_wide_index_csv
 
 
 def test_wide_csv_round_trip(spark, scratch):
@@ -29,9 +30,19 @@ def test_tracker_tsv_filter(spark, scratch):
     assert read_market_tracker_tsv(spark, path).count() == 3
 
 
-def test_catalog_views(spark, sf0001):
-    names = register_catalog(spark, sf0001)
-    assert "yearly_price_trends" in names
-    n = spark.sql("SELECT count(*) AS n FROM yearly_price_trends WHERE region = :r",
-                  args={"r": "TX"}).first().n
-    assert n > 0
+def test_catalog_views_equal_their_reports(spark, sf0001):
+    listed = {r.name: r for r in catalog.sql_catalog(spark, sf0001).collect()}
+    assert {n for n, r in listed.items() if r.kind == "table"} == {
+        "listings", "macro_indicators", "households", "forecasts"}
+    assert listed["forecasts"].row_count == 0
+    for name in catalog.REPORT_VIEWS:
+        report = getattr(reports, name)(spark, sf0001)
+        assert spark.table(name).exceptAll(report).isEmpty() and listed[name].row_count == report.count()
+        assert listed[name].column_names == report.columns
+
+
+def test_catalog_binds_values_as_parameters(spark, sf0001):
+    catalog.register_catalog(spark, sf0001)
+    query = "SELECT count(*) AS n FROM listings WHERE region = :r"
+    assert spark.sql(query, args={"r": "TX"}).first().n > 0
+    assert spark.sql(query, args={"r": "TX' OR '1'='1"}).first().n == 0
