@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casavista.llm.tokens import piece_encoder, tokenizer_file
 from casavista.llm.words import text_slices
+from casavista.session import work_root
 
 LENGTHS_PER_BAND = 1024
 
@@ -44,8 +45,11 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     row below it answers: truncated_tokens + (L - n_tokens) * docs_longer.
 
     Sums run within bands of lengths and then over the totals of the bands, so no
-    task sorts the whole histogram.
+    task sorts the whole histogram.  The histogram is checkpointed, because it is read
+    twice and costs an encoding of the corpus.
     """
+    work_root(histogram.sparkSession)
+    histogram = histogram.checkpoint()
     rows = histogram.select("n_tokens", "docs", (F.col("n_tokens") * F.col("docs")).alias("tokens"),
                             F.floor(F.col("n_tokens") / LENGTHS_PER_BAND).alias("band"))
     above = Window.orderBy(F.desc("band"))
