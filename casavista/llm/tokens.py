@@ -16,6 +16,7 @@ import pyarrow as pa
 from casavista.llm.words import spread, text_bytes
 
 CACHED_PIECES = 1_200_000
+JOINED_PIECES = 512
 
 #: First bytes of characters that cannot be white space.
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -89,11 +90,24 @@ class PieceEncoder(PieceCache):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        # Every character of a byte-level token stands for one byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode_pieces(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        made = [e.ids for e in self._tokenizer.encode_batch_fast([v.decode() for v in values],
-                                                                 add_special_tokens=False)]
-        return np.fromiter((i for ids in made for i in ids), np.uint32), np.array([len(ids) for ids in made])
+        """Encode many pieces as one text, and tell them apart again by the bytes that each id stands for.
+
+        Only pieces that begin like a cut, with a space and a visible character, can follow another.
+        """
+        joins = np.array([len(v) > 1 and v[0] == 0x20 and bool(_VISIBLE[v[1]]) for v in values])
+        begin = np.flatnonzero(~joins | (np.arange(len(values)) % JOINED_PIECES == 0)).tolist()
+        texts = [b"".join(values[i:j]).decode() for i, j in zip(begin, begin[1:] + [len(values)])]
+        made = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in made])
+        ends = np.cumsum([len(v) for v in values])
+        last = np.searchsorted(np.cumsum(self._id_bytes[ids]), ends, side="right")
+        return ids, np.diff(last, prepend=0)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
