@@ -99,12 +99,14 @@ class MacroLoad:
 
 def apply_rate_rows(table: VersionedTable, target: DataFrame, rows: DataFrame,
                     run_ts: dt.datetime | None, run_dir: str, note: str = "",
-                    ts_col: str | None = None) -> MacroLoad:
+                    ts_col: str | None = None, earlier: DataFrame | None = None) -> MacroLoad:
     """Upsert accepted rate rows into the macro table and publish a new version.
 
     Per key the row of the latest fetch wins.  Rejected rows are kept with
     their reasons under ``run_dir/rejects``.  ``ts_col`` gives each row its
-    own run time (several fetches applied in one pass).
+    own run time (several fetches applied in one pass).  ``earlier`` holds
+    the rows of earlier loads: values that they took from a later fetch stay.
+    The version's note ends with the number of rejected rows.
     """
     spark = rows.sparkSession
     rows.write.mode("overwrite").parquet(f"{run_dir}/rates")
@@ -112,12 +114,17 @@ def apply_rate_rows(table: VersionedTable, target: DataFrame, rows: DataFrame,
     staged.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run_dir}/rejects")
     counts = staged.agg(F.count_if("accepted").alias("loaded"),
                         F.count_if(~F.col("accepted")).alias("failed")).first()
+    accepted = staged.where("accepted")
+    if earlier is not None:
+        later = earlier.where("accepted").groupBy("region", "date").agg(F.max("fetched_at").alias("newest"))
+        accepted = accepted.alias("r").join(later.alias("l"), F.expr(
+            "r.region = l.region and r.date = l.date and r.fetched_at < l.newest"), "left_anti")
     obs = Observation("macro")
-    merged = upsert_macro_rates(target, staged.where("accepted"), run_ts, order="fetched_at",
+    merged = upsert_macro_rates(target, accepted, run_ts, order="fetched_at",
                                 ts_col=ts_col).observe(
         obs, F.count_if(F.col("__action") == "insert").alias("inserted"),
         F.count_if(F.col("__action") == "update").alias("updated"))
-    version = table.commit(merged.drop("__action"), note=note)
+    version = table.commit(merged.drop("__action"), note=f"{note} rejected={counts['failed']}")
     m = obs.get
     return MacroLoad(table.read(version), int(counts["loaded"]), int(counts["failed"]),
                      int(m.get("inserted") or 0), int(m.get("updated") or 0),

@@ -8,8 +8,6 @@ arrival is handed to them exactly once and always refers to complete data.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,15 +27,15 @@ _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 def announced(spark: SparkSession, arrivals_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema(ARRIVAL_SCHEMA).options(**_JSON).json(arrivals_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def announce(spark: SparkSession, arrivals_dir: str, records: list[tuple]) -> None:
-    """Append one arrival file per record, in the given order."""
-    for rec in records:
-        (spark.createDataFrame([rec], ARRIVAL_SCHEMA).coalesce(1)
-         .write.mode("append").options(**_JSON).json(arrivals_dir))
+def announce(arrivals_dir: str, records: DataFrame) -> None:
+    """Append arrival records, with any of the columns of ``ARRIVAL_SCHEMA``, in one job."""
+    records.coalesce(1).write.mode("append").options(**_JSON).json(arrivals_dir)
 
 
 def arrival_stream(spark: SparkSession, arrivals_dir: str) -> DataFrame:
@@ -51,21 +49,3 @@ def run_available(stream: DataFrame, apply_batch, checkpoint: str) -> None:
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-
-
-def applied_notes(notes: DataFrame | None) -> set[str]:
-    """Arrivals already applied, from the notes of the published versions.
-
-    A version's note lists the arrivals it applied, one per line; the set is
-    small (one entry per arrival ever applied).
-    """
-    if notes is None:
-        return set()
-    out: set[str] = set()
-    for r in notes.select("note").distinct().collect():
-        out.update(x for x in (r["note"] or "").split("\n") if x)
-    return out
-
-
-def midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day)

@@ -2,14 +2,18 @@
 
 Each arriving snapshot is cleaned, validated and upserted with the
 snapshot's date at midnight as its run time; rejected rows go to a
-quarantine folder per snapshot.  Snapshots are applied in ascending date
-order, each as one published table version noted with its date, so a
-micro-batch replayed after a restart finds its snapshot already applied and
-skips it: no snapshot is applied twice or skipped.
+quarantine folder per snapshot.  Waiting snapshots are applied in ascending
+date order, each as one published table version noted with its date.  A
+micro-batch replayed after a restart skips the snapshots that have a version.
+
+A snapshot that arrives after newer ones changes only listings that none of
+the newer ones held, so prices never go back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,75 +28,61 @@ from casavista.sources.versioned import VersionedTable
 from casavista.streaming import arrivals
 
 
-def _note(day) -> str:
+def _note(day: dt.date) -> str:
     return f"tracker snapshot {day.isoformat()}"
 
 
 def land_new_tracker_snapshots(spark: SparkSession, tracker: DataFrame, root: str) -> None:
-    """Land snapshots not announced yet, oldest first, and announce each one."""
+    """Land the snapshots that are not announced yet and announce them."""
     landing = f"{root}/landing"
     known = arrivals.announced(spark, f"{root}/arrivals")
     days = tracker.select("snapshot_date").distinct()
     if known is not None:
         days = days.join(known.select("snapshot_date"), "snapshot_date", "left_anti")
-    new_days = sorted(r["snapshot_date"] for r in days.collect())
+    new_days = [r["snapshot_date"] for r in days.collect()]
     if not new_days:
         return
     land_feed(tracker.where(F.col("snapshot_date").isin(new_days)), "tracker", landing)
-    arrivals.announce(spark, f"{root}/arrivals", [
-        ("tracker", d, None, None, f"{landing}/tracker/snapshot_day={d.isoformat()}")
-        for d in new_days])
-
-
-def apply_tracker_snapshots(spark: SparkSession, table: VersionedTable, seed: DataFrame,
-                            snapshots: DataFrame, note: str, root: str) -> None:
-    """Clean, validate and upsert the given snapshots in one pass; quarantine rejects.
-
-    Each snapshot is cleaned on its own and runs at its own date's midnight;
-    rows are ordered by (snapshot date, file order), so the result equals
-    applying the snapshots one after another in date order.
-    """
-    cleaned = clean_market_tracker(snapshots, every_snapshot=True)
-    checked = validate_listings(cleaned).withColumn(
-        "__order", F.struct("snapshot_date", "row_seq")).withColumn(
-        "__run_ts", F.col("snapshot_date").cast("timestamp_ntz"))
-    stage = f"{root}/batches/{_slug(note)}"
-    checked.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    staged.where(~F.col("accepted")).drop("__order", "__run_ts").write.mode("overwrite") \
-        .partitionBy("snapshot_date").parquet(f"{root}/quarantine/{_slug(note)}")
+    arrivals.announce(f"{root}/arrivals", spark.createDataFrame(
+        [(d, f"{landing}/tracker/snapshot_day={d.isoformat()}") for d in new_days],
+        "snapshot_date date, path string"))
+
+
+def apply_tracker_snapshot(spark: SparkSession, table: VersionedTable, seed: DataFrame,
+                           snapshot: DataFrame, day: dt.date, root: str) -> None:
+    """Clean, validate and upsert one snapshot as a new version; quarantine rejects."""
+    checked = f"{root}/checked"
+    validate_listings(clean_market_tracker(snapshot)).write.mode("overwrite") \
+        .parquet(f"{checked}/day={day.isoformat()}")
+    everything = spark.read.parquet(checked)
+    staged = everything.where(F.col("day") == F.lit(day))
+    staged.where(~F.col("accepted")).drop("day").write.mode("overwrite") \
+        .parquet(f"{root}/quarantine/day={day.isoformat()}")
+    newer = everything.where(F.col("accepted") & (F.col("day") > F.lit(day))).select("listing_id")
+    accepted = staged.where("accepted").join(newer, "listing_id", "left_anti")
     target = table.read()
-    if target is None:
-        target = seed
-    merged = upsert_listings(target, staged.where("accepted"), None, order="__order",
-                             ts_col="__run_ts")
-    table.commit(merged.drop("__action"), note=note)
-
-
-def _slug(note: str) -> str:
-    """Folder name of a batch: its first snapshot date and number of snapshots."""
-    first = note.split("\n")[0].rsplit(" ", 1)[-1]
-    return f"from-{first}-n{note.count(chr(10)) + 1}"
+    merged = upsert_listings(seed if target is None else target, accepted,
+                             dt.datetime.combine(day, dt.time()), order="row_seq")
+    table.commit(merged.drop("__action"), note=_note(day))
 
 
 def stream_tracker_to_listings(spark: SparkSession, tables_dir: str,
                                warehouse: str | None = None) -> DataFrame:
     """Apply every tracker snapshot, as it arrives, to the listings table; return it."""
-    root = f"{warehouse or warehouse_for(spark, tables_dir)}/tracker_stream"
+    root = f"{warehouse or warehouse_for(spark, tables_dir)}/tracker_updates"
     land_new_tracker_snapshots(spark, read_table(spark, tables_dir, TRACKER_FEED), root)
     table = VersionedTable(spark, f"{root}/listings")
     seed = read_table(spark, tables_dir, LISTINGS_TABLE).select(*LISTINGS.fieldNames())
 
+    if arrivals.announced(spark, f"{root}/arrivals") is None:
+        return seed
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # One arrival row per snapshot: a handful per micro-batch.
-        done = arrivals.applied_notes(table.notes())
-        items = sorted({(r["snapshot_date"], r["path"]) for r in batch.collect()
-                        if _note(r["snapshot_date"]) not in done})
-        if not items:
-            return
-        snapshots = spark.read.parquet(*[p for _, p in items])
-        note = "\n".join(_note(d) for d, _ in items)
-        apply_tracker_snapshots(spark, table, seed, snapshots, note, root)
+        for day, path in sorted({(r["snapshot_date"], r["path"]) for r in batch.collect()}):
+            notes = table.notes()
+            if notes is None or notes.where(F.col("note") == _note(day)).isEmpty():
+                apply_tracker_snapshot(spark, table, seed, spark.read.parquet(path), day, root)
 
     arrivals.run_available(arrivals.arrival_stream(spark, f"{root}/arrivals"), apply_batch,
                            f"{root}/_checkpoint")

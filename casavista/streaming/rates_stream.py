@@ -3,9 +3,12 @@
 Every fetch of a series whose region name resolves through the region
 lookup is applied exactly as the batch load applies one fetch: observations
 from 2000 on, numbers rounded to two decimals, empty values written as
-NULL, other text rejected (the stored value stays).  Fetches are applied in
-ascending fetch time, each as one published version noted with the fetch,
-so a replayed micro-batch skips fetches already applied.
+NULL, other text rejected (the stored value stays).  All fetches of a
+micro-batch are applied in one published version, which equals applying them
+by ascending fetch time.  The version is noted with the micro-batch and its
+number of rejected values, so a replayed micro-batch is skipped.
+
+A fetch that arrives after newer ones never replaces a value that a newer one gave.
 """
 
 from __future__ import annotations
@@ -20,55 +23,55 @@ from casavista.sources.tables import RATE_FEED, REGION_LOOKUP_TABLE, read_table
 from casavista.streaming import arrivals
 
 
-def _note(series_id: str, fetched_at) -> str:
-    return f"rate fetch {series_id} {fetched_at.isoformat()}"
-
-
 def land_new_fetches(spark: SparkSession, rate_feed: DataFrame, root: str) -> None:
-    """Land fetches not announced yet and announce each, oldest first."""
+    """Land the fetches that are not announced yet and announce them.
+
+    A day's folder is replaced as a whole, so all fetches of its day land with a new one.
+    """
     landing = f"{root}/landing"
     known = arrivals.announced(spark, f"{root}/arrivals")
-    fetches = rate_feed.select("series_id", "fetched_at").distinct()
+    day = F.to_date("fetched_at")
+    new = rate_feed.select("series_id", "fetched_at", day.alias("snapshot_date")).distinct()
     if known is not None:
-        fetches = fetches.join(known.select("series_id", "fetched_at"),
-                               ["series_id", "fetched_at"], "left_anti")
-    new = sorted(((r["fetched_at"], r["series_id"]) for r in fetches.collect()))
-    if not new:
+        new = new.join(known.select("series_id", "fetched_at"), ["series_id", "fetched_at"], "left_anti")
+    if new.isEmpty():
         return
-    keys = F.struct("series_id", "fetched_at").isin(
-        [F.struct(F.lit(s), F.lit(t).cast("timestamp_ntz")) for t, s in new])
-    land_feed(rate_feed.where(keys), "rates", landing)
-    arrivals.announce(spark, f"{root}/arrivals", [
-        ("rates", t.date(), s, t, f"{landing}/rates/snapshot_day={t.date().isoformat()}")
-        for t, s in new])
+    days = new.select(F.col("snapshot_date").alias("__day")).distinct()
+    land_feed(rate_feed.join(days, day == F.col("__day"), "left_semi"), "rates", landing)
+    arrivals.announce(f"{root}/arrivals", new.withColumn(
+        "path", F.concat(F.lit(f"{landing}/rates/snapshot_day="), F.col("snapshot_date").cast("string"))))
 
 
 def stream_rate_updates(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Apply every rate fetch, as it arrives, to the macro indicators table; return it."""
     warehouse = warehouse or warehouse_for(spark, tables_dir)
-    root = f"{warehouse}/rate_stream"
+    root = f"{warehouse}/rate_updates"
     land_new_fetches(spark, read_table(spark, tables_dir, RATE_FEED), root)
     lookup = read_table(spark, tables_dir, REGION_LOOKUP_TABLE)
     table, _ = macro_table(spark, tables_dir, root, "macro_indicators")
 
+    if arrivals.announced(spark, f"{root}/arrivals") is None:
+        return macro_table(spark, tables_dir, root, "macro_indicators")[1]
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # One arrival row per fetch: a handful per micro-batch.
-        done = arrivals.applied_notes(table.notes())
-        items = sorted({(r["fetched_at"], r["series_id"], r["path"]) for r in batch.collect()
-                        if _note(r["series_id"], r["fetched_at"]) not in done})
-        if not items:
+        note = f"rate fetches of micro-batch {batch_id},"
+        notes = table.notes()
+        if notes is not None and not notes.where(F.col("note").startswith(note)).isEmpty():
+            return
+        paths = [r["path"] for r in batch.select("path").distinct().collect()]
+        if not paths:
             return
-        wanted = F.struct("series_id", "fetched_at").isin(
-            [F.struct(F.lit(s), F.lit(t).cast("timestamp_ntz")) for t, s, _ in items])
-        landed = spark.read.parquet(*sorted({p for _, _, p in items})).where(wanted)
+        landed = spark.read.parquet(*paths).join(batch.select("series_id", "fetched_at"),
+                                                 ["series_id", "fetched_at"], "left_semi")
         # Copies of one fetch collapse to one before their observations are read.
         fetches = landed.dropDuplicates(["series_id", "fetched_at"])
         rows = ops.rates_to_macro_rows(ops.explode_observations(fetches), lookup)
         _, target = macro_table(spark, tables_dir, root, "macro_indicators")
-        first, last = items[0][0], items[-1][0]
-        run_dir = f"{root}/fetches/{first:%Y%m%dT%H%M%S%f}-{last:%Y%m%dT%H%M%S%f}-n{len(items)}"
-        note = "\n".join(_note(s, t) for t, s, _ in items)
-        apply_rate_rows(table, target, rows, None, run_dir, note=note, ts_col="fetched_at")
+        runs = f"{root}/fetches"
+        earlier = None if notes is None else spark.read.option("basePath", runs) \
+            .parquet(f"{runs}/batch=*/rates").where(F.col("batch") != batch_id)
+        apply_rate_rows(table, target, rows, None, f"{runs}/batch={batch_id}", note=note,
+                        ts_col="fetched_at", earlier=earlier)
 
     arrivals.run_available(arrivals.arrival_stream(spark, f"{root}/arrivals"), apply_batch,
                            f"{root}/_checkpoint")

@@ -12,6 +12,7 @@ from casavista.operators.cleaning import clean_market_tracker
 from casavista.operators.quality import validate_listings
 from casavista.operators.upsert import upsert_listings, upsert_macro_rates
 from casavista.schemas import LISTINGS, MACRO_INDICATORS
+from casavista.sources.versioned import VersionedTable
 from casavista.streaming.listings_stream import stream_tracker_to_listings
 from casavista.streaming.rates_stream import stream_rate_updates
 
@@ -33,6 +34,7 @@ def test_tracker_stream_equals_sequential_loads(spark, sf0001, scratch):
         table = spark.createDataFrame(table.collect(), LISTINGS)
     got = stream_tracker_to_listings(spark, sf0001, scratch)
     _same(got.select(*LISTINGS.fieldNames()), table)
+    assert VersionedTable(spark, f"{scratch}/tracker_updates/listings").current_version() == len(days)
     again = stream_tracker_to_listings(spark, sf0001, scratch)
     _same(again, got)
 
@@ -52,3 +54,42 @@ def test_rate_stream_equals_sequential_fetches(spark, sf0001, scratch):
     got = stream_rate_updates(spark, sf0001, scratch)
     _same(got, table)
     _same(stream_rate_updates(spark, sf0001, scratch), got)
+
+
+def _feed_folder(spark, sf0001, folder, **changed):
+    """A table folder with some tables replaced by rows that the test chose."""
+    for name in ("market_tracker_raw", "home_prices", "rate_feed", "region_lookup", "macro_monthly"):
+        table = changed.get(name)
+        if table is None:
+            table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        table.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_late_snapshot_keeps_newer_prices(spark, sf0001, scratch, tmp_path):
+    tracker = spark.read.parquet(os.path.join(sf0001, "market_tracker_raw.parquet"))
+    newest = tracker.agg(F.max("snapshot_date")).first()[0]
+    none = _feed_folder(spark, sf0001, tmp_path / "none", market_tracker_raw=tracker.limit(0))
+    seed = spark.read.parquet(f"{none}/home_prices.parquet").select(*LISTINGS.fieldNames())
+    _same(stream_tracker_to_listings(spark, none, scratch), seed)
+    only_new = _feed_folder(spark, sf0001, tmp_path / "new",
+                            market_tracker_raw=tracker.where(F.col("snapshot_date") == newest))
+    first = stream_tracker_to_listings(spark, only_new, scratch).select("listing_id", "price", "updated_at")
+    touched = first.where(F.col("updated_at") == F.lit(newest).cast("timestamp_ntz"))
+    assert touched.count() > 0
+    late = stream_tracker_to_listings(spark, sf0001, scratch).select(*touched.columns)
+    assert touched.exceptAll(late).count() == 0
+    assert late.count() >= first.count()
+
+
+def test_late_fetch_keeps_newer_rates(spark, sf0001, scratch, tmp_path):
+    feed = spark.read.parquet(os.path.join(sf0001, "rate_feed.parquet"))
+    newest = feed_ops.latest_fetches(feed)
+    only_new = _feed_folder(spark, sf0001, tmp_path / "new", rate_feed=newest)
+    first = stream_rate_updates(spark, only_new, scratch).select("region", "date", "mortgage_rate")
+    given = feed_ops.rates_to_macro_rows(
+        feed_ops.explode_observations(newest), spark.read.parquet(os.path.join(sf0001, "region_lookup.parquet")))
+    touched = first.join(given.where("accepted").select("region", "date"), ["region", "date"], "left_semi")
+    assert touched.count() > 0
+    late = stream_rate_updates(spark, sf0001, scratch).select(*touched.columns)
+    assert touched.exceptAll(late).count() == 0
