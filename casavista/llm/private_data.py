@@ -8,14 +8,16 @@ trees judge those by their format and by what stands before them.  The least
 score that selects a span is calibrated on examples the trees never saw, so that
 hardly any harmless text is redacted.
 
-The trees are trained on made-up examples that Spark generates, and then become one
-column expression.  So all spans of a text are found and judged within its row.
+The trees are trained on made-up examples, and then become one column expression.  So all spans of a text are found and judged within its row.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -37,11 +39,24 @@ PROPOSED = {
 }
 KINDS = [*CHECKED, *PROPOSED]
 CONTEXT_CHARS = 16
-EXAMPLES = 3_000
-TREES = 8
-DEPTH = 3
+EXAMPLES = 12_000
+TREES = 16
+DEPTH = 5
 PRECISION = 0.995
 
+#: Words that name what follows as private; parts of longer words such as hotel or author do not.
+NAMES = (r"token|secret(?!ar)|passw|passphrase|pwd|(?<![a-z])((api|access|private)?keys?|auth|authori[sz]ation|bearer"
+         r"|ssn|phone|telephone|mobile|tel|call|fax)(?![a-z])")
+#: Made-up parts of the examples.
+_WORDS = """chapter book release notes version item catalogue photograph summer garden hotel best places visit london
+    internationalisation report quarterly results index table section heading python library system network driver
+    update install guide how make bread recipe strasse wohnung haus geschichte maison jardin histoire ville casa
+    mercado noticias ciudad encode string convert request handler test case returns image thumbnail background by id to of
+    with get set utf rsa sha der las und all new""".split()
+_PLAIN = ["as seen in the ", "between ", "of all, ", "a hotel called ", "the author of ", "title: ", 'file = "', ""]
+_NAMED = ['token = "', "api_key: ", "secret = ", "call me on ", "her ssn is ", "phone: ", "tel ", "the key "]
+_PASSWORD = ["the password=", 'pwd: "']
+
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 _FOUND = "array<struct<start:int,end:int,value:string>>"
 
@@ -81,48 +96,71 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
     def count(pattern: str) -> Column:
         return F.length(F.regexp_replace(value, pattern, "")).cast("double")
 
+    def longest(pattern: str) -> Column:
+        return F.array_max(F.transform(F.split(value, pattern), F.length)).cast("double")
+
+    def holds(text: Column, pattern: str) -> Column:
+        return text.rlike(pattern).cast("double")
+
     size = F.length(value).cast("double")
+    runs = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "#"), "[A-Z]+", "^"), "[a-z]+", "~")
+    name = F.lower(F.concat(before, F.regexp_extract(value, "^[A-Za-z_-]+=", 0)))
     return {
         "size": size,
         "digits": count("[^0-9]") / size,
         "capitals": count("[^A-Z]") / size,
-        "marks": count("[A-Za-z0-9]"),
-        "turns": F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "#"),
-                                                            "[A-Za-z]+", "a"), "[^#a]", "")).cast("double"),
-        "hex": value.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
-        "longest_word": F.array_max(F.transform(F.split(value, "[^A-Za-z]+"), F.length)).cast("double"),
-        "dashed": value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$").cast("double"),
-        "named": F.lower(before).rlike("token|key|secret|passw|pwd|auth|ssn|phone|tel|call|fax").cast("double"),
-        "assigned": before.rlike("[=:][\\x20\"']*$").cast("double"),
+        "marks": count("[A-Za-z0-9]") / size,
+        "turns": F.length(F.regexp_replace(runs, "[^#^~]", "")) / size,
+        "vowels": count("[^AEIOUYaeiouy]") / F.greatest(count("[^A-Za-z]"), F.lit(1.0)),
+        "spelled": F.length(F.regexp_replace(value, "[A-Z]?[a-z]{3,}|[A-Z]{4,}", "")) / size,
+        "longest_word": longest("[^A-Za-z]+"),
+        "longest_cluster": longest("[^B-DF-HJ-NP-TV-XZb-df-hj-np-tv-xz]+"),
+        "hex": holds(value, "^([A-Za-z_-]+=)?([0-9a-f]+|[0-9A-F]+)$"),
+        "grouped_hex": holds(value, "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"),
+        "dashed": holds(value, "^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
+        "bracketed": holds(value, r"^\([0-9]{3}\)"),
+        "spaced": holds(value, r"\x20[0-9]{4}$"),
+        "named": holds(name, NAMES),
+        "password": holds(name, r"(passw[a-z]*|passphrase|pwd)[\x20\"']*[=:][\x20\"']*$"),
     }
 
 
 def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
-    """Made-up spans with the text before them: value, before, label.
+    """Made-up spans with the text before them: id, value, before, label.
 
-    Harmless ones look alike: names with numbers in them, ranges, part numbers.
+    The text before a span is drawn without regard to the span.  Random keys and
+    numbers in a personal notation are private after any text.  Words with numbers in
+    them are harmless, unless they are given as a password.  Notations that serve
+    both, such as plain digits, are private where the text before names them so.
     """
-    made = spark.range(rows).selectExpr(
-        "id", "sha2(cast(id as string), 256) as h", "pmod(xxhash64(id, 1), 7) as a", "pmod(xxhash64(id, 2), 6) as b",
-        "cast(pmod(xxhash64(id, 3), 900) + 100 as string) as x", "cast(pmod(xxhash64(id, 4), 90) + 10 as string) as y",
-        "cast(pmod(xxhash64(id, 5), 9000) + 1000 as string) as z", "20 + pmod(xxhash64(id, 6), 30) as n")
-    return made.selectExpr("id", "cast(id % 2 as double) as label", """
-        case when id % 2 = 1 then element_at(array(
-            substr(h, 1, n), upper(substr(h, 1, n)), translate(substr(base64(unhex(h)), 1, n), '=', 'x'),
-            substr(h, 1, n), concat(x, '-', y, '-', z), concat('(', x, ') ', y, '5-', z),
-            concat(x, '-', y, '5-', z)), cast(a + 1 as int))
-        else element_at(array(
-            concat('chapter-', y, '-of-the-book-', x), concat('internationalisation', y),
-            concat('version', z, 'release-notes'), concat('item_', x, '_of_the_catalogue'),
-            concat(x, ' ', y, '0 ', z), concat(x, '. ', y, ' ', z), concat('photograph-', z, '-', y, '-', x)),
-            cast(a + 1 as int)) end as value""", """
-        case when id % 2 = 1 and a < 4 then element_at(array(
-            'token = "', 'api_key: ', 'the password=', 'secret = ', 'auth: "', 'a key="'), cast(b + 1 as int))
-        when id % 2 = 1 then element_at(array(
-            'call me on ', 'her ssn is ', 'phone: ', 'tel ', 'fax ', 'ssn: '), cast(b + 1 as int))
-        else element_at(array(
-            'as seen in the ', 'between ', 'and then ', 'of all, ', 'title: ', 'pages '), cast(b + 1 as int))
-        end as before""")
+    draw = random.Random(1)
+    made = []
+    while len(made) < rows:
+        x, y, z = draw.randint(100, 999), draw.randint(10, 99), draw.randint(1000, 9999)
+        u, v, w = draw.choices(_WORDS, k=3)
+        s = draw.choice("-_/-_") if draw.random() < 0.8 else ""
+        size = draw.randint(16, 43)
+        h = "".join(draw.choices("0123456789abcdef", k=64))
+        c = "".join(draw.choices(string.ascii_letters + string.digits, k=size))
+        k = "".join(draw.choices(string.ascii_letters + string.digits + "+/", k=size))
+        keys = [h[:size], h, h[:40], h[:size].upper(), k, k + "=", k.replace("+", "-").replace("/", "_"), c, c,
+                c.lower(), c.upper(), f"sk_live_{c}", f"{u}={c}", f"key={h[:size]}"]
+        numbers = [f"({x}) {y}5-{z}", f"{x}-{y}5-{z}", f"{x}.{y}5.{z}", f"{x}-{y}-{z}", f"{x} {y}5-{z}", f"({x}) {y}5 {z}"]
+        harmless = [s.join(map(str, parts)) for parts in (
+            (u, v, y), (u, x, v, w), (y, u, v, w), (u, v, w, z), (u, f"{v}{y}", w), (f"{u}={v}", w, y),
+            (u, y % 10, v, "v", x % 10, w), (f"{u}{y}", f"{v}{x}", w))]
+        harmless += [f"{z}-{y}-{y}-{u}-{v}", f"{u}{v.title()}{y}{w.title()}", f"{u.upper()}{x}{v.title()}{w.upper()}",
+                     f"{u}{v.title()}{y % 10}{w.title()}{u.title()}{x % 100}{v.title()}", f"{u.title()}{v.title()}{w.title()}{y}",
+                     f"{u}_{v}_{x}".upper(), f"/{u}/{v}{y}/{w}", "-" * size + str(y), f"{x}. {y} {z}", f"{x}. {y}0 {z}"]
+        shared = [f"{z}{x}{y}{z}{x}", f"{z}-{y}-{y}/{z}-{y}-{y}", f"{x} {y}5 {z}", f"{x} {y} {z}",
+                  "-".join((h[:8], h[8:12], h[12:16], h[16:20], h[20:32]))]
+        before = draw.choice(_PLAIN + _NAMED + _PASSWORD)
+        value, private = draw.choice([
+            (draw.choice(keys), True), (draw.choice(numbers), True), (draw.choice(harmless), before in _PASSWORD),
+            (draw.choice(harmless), before in _PASSWORD), (draw.choice(shared), before in _NAMED + _PASSWORD)])
+        if any(re.fullmatch(pattern, value) for pattern in PROPOSED.values()):
+            made.append((len(made), value, before, float(private)))
+    return spark.createDataFrame(pa.table(dict(zip(("id", "value", "before", "label"), map(list, zip(*made))))))
 
 
 def _tree_expression(lines: list[str], feature) -> Column:
