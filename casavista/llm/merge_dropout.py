@@ -2,19 +2,21 @@
 
 A merge-type SentencePiece model starts from characters and always carries out
 the best merge on its agenda.  With dropout, a candidate merge is skipped if the
-keyed hash of its place and its result falls below the dropout rate.  The
-same seed always gives the same segmentation; other seeds, and other places of
-the same word, give others.  Every segmentation decodes to the same text.
+keyed hash of its place and its result falls below the dropout rate.  The key
+is that of the document and the place of the word in it, so every occurrence of a
+word draws its own skips.  The same seed always gives the same segmentation.  Every
+segmentation decodes to the same text.
 
 No piece of such a model continues past a space that follows a visible
-character, so texts are cut there.  The distinct words of a slice of texts go
-through their merges side by side, one merge of each word a step.
+character, so texts are cut there.  The segmentation of a word follows from which of
+its possible merges are skipped.  So occurrences that skip the same ones share it, and
+each distinct case goes through its merges once, side by side with the others of a
+slice of texts, one merge of each a step.
 """
 
 from __future__ import annotations
 
 import heapq
-import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -28,10 +30,21 @@ from casavista.llm.words import mix, spread, text_bytes, text_slices
 
 DROPOUT = 0.1
 SEED = 1
-VARIANTS = 8
 LONG_PIECE = 64
 _SPACE = "▁"
 _NONE = np.int64(2**62)
+_BASE = 0x9E3779B97F4A7C13
+
+
+class _PossibleMerges(PieceCache):
+    """Hashes of the place and result of every merge that each distinct word could see, remembered like ids."""
+
+    def __init__(self, model: MergeModel):
+        super().__init__()
+        self._model = model
+
+    def encode_pieces(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return self._model.possible_merges(values)
 
 
 class MergeModel(PieceCache):
@@ -59,6 +72,14 @@ class MergeModel(PieceCache):
                  for k in range(1, len(t)) if t[:k] in piece and t[k:] in piece}
         self.pair = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pair.tolist()], np.int64)
+        self.longest = max(map(len, piece))
+        known = [[self.char[ord(c)] if c != _SPACE else piece[_SPACE] for c in t] for t in piece]
+        sums = np.array([self._run_hash(np.array(k, np.int64)) for k in known], np.uint64)
+        several = np.array([len(k) > 1 for k in known])
+        order = np.argsort(sums[several])
+        self.run, self.run_id = sums[several][order], np.array(list(piece.values()))[several][order]
+        self.possible = _PossibleMerges(self)
+        self._own: dict[bytes, int] = {}
         raw = [bytes([int(np.flatnonzero(self.byte == i)[0])]) if model.is_byte(i)
                else model.id_to_piece(i).replace(_SPACE, " ").encode() if i in ordinary else b""
                for i in range(size)]
@@ -76,12 +97,59 @@ class MergeModel(PieceCache):
         parts, first = cut(data, offsets, space & np.concatenate(([True], ~space[:-1])))
         text = np.repeat(np.arange(len(texts)), np.diff(first))
         place = (np.arange(len(text)) - first[text]).astype(np.uint64)
-        variant = mix(keys[text] ^ mix(place + np.uint64(self.seed))) % np.uint64(VARIANTS)
-        chosen = parts.indices.to_numpy().astype(np.int64) * VARIANTS + variant.astype(np.int64)
-        used, back = np.unique(chosen, return_inverse=True)
-        values = parts.dictionary.take(pa.array(used // VARIANTS)).to_pylist()
-        row = self.rows([v + bytes([k]) for v, k in zip(values, (used % VARIANTS).tolist())])
-        return self.gather(row[back], first)
+        own = mix(keys[text] ^ mix(place + np.uint64(self.seed)))
+        word, values = parts.indices.to_numpy().astype(np.int64), parts.dictionary.to_pylist()
+        skips = self._skips(self.possible.rows(values)[word], own)
+        order = np.lexsort((skips, word))
+        new = np.ones(len(order), bool)
+        new[1:] = (word[order][1:] != word[order][:-1]) | (skips[order][1:] != skips[order][:-1])
+        one = order[new]
+        back = np.empty(len(order), np.int64)
+        back[order] = np.cumsum(new) - 1
+        cases = [values[w] + s for w, s in zip(word[one].tolist(), _eights(skips[one]))]
+        self._own = dict(zip(cases, own[one].tolist()))
+        return self.gather(self.rows(cases)[back], first)
+
+    def _skips(self, row: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """A digest of the merges that each occurrence of a word skips; 0 if it skips none."""
+        merges, ends = self.possible.gather(row, np.arange(len(row) + 1))
+        which = np.repeat(np.arange(len(row)), np.diff(ends))
+        at = np.flatnonzero(self._skipped(own[which], merges))
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(merges[at]))))
+        edge = np.searchsorted(at, ends)
+        return total[edge[1:]] - total[edge[:-1]]
+
+    def _skipped(self, own: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        return mix(own ^ merges) >> np.uint64(1) < self.dropout
+
+    def _merge_hash(self, place: np.ndarray, result: np.ndarray) -> np.ndarray:
+        return mix(place.astype(np.uint64) * np.uint64(self.size) + result.astype(np.uint64))
+
+    @staticmethod
+    def _run_hash(symbols: np.ndarray) -> np.uint64:
+        total = np.uint64(0)
+        for s in mix(symbols.astype(np.uint64) + np.uint64(1)):
+            total = np.uint64((int(total) * _BASE + int(s)) & 0xFFFFFFFFFFFFFFFF)
+        return total
+
+    def possible_merges(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of (place, result) for every run of symbols that is a piece, and how many each word has."""
+        symbols, word = self._symbols(values)
+        place = np.arange(len(word)) - np.searchsorted(word, word)
+        left = np.bincount(word, minlength=len(values))[word] - place
+        one = mix(symbols.astype(np.uint64) + np.uint64(1))
+        at, total = np.arange(len(word)), one
+        found, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for size in range(2, self.longest + 1):
+            fits = left[at] >= size
+            at = at[fits]
+            total = total[fits] * np.uint64(_BASE) + one[at + size - 1]
+            near = np.minimum(np.searchsorted(self.run, total), len(self.run) - 1)
+            hit = self.run[near] == total
+            found.append(self._merge_hash(place[at[hit]], self.run_id[near[hit]]))
+            owner.append(word[at[hit]])
+        owner = np.concatenate(owner)
+        return np.concatenate(found)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(values))
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
         """The texts that the ids stand for."""
@@ -93,9 +161,9 @@ class MergeModel(PieceCache):
         return pc.utf8_slice_codeunits(texts, 1)
 
     def encode_pieces(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode distinct words, each with its variant as a last byte."""
-        keys = np.array([hash_bytes(v) for v in values], np.uint64) ^ mix(np.array([self.seed], np.uint64))
-        symbols, word = self._symbols([v[:-1] for v in values])
+        """Encode distinct cases: words, each with the digest of what it skips as its last eight bytes."""
+        keys = np.array([self._own[v] for v in values], np.uint64)
+        symbols, word = self._symbols([v[:-8] for v in values])
         counts = np.bincount(word, minlength=len(values))
         long = counts > LONG_PIECE
         out, owner = self._merge_all(symbols[~long[word]], word[~long[word]], keys)
@@ -122,8 +190,7 @@ class MergeModel(PieceCache):
         pair = left * self.size + right
         at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
         result = self.merged[at]
-        skipped = mix(keys ^ mix(place.astype(np.uint64) * np.uint64(self.size) + result.astype(np.uint64))) \
-            >> np.uint64(1) < self.dropout
+        skipped = self._skipped(keys, self._merge_hash(place, result))
         return result, np.where((self.pair[at] == pair) & ~skipped, self.rank[result], _NONE)
 
     def _merge_all(self, symbols: np.ndarray, word: np.ndarray,
@@ -186,9 +253,10 @@ class MergeModel(PieceCache):
         return np.array([s for s in symbols if s >= 0], np.int64)
 
 
-def hash_bytes(value: bytes) -> int:
-    """A 64-bit hash that is the same in every process."""
-    return zlib.crc32(value) | zlib.adler32(value) << 32
+def _eights(numbers: np.ndarray) -> list[bytes]:
+    """Each 64-bit number as its eight bytes."""
+    data = numbers.tobytes()
+    return [data[i:i + 8] for i in range(0, len(data), 8)]
 
 
 @lru_cache(maxsize=2)
