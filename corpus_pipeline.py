@@ -16,29 +16,46 @@ from casavista.session import new_run_dir
 from casavista.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped ones; those without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+#: Tells rows apart whatever their ids; stored with what the first stage leaves, for the comparison of rows.
+ROW_KEY = "row_key"
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each text with its whole row as its id, so that a decision about a text stays with its row."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
+    """Drop the documents that the quality model rejects, and give the others a key."""
     model = quality_model.train_quality_model(read_table(spark, tables_dir, "documents"),
                                               read_table(spark, tables_dir, "labels"))
-    scores = quality_model.score_quality(docs, model)
-    return _without(docs, scores.where(F.col("score") < GOOD_SCORE))
+    scores = quality_model.score_quality(_whole_rows(docs), model, id_col="row")
+    return scores.where(F.col("score") >= GOOD_SCORE).select("row.*") \
+        .withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def _with_stored_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row that stays the same however often they are read."""
+    if ROW_KEY in docs.columns:
+        return docs
+    folder = new_run_dir(spark, "row-keys")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = jaccard_join.similar_documents(docs)
-    return _without(docs, groups.where("component_id < doc_id"))
+    """Keep one row of each group of near copies: that with the smallest id, or any if none has an id."""
+    docs = _with_stored_keys(spark, docs)
+    groups = jaccard_join.similar_documents(docs, id_col=ROW_KEY)
+    kept = groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)).alias("first"))
+    return docs.join(kept.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, leaks.where(F.size("hits") > 0))
+    leaks = decontamination.find_leaks(_whole_rows(docs), read_table(spark, tables_dir, "benchmark"), id_col="row")
+    return leaks.where(F.size("hits") == 0).select("row.*")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
