@@ -176,6 +176,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``component_id`` is the smallest id that a document reaches by links,
     itself included.
 
+    Only these components are returned, neither the similar pairs nor their number:
+    pairs inside a component that is already found are never compared.
+
     Null and empty texts, and texts without words, have empty sets and link
     with nothing.  Rows that repeat an id are one document if their texts are
     equal, and each row is returned; if their texts differ, the id belongs to the
