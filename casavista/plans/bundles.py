@@ -69,16 +69,24 @@ def _bundle(spark: SparkSession, listings: DataFrame,
     """Run ``analyses``, each over its own columns and rows; return (analysis, row, record) rows."""
     for name, fn in analyses.items():
         df = fn(listings)
-        (df.select(F.lit(name).alias("analysis"),
-                   F.row_number().over(_order_of(df)).alias("row"),
+        (df.select(F.lit(name).alias("analysis"), F.monotonically_increasing_id().alias("place"),
                    F.to_json(F.struct(*df.columns)).alias("record"))
          .write.mode("overwrite").parquet(f"{run_dir}/{name}"))
-    return spark.read.parquet(*[f"{run_dir}/{n}" for n in analyses]).orderBy("analysis", "row")
+    return _numbered(spark.read.parquet(*[f"{run_dir}/{n}" for n in analyses])).orderBy("analysis", "row")
 
 
-def _order_of(df: DataFrame):
-    # Each analysis is a small aggregate; numbering its rows keeps their order.
-    return Window.orderBy(F.monotonically_increasing_id())
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Turn the place of each row, its partition and its position there, into a number from 1 for each analysis.
+
+    Only the partitions' row counts are added up in order, so no task sees all rows.
+    """
+    rows = rows.withColumn("part", F.shiftright("place", 33))
+    earlier = Window.partitionBy("analysis").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("analysis", "part").agg(F.count("*").alias("n")) \
+        .select("analysis", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    position = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(starts), ["analysis", "part"]) \
+        .select("analysis", (F.col("start") + position + 1).cast("int").alias("row"), "record")
 
 
 MARKET_OVERVIEW = {

@@ -91,3 +91,14 @@ def test_export_counts_match_written_files(spark, sf0001, scratch):
         back = spark.read.option("header", True).csv(f"{scratch}/run-c/{name}")
         assert back.count() == r.row_count > 0
         assert back.columns == r.columns
+
+
+def test_bundle_numbers_rows_in_order_without_gathering_them(spark, scratch):
+    def spread(df):
+        return df.repartitionByRange(4, "id").sortWithinPartitions("id")
+
+    out = bundles._bundle(spark, spark.range(1000), {"a": spread, "b": lambda df: spread(df.where("id > 989"))}, scratch)
+    got = [(r.analysis, r.row, r.record) for r in out.collect()]
+    assert got == [("a", i + 1, f'{{"id":{i}}}') for i in range(1000)] + \
+        [("b", i + 1, f'{{"id":{i + 990}}}') for i in range(10)]
+    assert spark.read.parquet(f"{scratch}/a").select(F.input_file_name()).distinct().count() == 4
