@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casavista.llm import (decontamination, jaccard_join, merge_dropout, private_data, quality_model,
-                           quality_rules, sharding, substring_dedup, token_counts, token_files)
+from casavista.llm import (centroids, decontamination, hard_negatives, jaccard_join, merge_dropout, private_data,
+                           quality_model, quality_rules, sharding, substring_dedup, token_counts, token_files)
 from casavista.session import new_run_dir
 from casavista.sources.tables import read_table
 
@@ -114,3 +114,20 @@ def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_dropout.decode_documents(encoded) \
         .select("doc_id", "n_pieces", "pieces_hash", "text_crc32",
                 (F.crc32(F.encode("text", "UTF-8")) == F.col("text_crc32")).alias("lossless"))
+
+
+def embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with a seventh of the labels moved on by one."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, with the inertia and a digest of the centroid."""
+    assigned, clusters = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    named = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total_inertia").alias("inertia"),
+                            F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+                            .alias("centroid_sha256"))
+    return assigned.join(F.broadcast(named), "cluster") \
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
