@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casavista.llm import (centroids, decontamination, hard_negatives, jaccard_join, merge_dropout, private_data,
-                           quality_model, quality_rules, sharding, substring_dedup, token_counts, token_files)
+                           quality_model, quality_rules, run_dedup, sharding, substring_dedup, token_counts, token_files)
 from casavista.session import new_run_dir
 from casavista.sources.tables import read_table
 
@@ -19,7 +19,7 @@ GOOD_SCORE = 0.3
 
 
 def _covered(ranges: str) -> Column:
-    """The number of words in a list of disjoint ranges."""
+    """The number of places in a list of disjoint ranges."""
     return F.aggregate(ranges, F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["begin"])
 
 
@@ -131,3 +131,10 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
                             .alias("centroid_sha256"))
     return assigned.join(F.broadcast(named), "cluster") \
         .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that earlier documents hold in strings of 50, and a digest of the rest."""
+    return run_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents")) \
+        .select("doc_id", "n_bytes", _covered("repeats").alias("n_removed"),
+                F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
