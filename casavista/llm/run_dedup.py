@@ -28,7 +28,8 @@ from casavista.llm.words import RunningHash, mix, spread, text_bytes, text_slice
 from casavista.session import work_root
 
 MIN_BYTES = 50
-ANCHOR_BYTES = 16
+#: Long enough that few anchors repeat by chance, even in a large corpus.
+ANCHOR_BYTES = 24
 #: Texts whose segments are looked at together.
 SLICE_BYTES = 2 << 20
 #: Segment bytes that are compared together.
@@ -195,17 +196,16 @@ def _settle(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Re
         yield _settle_parts(rows, min_bytes)
 
 
-def _shared_anchors(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
-    """The distinct anchors of a slice of texts, and whether several texts have them."""
+def _shared_slots(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
+    """The first 32 bits of the anchors of a slice of texts, and whether several texts have them."""
     doc, anchor, *_ = _segments(texts, min_bytes, anchor_bytes)
-    order = np.lexsort((doc, anchor))
-    doc, anchor = doc[order], anchor[order]
-    if not len(doc):
-        return pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.bool_())], ["anchor", "shared"])
-    heads = _heads(anchor)
-    last = np.append(heads[1:], len(doc)) - 1
-    return pa.record_batch([pa.array(anchor[heads].astype(np.int64)), pa.array(doc[heads] != doc[last])],
-                           ["anchor", "shared"])
+    slot = (anchor >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((doc, slot))
+    doc, slot = doc[order], slot[order]
+    heads = _heads(slot) if len(slot) else order
+    last = np.append(heads[1:], len(doc)) - 1 if len(slot) else order
+    return pa.record_batch([pa.array((slot[heads] - 2**31).astype(np.int32)), pa.array(doc[heads] != doc[last])],
+                           ["slot", "shared"])
 
 
 def _open_segments(ids: pa.Array, texts: pa.Array, words: np.ndarray, min_bytes: int,
@@ -237,9 +237,22 @@ def _open_segments(ids: pa.Array, texts: pa.Array, words: np.ndarray, min_bytes:
                           ["id", "anchor", "at", "n", "segment"])
 
 
+def _pack(texts: pa.Array) -> pa.Array:
+    """Each text compressed by itself, after its size, which makes less to shuffle than compressing mixed rows."""
+    codec = pa.Codec("zstd")
+    raw = ((t or "").encode() for t in texts.to_pylist())
+    return pa.array([len(t).to_bytes(4, "little") + codec.compress(t, asbytes=True) for t in raw], pa.binary())
+
+
+def _unpack(packed: pa.Array) -> pa.Array:
+    codec = pa.Codec("zstd")
+    return pa.array([codec.decompress(t[4:], int.from_bytes(t[:4], "little"), asbytes=True)
+                     for t in packed.to_pylist()], pa.binary())
+
+
 def _cut(rows: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """Remove the bytes under repeated windows."""
-    data, offsets = text_bytes(rows.column("text"))
+    data, offsets = text_bytes(_unpack(rows.column("packed")))
     runs = rows.column("runs")
     doc = np.repeat(np.arange(rows.num_rows), runs.value_lengths().fill_null(0).to_numpy())
     at, n = (runs.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
@@ -277,15 +290,15 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = docs.where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
 
-    def find_anchors(batches):
+    def find_slots(batches):
         for batch in batches:
             for a, b in text_slices(batch, "text", SLICE_BYTES):
-                yield _shared_anchors(batch.column("text")[a:b], min_bytes, anchor_bytes)
+                yield _shared_slots(batch.column("text")[a:b], min_bytes, anchor_bytes)
 
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    repeated = named.mapInArrow(find_anchors, "anchor long, shared boolean") \
-        .groupBy("anchor").agg((F.count("*") > 1).alias("again"), F.max("shared").alias("shared")) \
-        .where("again or shared").select((slot / 64).cast("int").alias("word"), (slot % 64).cast("int").alias("bit")) \
+    place = F.shiftright(F.col("slot").cast("long") + 2**31, 32 - FILTER_BITS)
+    repeated = named.mapInArrow(find_slots, "slot int, shared boolean") \
+        .groupBy("slot").agg((F.count("*") > 1).alias("again"), F.max("shared").alias("shared")) \
+        .where("again or shared").select((place / 64).cast("int").alias("word"), (place % 64).cast("int").alias("bit")) \
         .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
     words = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     words[repeated.column("word").to_numpy()] = repeated.column("bits").to_numpy().astype(np.uint64)
@@ -302,11 +315,18 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .mapInArrow(lambda batches: _settle(batches, min_bytes), f"id {kind}, at int, n int") \
         .groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
-    def cut(batches):
+    def pack(batches):
         for batch in batches:
             for a, b in text_slices(batch, "text", SLICE_BYTES):
-                yield _cut(batch.slice(a, b - a), min_bytes)
+                yield pa.record_batch([batch.column("id")[a:b], pc.binary_length(batch.column("text")[a:b]).fill_null(0),
+                                       _pack(batch.column("text")[a:b])], ["id", "size", "packed"])
+
+    def cut(batches):
+        for batch in batches:
+            part = np.cumsum(batch.column("size").to_numpy().astype(np.int64)) // SLICE_BYTES
+            for rows in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(part)) + 1):
+                yield _cut(batch.slice(int(rows[0]), len(rows)) if len(rows) else batch, min_bytes)
 
-    return docs.join(removed, "id", "left") \
+    return docs.mapInArrow(pack, f"id {kind}, size int, packed binary").join(removed, "id", "left") \
         .mapInArrow(cut, f"id {kind}, n_bytes long, repeats array<struct<begin:int,end:int>>, kept binary") \
         .withColumnRenamed("id", id_col)

@@ -75,7 +75,7 @@ def test_small_chunks_and_blocks_give_the_same_marks(monkeypatch):
 
     def marked() -> set:
         rows = [pa.Table.from_batches(run_dedup._open_segments(pa.array(order[i:i + 20]), pa.array(texts[i:i + 20]),
-                                                               words, 50, 16)) for i in range(0, len(texts), 20)]
+                                                               words, 50, 24)) for i in range(0, len(texts), 20)]
         table = pa.concat_tables(rows).sort_by([("anchor", "ascending"), ("id", "ascending")])
         return {(r["id"], r["at"] + k) for batch in run_dedup._settle(table.to_batches(500), 50)
                 for r in batch.to_pylist() for k in range(r["n"])}
