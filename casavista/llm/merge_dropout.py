@@ -9,9 +9,10 @@ segmentation decodes to the same text.
 
 No piece of such a model continues past a space that follows a visible
 character, so texts are cut there.  The segmentation of a word follows from which of
-its possible merges are skipped.  So occurrences that skip the same ones share it, and
-each distinct case goes through its merges once, side by side with the others of a
-slice of texts, one merge of each a step.
+its possible merges are skipped.  So occurrences in a slice of texts that skip the same
+ones share it, and each distinct case goes through its merges once, side by side with
+the others, one merge of each a step.  Only words that skip nothing are remembered
+for later slices.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from casavista.llm.words import mix, spread, text_bytes, text_slices
 DROPOUT = 0.1
 SEED = 1
 LONG_PIECE = 64
+#: Bound of each of a worker's two memories, that of segmentations and that of possible merges.
+REMEMBERED_BYTES = 48 << 20
 _SPACE = "▁"
 _NONE = np.int64(2**62)
 _BASE = 0x9E3779B97F4A7C13
@@ -40,7 +43,7 @@ class _PossibleMerges(PieceCache):
     """Hashes of the place and result of every merge that each distinct word could see, remembered like ids."""
 
     def __init__(self, model: MergeModel):
-        super().__init__()
+        super().__init__(REMEMBERED_BYTES)
         self._model = model
 
     def encode_pieces(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +56,7 @@ class MergeModel(PieceCache):
     def __init__(self, path: str, dropout: float = DROPOUT, seed: int = SEED):
         import sentencepiece
 
-        super().__init__()
+        super().__init__(REMEMBERED_BYTES)
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
@@ -79,7 +82,6 @@ class MergeModel(PieceCache):
         order = np.argsort(sums[several])
         self.run, self.run_id = sums[several][order], np.array(list(piece.values()))[several][order]
         self.possible = _PossibleMerges(self)
-        self._own: dict[bytes, int] = {}
         raw = [bytes([int(np.flatnonzero(self.byte == i)[0])]) if model.is_byte(i)
                else model.id_to_piece(i).replace(_SPACE, " ").encode() if i in ordinary else b""
                for i in range(size)]
@@ -104,11 +106,27 @@ class MergeModel(PieceCache):
         new = np.ones(len(order), bool)
         new[1:] = (word[order][1:] != word[order][:-1]) | (skips[order][1:] != skips[order][:-1])
         one = order[new]
-        back = np.empty(len(order), np.int64)
-        back[order] = np.cumsum(new) - 1
-        cases = [values[w] + s for w, s in zip(word[one].tolist(), _eights(skips[one]))]
-        self._own = dict(zip(cases, own[one].tolist()))
-        return self.gather(self.rows(cases)[back], first)
+        case = np.empty(len(order), np.int64)
+        case[order] = np.cumsum(new) - 1
+        ids, length = self._encode_cases([values[w] for w in word[one].tolist()], own[one], skips[one] == 0)
+        at, _ = spread((np.cumsum(length) - length)[case], length[case])
+        return ids[at], np.concatenate(([0], np.cumsum(length[case])))[first]
+
+    def _encode_cases(self, values: list[bytes], own: np.ndarray,
+                      whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words whose keys are ``own``; those that skip nothing, ``whole``, are remembered.
+
+        Other cases hardly ever come back, so remembering them would only fill the memory.
+        """
+        length = np.zeros(len(values), np.int64)
+        kept = self.rows([v for v, w in zip(values, whole.tolist()) if w])
+        ids, ends = self.gather(kept, np.arange(len(kept) + 1))
+        length[whole] = np.diff(ends)
+        dropped, length[~whole] = self._segment([v for v, w in zip(values, whole.tolist()) if not w], own[~whole])
+        order = np.argsort(np.concatenate((np.flatnonzero(whole), np.flatnonzero(~whole))))
+        sizes = np.concatenate((length[whole], length[~whole]))
+        at, _ = spread((np.cumsum(sizes) - sizes)[order], sizes[order])
+        return np.concatenate((ids, dropped))[at], length
 
     def _skips(self, row: np.ndarray, own: np.ndarray) -> np.ndarray:
         """A digest of the merges that each occurrence of a word skips; 0 if it skips none."""
@@ -161,13 +179,18 @@ class MergeModel(PieceCache):
         return pc.utf8_slice_codeunits(texts, 1)
 
     def encode_pieces(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode distinct cases: words, each with the digest of what it skips as its last eight bytes."""
-        keys = np.array([self._own[v] for v in values], np.uint64)
-        symbols, word = self._symbols([v[:-8] for v in values])
+        """Encode distinct words without skipping a merge."""
+        return self._segment(values, None)
+
+    def _segment(self, values: list[bytes], keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words, each with the skips that its key draws; none without keys."""
+        if not values:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        symbols, word = self._symbols(values)
         counts = np.bincount(word, minlength=len(values))
         long = counts > LONG_PIECE
         out, owner = self._merge_all(symbols[~long[word]], word[~long[word]], keys)
-        rest = [(i, self._merge_one(symbols[word == i], keys[i])) for i in np.flatnonzero(long)]
+        rest = [(i, self._merge_one(symbols[word == i], None if keys is None else keys[i])) for i in np.flatnonzero(long)]
         out = np.concatenate([out, *(ids for _, ids in rest)])
         owner = np.concatenate([owner, *(np.full(len(ids), i) for i, ids in rest)])
         order = np.argsort(owner, kind="stable")
@@ -185,23 +208,26 @@ class MergeModel(PieceCache):
         return np.where(ids[char] < 0, self.byte[raw[byte]], ids[char]).astype(np.int64), word[byte]
 
     def _candidates(self, left: np.ndarray, right: np.ndarray, place: np.ndarray,
-                    keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                    keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The result of merging pairs of symbols and its rank; no rank if there is none or it is skipped."""
         pair = left * self.size + right
         at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
         result = self.merged[at]
-        skipped = self._skipped(keys, self._merge_hash(place, result))
-        return result, np.where((self.pair[at] == pair) & ~skipped, self.rank[result], _NONE)
+        possible = self.pair[at] == pair
+        if keys is not None:
+            possible &= ~self._skipped(keys, self._merge_hash(place, result))
+        return result, np.where(possible, self.rank[result], _NONE)
 
     def _merge_all(self, symbols: np.ndarray, word: np.ndarray,
-                   keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                   keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Carry out the best merge of every word until no word has any."""
         done: list[tuple[np.ndarray, np.ndarray]] = []
         place = np.arange(len(word)) - np.searchsorted(word, word)
         result, rank = np.zeros(len(word), np.int64), np.full(len(word), _NONE)
 
         def look(at):
-            result[at], rank[at] = self._candidates(symbols[at], symbols[at + 1], place[at], keys[word[at]])
+            result[at], rank[at] = self._candidates(symbols[at], symbols[at + 1], place[at],
+                                                      None if keys is None else keys[word[at]])
 
         look(np.flatnonzero(word[1:] == word[:-1]))
         while len(word):
@@ -223,11 +249,12 @@ class MergeModel(PieceCache):
             look(near)
         return tuple(map(np.concatenate, zip(*done))) if done else (symbols, word)
 
-    def _merge_one(self, symbols: np.ndarray, key: np.uint64) -> np.ndarray:
+    def _merge_one(self, symbols: np.ndarray, key: np.uint64 | None) -> np.ndarray:
         """The same for one long word, with a heap as its agenda."""
         n = len(symbols)
         symbols, after, before = symbols.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
-        first = self._candidates(np.array(symbols[:-1]), np.array(symbols[1:]), np.arange(n - 1), np.full(n - 1, key))
+        first = self._candidates(np.array(symbols[:-1]), np.array(symbols[1:]), np.arange(n - 1),
+                                 None if key is None else np.full(n - 1, key))
         agenda = [(r, i, symbols[i], symbols[i + 1], m)
                   for i, (m, r) in enumerate(zip(*(x.tolist() for x in first))) if r < _NONE]
         heapq.heapify(agenda)
@@ -235,7 +262,8 @@ class MergeModel(PieceCache):
         def look(i):
             if i >= 0 and after[i] < n:
                 left, right = symbols[i], symbols[after[i]]
-                m, r = self._candidates(*(np.array([x]) for x in (left, right, i)), np.array([key]))
+                m, r = self._candidates(*(np.array([x]) for x in (left, right, i)),
+                                        None if key is None else np.array([key]))
                 if r[0] < _NONE:
                     heapq.heappush(agenda, (int(r[0]), i, left, right, int(m[0])))
 
@@ -253,12 +281,6 @@ class MergeModel(PieceCache):
         return np.array([s for s in symbols if s >= 0], np.int64)
 
 
-def _eights(numbers: np.ndarray) -> list[bytes]:
-    """Each 64-bit number as its eight bytes."""
-    data = numbers.tobytes()
-    return [data[i:i + 8] for i in range(0, len(data), 8)]
-
-
 @lru_cache(maxsize=2)
 def merge_model(path: str, dropout: float = DROPOUT, seed: int = SEED) -> MergeModel:
     """The model of a worker process, which later tasks find with its memory filled."""
@@ -281,7 +303,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def encode(batches):
         pieces = merge_model(path, dropout, seed)
         for batch in batches:
-            for a, b in text_slices(batch, "_text", 2 << 20):
+            for a, b in text_slices(batch, "_text", 1 << 20):
                 rows = batch.slice(a, b - a)
                 ids, first = pieces.encode(rows.column("_text"), rows.column("_key").to_numpy().astype(np.uint64))
                 lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.astype(np.int32)))
