@@ -30,7 +30,7 @@ def _field(header: Column, row: Column, name: str) -> Column:
 
 def _count(text: Column) -> Column:
     """Non-negative integer text as bigint; JSON null, other text or negatives give NULL."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def parse_census_payloads(payloads: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def latest_fetches(rate_feed: DataFrame) -> DataFrame:
 
 
 def _observation_date(text: Column) -> Column:
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def explode_observations(fetches: DataFrame, start: dt.date = OBSERVATIONS_START) -> DataFrame:

@@ -63,7 +63,7 @@ def _constant_join(left: DataFrame, right: DataFrame, how: str = "inner") -> Dat
             .drop("__one"))
 
 
-def _materialized(df: DataFrame) -> tuple[DataFrame, int]:
+def materialized(df: DataFrame) -> tuple[DataFrame, int]:
     """``df`` computed once and written to the shared checkpoint folder, and its row count.
 
     The count is observed while the rows are written, so it costs no
@@ -98,7 +98,7 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str | Column,
               .agg(*aggs, qs.alias("__q"))
               .select("*", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
               .drop("__q"))
-    bounds, groups = _materialized(bounds)
+    bounds, groups = materialized(bounds)
     small = groups <= BROADCAST_MAX_ROWS
     extras = [c for c in bounds.columns if c not in keys and not c.startswith("__")]
 

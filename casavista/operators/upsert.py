@@ -1,9 +1,11 @@
 """Set-based upserts of a batch into a stored table.
 
 The batch is first reduced to one row per key (map-side partial
-aggregation, so repeated keys never gather in one task), then joined once
-with the target on the key.  The result is the whole new table, ready to be
-written as a new version.
+aggregation, so repeated keys never gather in one task).  A listings batch
+within a checked number of keys is broadcast: the target's rows are updated
+where they are scanned and never shuffled.  A larger one is joined once with
+the target on the key.  The result is the whole new table, ready to be written
+as a new version.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casavista.operators.quantiles import materialized
 from casavista.schemas import LISTINGS, MACRO_INDICATORS
 
 LISTING_ATTRIBUTES = ["date", "region", "city", "property_type", "tax", "sale_type",
                       "ownership", "bedrooms", "bathrooms", "sqft"]
+#: Most keys of a batch that is sent to every executor: about 100 bytes each, for the price and time alone.
+BROADCAST_MAX_KEYS = 500_000
 
 
 def _ts(run_ts: dt.datetime) -> Column:
@@ -24,7 +29,8 @@ def _ts(run_ts: dt.datetime) -> Column:
 
 
 def upsert_listings(target: DataFrame, batch: DataFrame, run_ts: dt.datetime | None,
-                    order: str | Column = "seq", ts_col: str | None = None) -> DataFrame:
+                    order: str | Column = "seq", ts_col: str | None = None,
+                    max_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """Merge accepted listing rows into ``target`` by ``listing_id``.
 
     Per key, the batch's first row (smallest ``order``) gives every attribute
@@ -45,6 +51,9 @@ def upsert_listings(target: DataFrame, batch: DataFrame, run_ts: dt.datetime | N
                     F.max_by("price", order).alias("__price"),
                     F.min_by("__ts", order).alias("__created"),
                     F.max_by("__ts", order).alias("__updated")))
+    reduced, keys = materialized(reduced)
+    if keys <= max_keys:
+        return _update_in_place(target, reduced)
     t = target.select(*[F.col(c).alias("t_" + c) for c in LISTINGS.fieldNames()])
     j = t.join(reduced, t["t_listing_id"] == reduced["listing_id"], "full_outer")
     in_t = F.col("t_listing_id").isNotNull()
@@ -63,6 +72,27 @@ def upsert_listings(target: DataFrame, batch: DataFrame, run_ts: dt.datetime | N
     return j.select(*cols).select(*LISTINGS.fieldNames(), "__action")
 
 
+def _update_in_place(target: DataFrame, reduced: DataFrame) -> DataFrame:
+    """Merge a batch that fits on every executor, without moving the target's rows.
+
+    Only the few keys that the target already has come back from its scan, to tell
+    which of the batch are new.
+    """
+    changes = F.broadcast(reduced.select("listing_id", "__price", "__updated"))
+    hit = F.col("__updated").isNotNull()
+    kept = target.join(changes, "listing_id", "left").select(
+        "listing_id", *[F.col(c).cast(LISTINGS[c].dataType).alias(c) for c in LISTING_ATTRIBUTES],
+        F.when(hit, F.col("__price")).otherwise(F.col("price")).cast("decimal(12,2)").alias("price"), "created_at",
+        F.when(hit, F.col("__updated")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(hit, "update").otherwise("keep").alias("__action"))
+    known = target.select("listing_id").join(F.broadcast(reduced.select("listing_id")), "listing_id", "left_semi")
+    new = reduced.join(F.broadcast(known), "listing_id", "left_anti").select(
+        "listing_id", *[F.col("__first." + c).cast(LISTINGS[c].dataType).alias(c) for c in LISTING_ATTRIBUTES],
+        F.col("__price").cast("decimal(12,2)").alias("price"), F.col("__created").alias("created_at"),
+        F.col("__updated").alias("updated_at"), F.lit("insert").alias("__action"))
+    return kept.unionByName(new).select(*LISTINGS.fieldNames(), "__action")
+
+
 def upsert_macro_rates(target: DataFrame, rates: DataFrame, run_ts: dt.datetime | None,
                        order: str | None = None, ts_col: str | None = None) -> DataFrame:
     """Upsert ``mortgage_rate`` into the macro table on (region, date).

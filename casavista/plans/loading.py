@@ -204,10 +204,15 @@ def load_listings(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | No
     return run_listings_load(spark, tables_dir, run_ts, warehouse).table
 
 
-def load_audit(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,
-               warehouse: str | None = None) -> DataFrame:
-    """Per-source counts of a listings load: received, removed, failed, loaded."""
-    return run_listings_load(spark, tables_dir, run_ts, warehouse).audit.orderBy("source")
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-source counts of a listings load: received, removed, failed, loaded.
+
+    The counts follow from the cleaned batch alone, so nothing is merged or published.
+    """
+    wide = read_table(spark, tables_dir, WIDE_INDEX_FEED)
+    tracker = read_table(spark, tables_dir, TRACKER_FEED)
+    days = _newest_days(wide, tracker)
+    return _audit(_validate(_cleaned_batch(wide, tracker, days)), days).orderBy("source")
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,

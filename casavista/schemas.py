@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-LISTING_COLUMNS = [
-    "listing_id", "date", "region", "city", "property_type", "price", "tax",
-    "sale_type", "ownership", "bedrooms", "bathrooms", "sqft",
-]
-
 LISTINGS = T.StructType([
     T.StructField("listing_id", T.StringType(), False),
     T.StructField("date", T.DateType(), False),
@@ -61,6 +56,7 @@ FORECASTS = T.StructType([
 # Allowed values of the listings table's checked text columns.
 PROPERTY_TYPES = ["apartment", "independent", "condo", "townhouse", "other"]
 SALE_TYPES = ["sale", "rent", "lease"]
+FAMILY_TYPES = ["single", "independent", "joint", "other"]
 OWNERSHIPS = ["local", "non-local", "unknown"]
 # The three property types the comparison reports look at.
 CORE_PROPERTY_TYPES = ["apartment", "independent", "condo"]

@@ -1,16 +1,17 @@
 """Tables published as whole versions, atomically.
 
-Each write goes to a fresh version folder.  Only after Spark has committed
+Each write goes to a folder of its own, so writes at the same time never mix.  Only after Spark has committed
 every file of it is a one-line commit record appended to the table's
 ``_commits`` folder; readers take the newest committed version.  A job that
-stops half-way leaves an uncommitted folder that no reader ever sees, and
-the next run simply writes the version again.  Everything goes through
+stops half-way leaves an uncommitted folder that no reader ever sees.  Earlier
+versions stay until somebody removes them: ``superseded`` names their folders.  Everything goes through
 DataFrame reads and writes, so it works on any file system Spark can use.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("note", T.StringType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
@@ -50,14 +52,22 @@ class VersionedTable:
         """All commit records: version, time and note."""
         return self._commits()
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version-{version:08d}"
+    def _folders(self, version: int) -> list[str]:
+        """Folders committed as a version, the newest last; several if writers met."""
+        commits = self._commits()
+        rows = commits.where(F.col("version") == version).orderBy("committed_at", "folder").collect() if commits else []
+        return [f"{self.root}/{r['folder'] or f'version-{version:08d}'}" for r in rows]
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.current_version() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(self.version_path(v))
+        return self.spark.read.parquet(self._folders(v)[-1])
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """Folders of all but the ``keep`` newest versions, which no new reader opens."""
+        current = self.current_version() or 0
+        return [folder for v in range(1, current - keep + 1) for folder in self._folders(v)]
 
     def commit(self, df: DataFrame, note: str | Callable[[], str] = "") -> int:
         """Write ``df`` as the next version and publish it; returns the version.
@@ -67,10 +77,11 @@ class VersionedTable:
         """
         current = self.current_version()
         version = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        folder = f"version-{version:08d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.root}/{folder}")
         text = note() if callable(note) else note
         record = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), text)],
+            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), text, folder)],
             _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         return version
