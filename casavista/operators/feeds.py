@@ -52,6 +52,50 @@ def parse_census_payloads(payloads: DataFrame) -> DataFrame:
         *[_count(_field(h, r, src)).alias(dst) for src, dst in CENSUS_FIELDS])
 
 
+def _valid_json(text: Column) -> Column:
+    """Whether a whole text is JSON; broken files would otherwise give what stands before the fault."""
+    return F.get_json_object(text, "$").isNotNull()
+
+
+def census_records(answers: DataFrame) -> DataFrame:
+    """One record per data row and header name of each census answer, text unchanged.
+
+    ``answers`` has entity, fetched_at, period, text and file.  An answer is an array of arrays
+    whose first names the fields.  Answers of another form give one record without a field,
+    which names the file.
+    """
+    table = F.when(_valid_json(F.col("text")), F.from_json("text", "array<array<string>>"))
+    parsed = answers.withColumn("__table", table)
+    good = F.coalesce(F.size("__table") > 0, F.lit(False)) & F.col("__table")[0].isNotNull()
+    header = F.col("__table")[0]
+    lines = F.flatten(F.transform(F.slice("__table", 2, F.greatest(F.size("__table") - 1, F.lit(0))), lambda line:
+                                  F.transform(header, lambda name, i: F.struct(
+                                      name.alias("field"), F.try_element_at(line, i + 1).alias("value")))))
+    return _records(parsed, "census", good, lines)
+
+
+def rate_records(answers: DataFrame, start: dt.date = OBSERVATIONS_START) -> DataFrame:
+    """One record per observation from ``start`` on of each rate answer, text unchanged.
+
+    ``answers`` has entity, fetched_at, text and file.  An answer is an object with an array of
+    observations.  Answers of another form give one record without a field, which names the file.
+    """
+    parsed = answers.withColumn("__seen", F.when(_valid_json(F.col("text")), F.from_json(
+        "text", "observations array<struct<date string, value string>>"))["observations"])
+    wanted = F.filter("__seen", lambda o: F.coalesce(_observation_date(o["date"]) >= F.lit(start), F.lit(False)))
+    lines = F.transform(wanted, lambda o: F.struct(F.lit("value").alias("field"), o["value"].alias("value"),
+                                                   o["date"].alias("period")))
+    return _records(parsed, "rates", F.col("__seen").isNotNull(), lines)
+
+
+def _records(parsed: DataFrame, source: str, good: Column, lines: Column) -> DataFrame:
+    about = [c for c in ("entity", "fetched_at", "period") if c in parsed.columns]
+    read = parsed.where(good).select(*about, "file", F.inline(lines))
+    broken = parsed.where(~good).select("entity", "fetched_at", "file")
+    columns = ["source", "entity", "fetched_at", "period", "field", "value", "file"]
+    return read.unionByName(broken, allowMissingColumns=True).withColumn("source", F.lit(source)).select(*columns)
+
+
 def latest_fetches(rate_feed: DataFrame) -> DataFrame:
     """The newest fetch of every rate series (copies of a fetch collapse to one)."""
     newest = F.max_by(F.struct("region_name", "units", "fetched_at", "observations"), "fetched_at")

@@ -1,4 +1,4 @@
-"""Per-region monthly price forecasts with ARIMA(1,1,1), all regions in one job.
+"""Monthly price forecasts with ARIMA(1,1,1), all regions or other series in one job.
 
 The JVM reduces the listings to one point per region and month
 (``monthly_avg_series``), so the only rows that cross to Python workers are
@@ -30,8 +30,9 @@ TRAIN_FRACTION = 0.8
 STEPS = 24
 MODEL_NAME = "ARIMA(1,1,1)"
 
-FIT_SCHEMA = ("region string, phi double, theta double, sigma2 double, n_train int, "
-              "last_month date, last_level double, next_diff double")
+_FIT_VALUES = ("phi double, theta double, sigma2 double, n_train int, "
+               "last_month date, last_level double, next_diff double")
+FIT_SCHEMA = f"region string, {_FIT_VALUES}"
 
 
 def monthly_avg_series(listings: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFrame:
@@ -61,18 +62,18 @@ def chronological_split(series: DataFrame, train_fraction: float = TRAIN_FRACTIO
                              .otherwise("test"))
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _fit_group(pdf: pd.DataFrame, keys: tuple[str, ...]) -> pd.DataFrame:
     pdf = pdf.sort_values("position")
     fit = arima.fit_arima111(pdf["avg_price"].to_numpy(dtype=float))
     return pd.DataFrame({
-        "region": [pdf["region"].iloc[0]], "phi": [fit.phi], "theta": [fit.theta],
+        **{k: [pdf[k].iloc[0]] for k in keys}, "phi": [fit.phi], "theta": [fit.theta],
         "sigma2": [fit.sigma2], "n_train": [np.int32(len(pdf))],
         "last_month": [pdf["month"].iloc[-1]], "last_level": [float(pdf["avg_price"].iloc[-1])],
         "next_diff": [fit.next_diff],
     })
 
 
-def _spread_by_region(train: DataFrame) -> DataFrame:
+def _spread_by_series(train: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFrame:
     """Hash the series over a fixed number of partitions.
 
     The fit's cost is per series, not per row, so the few monthly rows must
@@ -86,13 +87,14 @@ def _spread_by_region(train: DataFrame) -> DataFrame:
     parts = 2 * sc.defaultParallelism
     if parts == shuffle:
         parts += 1
-    return train.repartition(parts, "region")
+    return train.repartition(parts, *keys)
 
 
-def arima_fit(split: DataFrame) -> DataFrame:
-    """One ARIMA(1,1,1) fit per region over its 'train' points (grouped in Python)."""
-    train = split.where(F.col("segment") == "train").select("region", "month", "avg_price", "position")
-    return _spread_by_region(train).groupBy("region").applyInPandas(_fit_group, schema=FIT_SCHEMA)
+def arima_fit(split: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFrame:
+    """One ARIMA(1,1,1) fit per series over its 'train' points (grouped in Python)."""
+    train = split.where(F.col("segment") == "train").select(*keys, "month", "avg_price", "position")
+    schema = ", ".join([f"{k} string" for k in keys] + [_FIT_VALUES])
+    return _spread_by_series(train, keys).groupBy(*keys).applyInPandas(lambda pdf: _fit_group(pdf, keys), schema)
 
 
 def _point(step: Column) -> Column:
@@ -123,26 +125,59 @@ def forecast_variance(step: Column) -> Column:
     return F.col("sigma2") * F.aggregate(F.sequence(F.lit(0), step - 1), F.lit(0.0), add)
 
 
-def forecast_intervals(fits: DataFrame, steps: int = STEPS, z: float = 1.96,
-                       level: str = "0.95") -> DataFrame:
-    """Forecasts with prediction intervals, shaped as rows of the forecasts table."""
-    out = fits.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
-    value = F.round(_point(F.col("step")), 2)
-    half = F.lit(z) * F.sqrt(forecast_variance(F.col("step")))
-    out = out.withColumn("__value", value).withColumn("__half", half)
+def interval_values(fits: DataFrame, steps: int = STEPS, z: float = 1.96) -> DataFrame:
+    """Forecasts with the bounds of their prediction intervals, not yet in their storage types.
+
+    Fits without a property_type are those of whole regions.
+    """
+    step = F.col("step")
+    out = fits.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps)))) \
+        .withColumns({"__value": F.round(_point(step), 2), "__half": F.lit(z) * F.sqrt(forecast_variance(step))})
+    kind = F.col("property_type") if "property_type" in fits.columns else F.lit(None)
     return out.select(
         "region",
-        F.add_months("last_month", F.col("step")).alias("forecast_date"),
+        F.add_months("last_month", step).alias("forecast_date"),
         F.lit("avg_price").alias("metric_type"),
-        F.lit(None).cast("string").alias("property_type"),
-        F.col("__value").cast("decimal(12,2)").alias("predicted_value"),
-        F.round(F.col("__value") - F.col("__half"), 2).cast("decimal(12,2)").alias("lower_bound"),
-        F.round(F.col("__value") + F.col("__half"), 2).cast("decimal(12,2)").alias("upper_bound"),
+        kind.cast("string").alias("property_type"),
+        F.col("__value").alias("predicted_value"),
+        F.round(F.col("__value") - F.col("__half"), 2).alias("lower_bound"),
+        F.round(F.col("__value") + F.col("__half"), 2).alias("upper_bound"),
         F.lit(MODEL_NAME).alias("model_name"),
-        F.lit(Decimal(level)).cast("decimal(4,2)").alias("confidence_level"),
     )
 
 
+def forecast_intervals(fits: DataFrame, steps: int = STEPS, z: float = 1.96,
+                       level: str = "0.95") -> DataFrame:
+    """Forecasts with prediction intervals, shaped as rows of the forecasts table."""
+    values = interval_values(fits, steps, z)
+    money = {c: F.col(c).cast("decimal(12,2)") for c in ("predicted_value", "lower_bound", "upper_bound")}
+    return values.withColumns(money | {"confidence_level": F.lit(Decimal(level)).cast("decimal(4,2)")})
+
+
+def with_type_series(listings: DataFrame, property_types: list[str]) -> DataFrame:
+    """Each priced listing once for its region (property_type NULL), and once for its type if that is listed."""
+    whole = F.lit(None).cast("string")
+    series = F.when(F.col("property_type").isin(property_types), F.array(whole, F.col("property_type"))) \
+        .otherwise(F.array(whole))
+    return listings.where("price is not null") \
+        .select("region", "date", "price", F.explode(series).alias("property_type"))
+
+
+def storable_forecasts(values: DataFrame, level: str = "0.95") -> DataFrame:
+    """Forecasts in the storage types of the forecasts table, with the reasons why a row can't be stored."""
+    money = ["predicted_value", "lower_bound", "upper_bound"]
+    rules = [(F.col(c).isNull(), f"{c} missing") for c in ("region", "forecast_date", "metric_type")]
+    rules += [(F.length(c) > size, f"{c} over {size} characters")
+              for c, size in (("region", 100), ("model_name", 100), ("metric_type", 50), ("property_type", 50))]
+    rules += [(F.col(c).isNotNull() & F.col(c).try_cast("decimal(12,2)").isNull(), f"{c} does not fit its storage type")
+              for c in money]
+    reasons = F.array_compact(F.array(*[F.when(F.coalesce(broken, F.lit(False)), F.lit(label))
+                                        for broken, label in rules]))
+    return values.withColumn("reasons", reasons).withColumns(
+        {c: F.col(c).try_cast("decimal(12,2)") for c in money}
+        | {"confidence_level": F.lit(Decimal(level)).cast("decimal(4,2)")})
+
+
 def forecast_overlay(split: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Training points then forecast points per fitted region, labelled by segment."""
     # Every eligible region is fitted, so its training rows are the fitted ones.
@@ -202,7 +237,7 @@ def seasonal_forecast(split: DataFrame) -> DataFrame:
     non-seasonal model.
     """
     train = split.where(F.col("segment") == "train").select("region", "month", "avg_price", "position")
-    return _spread_by_region(train).groupBy("region").applyInPandas(_seasonal_group,
+    return _spread_by_series(train).groupBy("region").applyInPandas(_seasonal_group,
                                                                    schema=SEASONAL_SCHEMA)
 
 

@@ -12,6 +12,8 @@ from casavista.operators import feeds as ops
 from casavista.operators.upsert import upsert_macro_rates
 from casavista.plans.loading import warehouse_for
 from casavista.schemas import MACRO_INDICATORS
+from casavista.session import new_run_dir
+from casavista.sources.answers import land_answers, read_answers
 from casavista.sources.tables import (CENSUS_FEED, MACRO_TABLE, RATE_FEED, REGION_LOOKUP_TABLE,
                                       TRACKER_FEED, WIDE_INDEX_FEED, read_table)
 from casavista.sources.versioned import VersionedTable
@@ -87,6 +89,39 @@ def parse_rate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.parse_rate_observations(read_table(spark, tables_dir, RATE_FEED))
 
 
+def land_json_answers(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Land each census and rate answer as a JSON file, in the form in which the services send them."""
+    census = read_table(spark, tables_dir, CENSUS_FEED)
+    land_answers(census.select(F.col("state_fips").alias("entity"), "fetched_at",
+                               F.col("year").cast("string").alias("period"), "payload"), "payload", f"{folder}/census")
+    rates = read_table(spark, tables_dir, RATE_FEED)
+    sent = F.transform("observations", lambda o: F.struct(o["date"].alias("date"), o["value"].alias("value")))
+    land_answers(rates.select(F.col("series_id").alias("entity"), "fetched_at",
+                              F.to_json(F.struct(sent.alias("observations"))).alias("answer_text")),
+                 "answer_text", f"{folder}/rates")
+
+
+def read_json_answers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The records of all landed answers, and the files that could not be read."""
+    census = ops.census_records(read_answers(
+        spark, f"{folder}/census", "entity string, fetched_at timestamp_ntz, period string"))
+    rates = ops.rate_records(read_answers(spark, f"{folder}/rates", "entity string, fetched_at timestamp_ntz"))
+    records = census.unionByName(rates)
+    return records.where("field is not null").drop("file"), records.where("field is null").select("source", "file")
+
+
+def read_landed_json(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Land the census and rate answers as files and read all of them back as raw records.
+
+    Files that hold no such answer are listed in ``folder/unreadable``.
+    """
+    folder = folder or new_run_dir(spark, "json-answers")
+    land_json_answers(spark, tables_dir, folder)
+    records, unreadable = read_json_answers(spark, folder)
+    unreadable.write.json(f"{folder}/unreadable")
+    return records
+
+
 @dataclass
 class MacroLoad:
     table: DataFrame

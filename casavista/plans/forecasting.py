@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casavista.operators import forecast as fc
+from casavista.plans.loading import warehouse_for
+from casavista.schemas import FORECASTS, PROPERTY_TYPES
 from casavista.session import work_root
 from casavista.sources.tables import LISTINGS_TABLE, read_table
+from casavista.sources.versioned import VersionedTable
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +118,41 @@ def forecast_region_prices(spark: SparkSession, tables_dir: str, run_stamp: str
     return forecasts
 
 
+def stored_forecasts(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """All forecasts stored in a warehouse, or None before the first run."""
+    return VersionedTable(spark, f"{warehouse}/forecasts").read()
+
+
+def store_forecasts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,
+                    warehouse: str | None = None) -> DataFrame:
+    """Forecast each region, overall and per property type, and keep the forecasts; returns this run's rows.
+
+    A repeated ``run_ts`` replaces the rows of that run, and other runs stay.  Without one, the
+    time of the newest listing counts, so a run over equal tables replaces itself.  Rows that the
+    table can't hold are written to the run's folder with their reasons.
+    """
+    warehouse = warehouse or warehouse_for(spark, tables_dir)
+    listings = read_table(spark, tables_dir, LISTINGS_TABLE)
+    run_ts = run_ts or listings.agg(F.max("updated_at")).first()[0] or dt.datetime(1970, 1, 1)
+    keys = ("region", "property_type")
+    series = fc.monthly_avg_series(fc.with_type_series(listings, PROPERTY_TYPES), keys)
+    fits = fc.arima_fit(fc.chronological_split(fc.forecast_eligible_series(series)), keys)
+    checked = fc.storable_forecasts(fc.interval_values(fits)) \
+        .withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz"))
+    run_dir = f"{warehouse}/forecast_runs/run-{run_ts:%Y%m%dT%H%M%S%f}"
+    checked.write.mode("overwrite").parquet(f"{run_dir}/checked")
+    checked = spark.read.parquet(f"{run_dir}/checked")
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{run_dir}/rejects")
+    rows = checked.where(F.size("reasons") == 0).select(*FORECASTS.fieldNames())
+
+    table = VersionedTable(spark, f"{warehouse}/forecasts")
+    earlier = table.read()
+    if earlier is not None:
+        rows = earlier.where(F.col("created_at") != F.lit(run_ts).cast("timestamp_ntz")).unionByName(rows)
+    version = table.commit(rows, note=f"forecasts of {run_ts.isoformat()}")
+    return table.read(version).where(F.col("created_at") == F.lit(run_ts).cast("timestamp_ntz"))
+
+
 # --- what the series preparation returns, in SQL ----------------------------------
 
 MONTHLY_AVG_SERIES_SQL = """

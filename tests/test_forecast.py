@@ -99,3 +99,47 @@ def test_holdout_scores_against_closed_form(spark):
     assert r.n_test == 2 and abs(r.mae - 7.0) < 1e-9
     assert abs(r.rmse - np.sqrt((1 + 169) / 2)) < 1e-9
     assert abs(r.mape - 100 / 13) < 1e-9
+
+
+def test_stored_forecasts_keep_other_runs_and_replace_their_own(spark, sf0001, scratch):
+    from casavista.plans import catalog, forecasting
+
+    warehouse = f"{scratch}/warehouse"
+    first, second = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = forecasting.store_forecasts(spark, sf0001, first, warehouse)
+    n = rows.count()
+    whole = rows.where("property_type is null").drop("created_at")
+    intervals = forecasting.forecast_intervals(spark, sf0001)
+    assert whole.count() == intervals.count() and whole.exceptAll(intervals).isEmpty()
+    assert rows.where("property_type is not null").groupBy("region", "property_type").count() \
+        .where("count <> 24").isEmpty()
+    assert rows.where("lower_bound > predicted_value or predicted_value > upper_bound").isEmpty()
+    forecasting.store_forecasts(spark, sf0001, second, warehouse)
+    forecasting.store_forecasts(spark, sf0001, first, warehouse)
+    assert forecasting.stored_forecasts(spark, warehouse).groupBy("created_at").count().orderBy("created_at") \
+        .collect() == [(first, n), (second, n)]
+    listed = {r.name: r.row_count for r in catalog.sql_catalog(spark, sf0001, warehouse).collect()}
+    assert listed["forecasts"] == 2 * n
+
+
+def test_forecasts_that_the_table_cannot_hold_are_named(spark):
+    values = spark.createDataFrame(
+        [("R", dt.date(2020, 1, 1), "avg_price", None, 1e11, 1.0, 2.0, "m"), ("R", None, "avg_price", None, 1.0, 0.0, 2.0, "m"),
+         ("R", dt.date(2020, 1, 1), "avg_price", None, 1.0, 0.0, 2.0, "m")],
+        "region string, forecast_date date, metric_type string, property_type string, predicted_value double, "
+        "lower_bound double, upper_bound double, model_name string")
+    assert [r.reasons for r in fc.storable_forecasts(values).collect()] == [
+        ["predicted_value does not fit its storage type"], ["forecast_date missing"], []]
+
+
+def test_exported_files_and_the_overlay_hold_the_forecasts(spark, sf0001, scratch):
+    from casavista.plans import forecasting
+
+    forecasts = forecasting.forecast_region_prices(spark, sf0001, "x", scratch).collect()
+    regions = {r.region for r in forecasts}
+    files = forecasting.export_forecast(spark, sf0001, "y", scratch).collect()
+    assert {(r.region, r.row_count) for r in files} == {(region, 24) for region in regions}
+    overlay = forecasting.forecast_overlay(spark, sf0001).where("segment = 'forecast'").collect()
+    assert {(r.region, r.month): r.value for r in overlay} == {(r.region, r.month): r.predicted_mean for r in forecasts}
+    split = forecasting.chronological_split(spark, sf0001).where("segment = 'train'")
+    assert forecasting.forecast_overlay(spark, sf0001).where("segment = 'train'").count() == split.count()
