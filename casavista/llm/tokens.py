@@ -12,10 +12,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from casavista.llm.words import spread, text_bytes
 
 CACHED_PIECES = 1_200_000
+CACHED_BYTES = 256 << 20
+#: What the memory of one piece takes beside its text and ids.
+PIECE_BYTES = 160
 JOINED_PIECES = 512
 
 #: First bytes of characters that cannot be white space.
@@ -48,9 +52,10 @@ def cut(data: np.ndarray, offsets: np.ndarray, before: np.ndarray) -> tuple[pa.D
 
 
 class PieceCache:
-    """Ids of distinct pieces, remembered up to a bounded number of pieces."""
+    """Ids of distinct pieces, remembered up to a bounded number of pieces and of bytes."""
 
-    def __init__(self):
+    def __init__(self, limit: int = CACHED_BYTES):
+        self._limit = limit
         self._forget()
 
     def encode_pieces(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +65,12 @@ class PieceCache:
     def _forget(self) -> None:
         self._row: dict[bytes, int] = {}
         self._ids, self._start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._text_bytes = 0
 
     def rows(self, values: list[bytes]) -> np.ndarray:
         """Where the ids of each distinct piece are kept."""
-        if len(self._row) > CACHED_PIECES:
+        used = self._text_bytes + self._ids.nbytes + PIECE_BYTES * len(self._row)
+        if len(self._row) > CACHED_PIECES or used > self._limit:
             self._forget()
         new = [v for v in values if v not in self._row]
         if new:
@@ -71,6 +78,7 @@ class PieceCache:
             self._row.update(zip(new, range(len(self._row), len(self._row) + len(new))))
             self._start = np.concatenate((self._start, self._start[-1] + np.cumsum(lengths)))
             self._ids = np.concatenate((self._ids, ids))
+            self._text_bytes += sum(map(len, new))
         return np.fromiter(map(self._row.__getitem__, values), np.int64, len(values))
 
     def gather(self, row: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +89,11 @@ class PieceCache:
 
 
 class PieceEncoder(PieceCache):
-    """A tokenizer of the ``tokenizers`` library; special tokens in a text are ordinary text."""
+    """A tokenizer of the ``tokenizers`` library.
+
+    As in the library, the name of an added token in a text, such as an end marker, gives
+    that token.  White space before it is then cut in another way, so the library encodes such texts whole.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -89,7 +101,7 @@ class PieceEncoder(PieceCache):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         # Every character of a byte-level token stands for one byte.
         vocabulary = self._tokenizer.get_vocab()
         self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -109,6 +121,16 @@ class PieceEncoder(PieceCache):
         last = np.searchsorted(np.cumsum(self._id_bytes[ids]), ends, side="right")
         return ids, np.diff(last, prepend=0)
 
+    def _marked(self, texts: pa.Array) -> np.ndarray:
+        """The texts that name an added token."""
+        found = np.zeros(len(texts), bool)
+        for name in self._added:
+            found |= pc.match_substring(texts, name).fill_null(False).to_numpy(zero_copy_only=False)
+        return np.flatnonzero(found)
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         parts, first = pieces(texts)
@@ -116,7 +138,10 @@ class PieceEncoder(PieceCache):
             return np.zeros(len(texts), np.int64)
         row = self.rows(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
         total = np.concatenate(([0], np.cumsum(np.diff(self._start)[row])))[first]
-        return np.diff(total)
+        length = np.diff(total)
+        for i in self._marked(texts).tolist():
+            length[i] = len(self._encode_whole(texts[i].as_py()))
+        return length
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text begins."""
@@ -124,7 +149,14 @@ class PieceEncoder(PieceCache):
         if not len(parts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         row = self.rows(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
-        return self.gather(row, first)
+        ids, first = self.gather(row, first)
+        marked = self._marked(texts).tolist()
+        if not marked:
+            return ids, first
+        runs = np.split(ids, first[1:-1])
+        for i in marked:
+            runs[i] = self._encode_whole(texts[i].as_py())
+        return np.concatenate(runs), np.concatenate(([0], np.cumsum([len(run) for run in runs])))
 
 
 @lru_cache(maxsize=1)
