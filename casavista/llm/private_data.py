@@ -16,6 +16,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 #: Patterns of the checked kinds, in the order in which spans that start together are listed.
 #: A look-behind, or the end of the last match, spares the pattern futile starts inside a run.
 CHECKED = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]+(?:\.[0-9]+){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -36,9 +37,13 @@ CHECKED = {
 PROPOSED = {
     "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+",
     "number": r"(?<![0-9])[(]?[0-9]{3}[).\x20-]{1,2}[0-9]{2,3}[.\x20-][0-9]{4}(?![0-9])",
+    "credential": r"""(?i)(?<=(?:password|passphrase|passwd|pwd|secret|token|key)["']?\x20?[=:]\x20?["']?)"""
+                  r"""[^\s"'<>,;=:\x5B-\x5D{}()]{6,}+(?![(\[])""",
 }
 KINDS = [*CHECKED, *PROPOSED]
 CONTEXT_CHARS = 16
+#: Matches of a text are placed and compared in blocks of this many, so that the work grows in proportion.
+BLOCK = 512
 EXAMPLES = 12_000
 TREES = 16
 DEPTH = 5
@@ -56,26 +61,58 @@ _WORDS = """chapter book release notes version item catalogue photograph summer
 _PLAIN = ["as seen in the ", "between ", "of all, ", "a hotel called ", "the author of ", "title: ", 'file = "', ""]
 _NAMED = ['token = "', "api_key: ", "secret = ", "call me on ", "her ssn is ", "phone: ", "tel ", "the key "]
 _PASSWORD = ["the password=", 'pwd: "']
+#: What stands after a name and a colon where no secret is given.
+_EMPTY = """required optional string secret password default changed unknown hidden missing boolean integer redacted
+    undefined disabled enabled expired invalid example placeholder xxxxxxxx ******** ........""".split()
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
-_FOUND = "array<struct<start:int,end:int,value:string>>"
+_FOUND = "array<struct<start:int,end:int,before:string,value:string>>"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their places in code points, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {_FOUND})").alias("found"))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _last(text: Column) -> Column:
+    """The end of a text, as much as the trees look at."""
+    return F.right(text, F.lit(CONTEXT_CHARS))
+
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["0"])
-        end = begin + F.length(part["1"])
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(
-            begin.alias("start"), end.alias("end"), part["1"].alias("value")))).alias("found"))
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of at most BLOCK members; one empty array if there are none."""
+    return _bound(items, lambda a: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(a), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(a, i, BLOCK)))
 
-    steps = F.transform(steps, lambda p: F.struct(p["gap"].alias("0"), p["value"].alias("1")))
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda done: done["found"])) \
-        .otherwise(F.expr(f"cast(array() as {_FOUND})"))
+
+def _matches(text: Column, pattern: str) -> Column:
+    """All matches of a pattern with their places in code points, end exclusive, and the text before each."""
+    none = F.expr(f"cast(array() as {_FOUND})")
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
+                       lambda gap, value: F.struct(F.length(gap).alias("gap"), _last(gap).alias("near"),
+                                                     value.alias("value")))
+
+    def place(done: Column, part: Column) -> Column:
+        begin = done["at"] + part["gap"]
+        end = begin + F.length(part["value"])
+        before = _last(F.concat(done["tail"], part["near"]))
+        return F.struct(end.alias("at"), _last(F.concat(before, part["value"])).alias("tail"),
+                        F.concat(done["found"], F.array(F.struct(begin.alias("start"), end.alias("end"),
+                                                                 before.alias("before"),
+                                                                 part["value"].alias("value")))).alias("found"))
+
+    def place_block(done: Column, block: Column) -> Column:
+        placed = F.aggregate(block, F.struct(done["at"].alias("at"), done["tail"].alias("tail"), none.alias("found")),
+                             place)
+        return _bound(placed, lambda p: F.struct(
+            p["at"].alias("at"), p["tail"].alias("tail"),
+            F.concat(done["found"], F.array(p["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"),
+                     F.expr(f"cast(array() as array<{_FOUND}>)").alias("found"))
+    return F.when(text.rlike(pattern), F.aggregate(
+        _blocks(steps), start, place_block, lambda done: F.flatten(done["found"]))).otherwise(none)
 
 
 def _passes(kind: str, value: Column) -> Column:
@@ -121,6 +158,8 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
         "bracketed": holds(value, r"^\([0-9]{3}\)"),
         "spaced": holds(value, r"\x20[0-9]{4}$"),
         "named": holds(name, NAMES),
+        "varied": F.size(F.array_distinct(F.split(F.lower(value), ""))).cast("double"),
+        "parts": F.size(F.split(value, "[^A-Za-z0-9]")).cast("double"),
         "password": holds(name, r"(passw[a-z]*|passphrase|pwd)[\x20\"']*[=:][\x20\"']*$"),
     }
 
@@ -155,10 +194,16 @@ def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         shared = [f"{z}{x}{y}{z}{x}", f"{z}-{y}-{y}/{z}-{y}-{y}", f"{x} {y}5 {z}", f"{x} {y} {z}",
                   "-".join((h[:8], h[8:12], h[12:16], h[16:20], h[20:32]))]
         before = draw.choice(_PLAIN + _NAMED + _PASSWORD)
+        if draw.random() < 0.3:
+            before = draw.choice(_PASSWORD + _NAMED[:3])
+            made.append((len(made), *draw.choice([
+                (draw.choice([c[:draw.randint(8, 15)], f"{u}{v.title()}{y}", f"{u}-{v}-{w}", f"{u}{v}{w}!", h[:12]]), before, 1.0),
+                (draw.choice(_EMPTY), before, 0.0)])))
+            continue
         value, private = draw.choice([
             (draw.choice(keys), True), (draw.choice(numbers), True), (draw.choice(harmless), before in _PASSWORD),
             (draw.choice(harmless), before in _PASSWORD), (draw.choice(shared), before in _NAMED + _PASSWORD)])
-        if any(re.fullmatch(pattern, value) for pattern in PROPOSED.values()):
+        if any(re.fullmatch(PROPOSED[kind], value) for kind in ("secret", "number")):
             made.append((len(made), value, before, float(private)))
     return spark.createDataFrame(pa.table(dict(zip(("id", "value", "before", "label"), map(list, zip(*made))))))
 
@@ -233,18 +278,23 @@ def find_private_data(docs: DataFrame, text_col: str = "text", judge: SpanJudge
     names: list[str] = list(_features(F.lit(""), F.lit("")))
 
     def described(s: Column, kind: str) -> Column:
-        reach = F.least(s["start"], F.lit(CONTEXT_CHARS))
-        before = F.substring(text, s["start"] - reach + 1, reach)
         return F.struct(span(s, kind).alias("span"), F.struct(
-            *(f.alias(name) for name, f in _features(s["value"], before).items())).alias("features"))
+            *(f.alias(name) for name, f in _features(s["value"], s["before"]).items())).alias("features"))
 
     def proposed(kind: str) -> Column:
-        return F.transform(_matches(text, PROPOSED[kind]), lambda s: described(s, kind))
+        return F.flatten(F.transform(_blocks(_matches(text, PROPOSED[kind])), lambda block: clear(block, kind)))
 
-    free = F.concat(*map(proposed, PROPOSED))
-    chosen = F.filter(free, lambda c: judge.selects(c["features"], names) & ~F.exists(
-        "checked", lambda s: (s["start"] < c["span"]["end"]) & (c["span"]["start"] < s["end"])))
-    return docs.withColumn("spans", F.array_sort(F.concat("checked", F.transform(chosen, lambda c: c["span"]))))
+    def clear(block: Column, kind: str) -> Column:
+        """The chosen spans of a block of neighbours that overlap none of the checked ones."""
+        near = F.filter("checked", lambda s: (s["start"] < F.element_at(block, -1)["end"])
+                        & (block[0]["start"] < s["end"]))
+        free = _bound(near, lambda near: F.filter(block, lambda m: ~F.exists(
+            near, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))))
+        judged = F.filter(F.transform(free, lambda m: described(m, kind)), lambda c: judge.selects(c["features"], names))
+        return F.when(F.size(block) > 0, F.transform(judged, lambda c: c["span"])) \
+            .otherwise(F.expr(f"cast(array() as {SPANS})"))
+
+    return docs.withColumn("spans", F.array_sort(F.concat("checked", *map(proposed, PROPOSED))))
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -253,15 +303,25 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Overlapping spans become one, named after the first.  A text without spans stays as it is, null included.
     """
     text, spans = F.col(text_col), F.col("spans")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(so_far: Column, s: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"])
-        return F.when(s["start"] < so_far["at"], F.struct(F.greatest(so_far["at"], s["end"]).alias("at"),
-                                                          so_far["done"].alias("done"))) \
-            .otherwise(F.struct(s["end"].alias("at"), F.concat(so_far["done"], gap, F.lit("["), F.upper(s["kind"]),
-                                                               F.lit("]")).alias("done")))
 
-    clean = F.aggregate(spans, start, step, lambda end: F.concat(
-        end["done"], F.substring(text, end["at"] + 1, F.length(text))))
+    def until(place: Column, part: Column, from_: Column) -> Column:
+        return F.substring(part["text"], from_ - part["base"] + 1, place - from_)
+
+    def step(part: Column, s: Column) -> Column:
+        end = F.greatest(part["at"], s["end"])
+        tag = F.concat(until(s["start"], part, part["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        return F.struct(part["base"].alias("base"), part["text"].alias("text"), end.alias("at"),
+                        F.concat(part["done"], F.when(s["start"] < part["at"], "").otherwise(tag)).alias("done"))
+
+    def step_block(so_far: Column, block: Column) -> Column:
+        """Only the part of the text that the block's spans lie in is searched for them."""
+        size = F.array_max(F.transform(block, lambda s: s["end"])) - so_far["at"]
+        start = F.struct(so_far["at"].alias("base"), F.substring(text, so_far["at"] + 1, size).alias("text"),
+                         so_far["at"].alias("at"), F.lit("").alias("done"))
+        return _bound(F.aggregate(block, start, step), lambda p: F.struct(
+            p["at"].alias("at"), F.concat(so_far["done"], F.array(p["done"])).alias("done")))
+
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("done"))
+    clean = F.aggregate(_blocks(spans), start, step_block, lambda end: F.concat(
+        F.array_join(end["done"], ""), F.substring(text, end["at"] + 1, F.length(text))))
     return docs.withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text))
