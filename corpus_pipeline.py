@@ -17,7 +17,8 @@ from casavista.sources.tables import read_table
 
 
 #: Tells rows apart whatever their ids; stored with what the first stage leaves, for the comparison of rows.
-ROW_KEY = "row_key"
+#: The name is reserved, so that no column of the documents is taken for it.
+ROW_KEY = "casavista_row_key"
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
