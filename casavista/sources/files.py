@@ -1,4 +1,4 @@
-"""Readers of feeds landed as text files, and the SQL catalog of the tables.
+"""Readers of feeds landed as text files.
 
 The wide index arrives as a headed CSV whose month columns are named by
 their month-end date (``2000-01-31``); the market tracker arrives as a
@@ -15,9 +15,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casavista.sources.tables import (LISTINGS_TABLE, MACRO_TABLE, REGION_LOOKUP_TABLE,
-                                      read_table)
-
 # Header names of the wide feed's identifier columns and their stored names.
 WIDE_ID_NAMES = {"RegionID": "region_id", "SizeRank": "size_rank", "RegionName": "region_name",
                  "RegionType": "region_type", "StateName": "state_name"}
