@@ -34,10 +34,12 @@ CHECKED = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Patterns whose spans the trees judge.
+#: The short look-behinds of the last spare most places the long one.
 PROPOSED = {
     "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+",
     "number": r"(?<![0-9])[(]?[0-9]{3}[).\x20-]{1,2}[0-9]{2,3}[.\x20-][0-9]{4}(?![0-9])",
-    "credential": r"""(?i)(?<=(?:password|passphrase|passwd|pwd|secret|token|key)["']?\x20?[=:]\x20?["']?)"""
+    "credential": r"""(?i)(?<=[=:\x20"'])(?<=[=:]\x20?["']?)"""
+                  r"""(?<=(?:password|passphrase|passwd|pwd|secret|token|key)["']?\x20?[=:]\x20?["']?)"""
                   r"""[^\s"'<>,;=:\x5B-\x5D{}()]{6,}+(?![(\[])""",
 }
 KINDS = [*CHECKED, *PROPOSED]
