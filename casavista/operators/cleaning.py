@@ -72,20 +72,29 @@ def month_columns(columns: list[str], id_columns: list[str] = WIDE_ID_COLUMNS) -
     return out
 
 
-def unpivot_wide_index(wide: DataFrame) -> DataFrame:
-    """One row per area, snapshot and month whose cell is a plain decimal number.
+def index_cells(wide: DataFrame) -> DataFrame:
+    """One row per area, snapshot and month column, with the text of its cell as ``cell``.
 
-    NULL, empty, ``NaN`` and other text produce no row.  The month dates come
-    from the header, so they are literals in the plan, not parsed per row;
+    The month dates come from the header, so they are literals in the plan, not parsed per row;
     ``stack`` turns each wide row into its month rows in one generator.
     """
     ids = [c for c in WIDE_ID_COLUMNS if c in wide.columns]
     months = month_columns(wide.columns, ids)
+    if not months:
+        return wide.select(*ids, F.lit(None).cast("date").alias("date"), F.lit(None).cast("string").alias("cell")).limit(0)
     # One SQL expression instead of hundreds of Column objects: the names
     # were checked against the month pattern above, so quoting them is safe.
     pairs = ", ".join(f"DATE'{d.isoformat()}', CAST(`{c}` AS STRING)" for c, d in months)
-    long = wide.select(*ids, F.expr(f"stack({len(months)}, {pairs}) AS (date, cell)"))
-    return (long.select(*ids, "date", plain_decimal("cell").alias("price"))
+    return wide.select(*ids, F.expr(f"stack({len(months)}, {pairs}) AS (date, cell)"))
+
+
+def unpivot_wide_index(wide: DataFrame) -> DataFrame:
+    """One row per area, snapshot and month whose cell is a plain decimal number.
+
+    NULL, empty, ``NaN`` and other text produce no row.
+    """
+    long = index_cells(wide)
+    return (long.withColumn("price", plain_decimal("cell")).drop("cell")
             .where(F.col("price").isNotNull()))
 
 
