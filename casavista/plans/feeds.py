@@ -166,15 +166,6 @@ def apply_rate_rows(table: VersionedTable, target: DataFrame, rows: DataFrame,
                      spark.read.parquet(f"{run_dir}/rejects"))
 
 
-def macro_table(spark: SparkSession, tables_dir: str, warehouse: str, name: str) -> tuple[VersionedTable, DataFrame]:
-    """The maintained macro table and its current contents (seeded from the stored table)."""
-    table = VersionedTable(spark, f"{warehouse}/{name}")
-    current = table.read()
-    if current is None:
-        current = read_table(spark, tables_dir, MACRO_TABLE).select(*MACRO_INDICATORS.fieldNames())
-    return table, current
-
-
 def run_macro_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None,
                    warehouse: str | None = None) -> MacroLoad:
     """Load the newest fetch of each regional rate series into the macro table."""

@@ -24,15 +24,29 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("note", T.StringType()),
     T.StructField("folder", T.StringType()),
+    T.StructField("origin", T.StringType()),
 ])
 
 
+def fingerprint(table: DataFrame) -> str:
+    """A short text that changes with the rows of a table, but not with their order or their files."""
+    cells = [F.col(c) for c in table.columns]
+    row = F.xxhash64(*cells, *[c.isNull() for c in cells]).cast("decimal(38,0)")
+    rows, total = table.agg(F.count("*"), F.sum(row)).first()
+    return f"{rows}-{total or 0}"
+
+
 class VersionedTable:
-    """A Parquet table under ``root`` whose readers only see whole versions."""
+    """A Parquet table under ``root`` whose readers only see whole versions.
+
+    With an ``origin``, the fingerprint of what the table was started from, only versions
+    that go back to it are read and noted; others stay, and numbers go on from them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, origin: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.origin = origin
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -49,8 +63,12 @@ class VersionedTable:
         return commits.agg(F.max("version").alias("v")).first()["v"]
 
     def notes(self) -> DataFrame | None:
-        """All commit records: version, time and note."""
-        return self._commits()
+        """The commit records of the table's origin: version, time and note; None without any."""
+        commits = self._commits()
+        if commits is None or self.origin is None:
+            return commits
+        mine = commits.where(F.col("origin") == self.origin)
+        return None if mine.isEmpty() else mine
 
     def _folders(self, version: int) -> list[str]:
         """Folders committed as a version, the newest last; several if writers met."""
@@ -59,7 +77,10 @@ class VersionedTable:
         return [f"{self.root}/{r['folder'] or f'version-{version:08d}'}" for r in rows]
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
+        v = version
+        if v is None:
+            notes = self.notes()
+            v = None if notes is None else notes.agg(F.max("version")).first()[0]
         if v is None:
             return None
         return self.spark.read.parquet(self._folders(v)[-1])
@@ -81,7 +102,7 @@ class VersionedTable:
         df.write.parquet(f"{self.root}/{folder}")
         text = note() if callable(note) else note
         record = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), text, folder)],
+            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), text, folder, self.origin)],
             _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         return version

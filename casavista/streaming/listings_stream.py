@@ -6,6 +6,9 @@ quarantine folder per snapshot.  Waiting snapshots are applied in ascending
 date order, each as one published table version noted with its date.  A
 micro-batch replayed after a restart skips the snapshots that have a version.
 
+Progress belongs to the stored table that the updates started from.  If that table has
+changed, all snapshots are applied anew to what it holds now.
+
 A snapshot that arrives after newer ones changes only listings that none of
 the newer ones held, so prices never go back.
 """
@@ -24,7 +27,7 @@ from casavista.plans.feeds import land_feed
 from casavista.plans.loading import warehouse_for
 from casavista.schemas import LISTINGS
 from casavista.sources.tables import LISTINGS_TABLE, TRACKER_FEED, read_table
-from casavista.sources.versioned import VersionedTable
+from casavista.sources.versioned import VersionedTable, fingerprint
 from casavista.streaming import arrivals
 
 
@@ -71,8 +74,10 @@ def stream_tracker_to_listings(spark: SparkSession, tables_dir: str,
     """Apply every tracker snapshot, as it arrives, to the listings table; return it."""
     root = f"{warehouse or warehouse_for(spark, tables_dir)}/tracker_updates"
     land_new_tracker_snapshots(spark, read_table(spark, tables_dir, TRACKER_FEED), root)
-    table = VersionedTable(spark, f"{root}/listings")
     seed = read_table(spark, tables_dir, LISTINGS_TABLE).select(*LISTINGS.fieldNames())
+    start = fingerprint(seed)
+    table = VersionedTable(spark, f"{root}/listings", origin=start)
+    progress = f"{root}/start={start}"
 
     if arrivals.announced(spark, f"{root}/arrivals") is None:
         return seed
@@ -82,9 +87,9 @@ def stream_tracker_to_listings(spark: SparkSession, tables_dir: str,
         for day, path in sorted({(r["snapshot_date"], r["path"]) for r in batch.collect()}):
             notes = table.notes()
             if notes is None or notes.where(F.col("note") == _note(day)).isEmpty():
-                apply_tracker_snapshot(spark, table, seed, spark.read.parquet(path), day, root)
+                apply_tracker_snapshot(spark, table, seed, spark.read.parquet(path), day, progress)
 
     arrivals.run_available(arrivals.arrival_stream(spark, f"{root}/arrivals"), apply_batch,
-                           f"{root}/_checkpoint")
+                           f"{progress}/_checkpoint")
     current = table.read()
     return current if current is not None else seed

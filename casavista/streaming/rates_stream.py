@@ -8,6 +8,8 @@ micro-batch are applied in one published version, which equals applying them
 by ascending fetch time.  The version is noted with the micro-batch and its
 number of rejected values, so a replayed micro-batch is skipped.
 
+If the stored table that the updates started from has changed, all fetches are applied anew to it.
+
 A fetch that arrives after newer ones never replaces a value that a newer one gave.
 """
 
@@ -17,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casavista.operators import feeds as ops
-from casavista.plans.feeds import apply_rate_rows, land_feed, macro_table
+from casavista.plans.feeds import apply_rate_rows, land_feed
 from casavista.plans.loading import warehouse_for
-from casavista.sources.tables import RATE_FEED, REGION_LOOKUP_TABLE, read_table
+from casavista.schemas import MACRO_INDICATORS
+from casavista.sources.tables import MACRO_TABLE, RATE_FEED, REGION_LOOKUP_TABLE, read_table
+from casavista.sources.versioned import VersionedTable, fingerprint
 from casavista.streaming import arrivals
 
 
@@ -48,10 +52,17 @@ def stream_rate_updates(spark: SparkSession, tables_dir: str, warehouse: str | N
     root = f"{warehouse}/rate_updates"
     land_new_fetches(spark, read_table(spark, tables_dir, RATE_FEED), root)
     lookup = read_table(spark, tables_dir, REGION_LOOKUP_TABLE)
-    table, _ = macro_table(spark, tables_dir, root, "macro_indicators")
+    seed = read_table(spark, tables_dir, MACRO_TABLE).select(*MACRO_INDICATORS.fieldNames())
+    start = fingerprint(seed)
+    table = VersionedTable(spark, f"{root}/macro_indicators", origin=start)
+    progress = f"{root}/start={start}"
+
+    def current() -> DataFrame:
+        stored = table.read()
+        return seed if stored is None else stored
 
     if arrivals.announced(spark, f"{root}/arrivals") is None:
-        return macro_table(spark, tables_dir, root, "macro_indicators")[1]
+        return current()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         note = f"rate fetches of micro-batch {batch_id},"
@@ -66,14 +77,12 @@ def stream_rate_updates(spark: SparkSession, tables_dir: str, warehouse: str | N
         # Copies of one fetch collapse to one before their observations are read.
         fetches = landed.dropDuplicates(["series_id", "fetched_at"])
         rows = ops.rates_to_macro_rows(ops.explode_observations(fetches), lookup)
-        _, target = macro_table(spark, tables_dir, root, "macro_indicators")
-        runs = f"{root}/fetches"
+        runs = f"{progress}/fetches"
         earlier = None if notes is None else spark.read.option("basePath", runs) \
             .parquet(f"{runs}/batch=*/rates").where(F.col("batch") != batch_id)
-        apply_rate_rows(table, target, rows, None, f"{runs}/batch={batch_id}", note=note,
+        apply_rate_rows(table, current(), rows, None, f"{runs}/batch={batch_id}", note=note,
                         ts_col="fetched_at", earlier=earlier)
 
     arrivals.run_available(arrivals.arrival_stream(spark, f"{root}/arrivals"), apply_batch,
-                           f"{root}/_checkpoint")
-    _, current = macro_table(spark, tables_dir, root, "macro_indicators")
-    return current
+                           f"{progress}/_checkpoint")
+    return current()

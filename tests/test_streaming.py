@@ -93,3 +93,19 @@ def test_late_fetch_keeps_newer_rates(spark, sf0001, scratch, tmp_path):
     assert touched.count() > 0
     late = stream_rate_updates(spark, sf0001, scratch).select(*touched.columns)
     assert touched.exceptAll(late).count() == 0
+
+
+def test_a_changed_start_begins_anew(spark, sf0001, scratch, tmp_path):
+    stored = spark.read.parquet(os.path.join(sf0001, "macro_monthly.parquet"))
+    changed = _feed_folder(spark, sf0001, tmp_path / "macro", macro_monthly=stored.withColumn("population", F.lit(7)))
+    before = stream_rate_updates(spark, sf0001, scratch)
+    after = stream_rate_updates(spark, changed, scratch)
+    _same(after.drop("population"), before.drop("population"))
+    keys = stored.select("region", "date").distinct()
+    assert {r[0] for r in after.join(keys, ["region", "date"]).select("population").distinct().collect()} == {7}
+    _same(stream_rate_updates(spark, sf0001, scratch), before)
+
+    prices = spark.read.parquet(os.path.join(sf0001, "home_prices.parquet"))
+    fewer = _feed_folder(spark, sf0001, tmp_path / "listings", home_prices=prices.where("region <> 'TX'"))
+    stream_tracker_to_listings(spark, sf0001, scratch)
+    _same(stream_tracker_to_listings(spark, fewer, scratch), stream_tracker_to_listings(spark, fewer, str(tmp_path / "new")))
