@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casavista.functions.columns import pearson, percent_change, share_percent
-from casavista.operators.quantiles import _constant_join, grouped_approx_median, grouped_median
+from casavista.operators.quantiles import _constant_join, grouped_approx_median, grouped_median, materialized
 from casavista.schemas import CORE_PROPERTY_TYPES
 
 # Reports that look at the modern series start here.
@@ -113,6 +113,51 @@ def monthly_time_series(listings: DataFrame, region: str | None = None,
     return out.orderBy("month", "region")
 
 
+def standard_statistics(listings: DataFrame, region: str | None = None, start: dt.date = SERIES_START) -> dict[str, DataFrame]:
+    """The four regional price reports from one pass over the listings, by the names of their functions.
+
+    Each listing is counted into its group of every report that it belongs to, so all medians
+    are found together.  The statistics, one row per group, are stored before the reports read them.
+    """
+    year, month, none = F.year("date"), F.trunc("date", "month"), F.lit(None)
+    has_price = F.col("price").isNotNull()
+
+    def group(report: str, when: Column, year: Column = none, kind: Column = none, month: Column = none) -> Column:
+        return F.when(when, F.struct(F.lit(report).alias("report"), year.cast("int").alias("year"),
+                                     kind.cast("string").alias("kind"), month.cast("date").alias("month")))
+
+    groups = F.array_compact(F.array(
+        group("rent_vs_own", F.lit(True), year=year, kind=F.col("sale_type")),
+        group("property_type_comparison", F.col("property_type").isin(CORE_PROPERTY_TYPES), kind=F.col("property_type")),
+        group("yearly_price_trends", has_price, year=year),
+        group("monthly_time_series", has_price & (F.col("date") >= F.lit(start)), month=month)))
+    rows = for_region(listings, region).select("region", "price", "sqft", F.explode(groups).alias("group")) \
+        .select("region", "price", "sqft", "group.*")
+    ppsf = F.when(has_price & (F.col("sqft") > 0), F.col("price").cast("double") / F.col("sqft"))
+    stats, _ = materialized(grouped_median(
+        rows, ["report", "region", "year", "kind", "month"], "price",
+        aggs=[F.count("*").alias("count"), avg_double("price").alias("avg_price"), F.min("price").alias("min_price"),
+              F.max("price").alias("max_price"), F.stddev_samp(F.col("price").cast("double")).alias("price_stddev"),
+              F.avg(ppsf).alias("price_per_sqft")]))
+
+    def report(name: str, *columns: str | Column) -> DataFrame:
+        return stats.where(F.col("report") == name).select(*columns)
+
+    kinds = [F.asc_nulls_last(k) for k in ("region", "year", "sale_type")]
+    return {
+        "rent_vs_own": report("rent_vs_own", "region", "year", F.col("kind").alias("sale_type"), "count", "avg_price",
+                              "median_price").orderBy(*kinds),
+        "property_type_comparison": report(
+            "property_type_comparison", "region", F.col("kind").alias("property_type"), "count", "min_price", "max_price",
+            "avg_price", "median_price", "price_per_sqft").orderBy(F.asc_nulls_last("region"), F.desc("count"), "property_type"),
+        "yearly_price_trends": report(
+            "yearly_price_trends", "region", "year", F.col("count").alias("listing_count"), "avg_price", "median_price",
+            "min_price", "max_price", "price_stddev").orderBy("region", "year"),
+        "monthly_time_series": report("monthly_time_series", "month", "region", "count", "avg_price", "median_price")
+        .orderBy("month", "region"),
+    }
+
+
 def overall_yearly_trend(listings: DataFrame, start: dt.date = SERIES_START) -> DataFrame:
     """Mean, median and count of prices per year over all regions."""
     df = with_year(priced(listings).where(F.col("date") >= F.lit(start)))

@@ -1,10 +1,8 @@
 """Composite report jobs: the text summary, report bundles and CSV exports.
 
-A bundle runs several reports over one shared projection of the listings
-table.  The projection is persisted for the duration of the job (executors
-that are lost recompute their part from the scan), every report is written
-once into the run's folder, and the job returns the written rows, so the
-result no longer depends on the persisted data.
+A bundle runs several reports over the listings table, each over its own columns and
+rows.  Every report is written once into the run's folder, and the job returns the
+written rows.  The exported reports take their medians from one shared pass.
 """
 
 from __future__ import annotations
@@ -124,14 +122,13 @@ def chart_data_bundle(spark: SparkSession, tables_dir: str, run_stamp: str | Non
 
 
 def _reports(listings: DataFrame, region: str | None) -> dict[str, DataFrame]:
-    trends = ops.yearly_price_trends(listings, region)
-    monthly = ops.monthly_time_series(listings, region)
+    shared = ops.standard_statistics(listings, region)
     return {
-        "rent_own": ops.rent_vs_own(listings, region),
-        "property_types": ops.property_type_comparison(listings, region),
+        "rent_own": shared["rent_vs_own"],
+        "property_types": shared["property_type_comparison"],
         "ownership": ops.known_ownership_share(listings, region),
-        "yearly_trends": ops.yoy_growth(trends),
-        "monthly_series": monthly.withColumn("month", F.date_format("month", "yyyy-MM")),
+        "yearly_trends": ops.yoy_growth(shared["yearly_price_trends"]),
+        "monthly_series": shared["monthly_time_series"].withColumn("month", F.date_format("month", "yyyy-MM")),
     }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from casavista.operators.reports import standard_statistics
 from casavista.plans import reports as jobs
 from tests.compare import assert_same_rows, duckdb_over
 
@@ -43,3 +44,12 @@ def test_report_matches_sql(spark, request, folder, name, sql):
     tables = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, tables)
     assert_same_rows(df, duckdb_over(tables), sql, rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_shared_pass_gives_the_single_reports(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    shared = standard_statistics(spark.read.parquet(f"{tables}/home_prices.parquet"))
+    assert len(shared) == 4
+    for name, report in shared.items():
+        assert_same_rows(report, duckdb_over(tables), getattr(jobs, f"{name.upper()}_SQL"))
