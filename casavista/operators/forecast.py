@@ -73,7 +73,7 @@ def _fit_group(pdf: pd.DataFrame, keys: tuple[str, ...]) -> pd.DataFrame:
     })
 
 
-def _spread_by_series(train: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFrame:
+def spread_by_series(train: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFrame:
     """Hash the series over a fixed number of partitions.
 
     The fit's cost is per series, not per row, so the few monthly rows must
@@ -94,7 +94,7 @@ def arima_fit(split: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFram
     """One ARIMA(1,1,1) fit per series over its 'train' points (grouped in Python)."""
     train = split.where(F.col("segment") == "train").select(*keys, "month", "avg_price", "position")
     schema = ", ".join([f"{k} string" for k in keys] + [_FIT_VALUES])
-    return _spread_by_series(train, keys).groupBy(*keys).applyInPandas(lambda pdf: _fit_group(pdf, keys), schema)
+    return spread_by_series(train, keys).groupBy(*keys).applyInPandas(lambda pdf: _fit_group(pdf, keys), schema)
 
 
 def _point(step: Column) -> Column:
@@ -211,22 +211,26 @@ SEASONAL_MODEL_NAME = "ARIMA(1,1,1)(0,1,0)12"
 SEASONAL_SCHEMA = "region string, step int, month date, predicted_mean double"
 
 
-def _seasonal_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    steps = STEPS
-    pdf = pdf.sort_values("position")
+def seasonal_values(points: pd.DataFrame, steps: int) -> np.ndarray:
+    """Forecasts for the ``steps`` calendar months after the last of one region's points, given in order."""
     # A month without listings would shift the yearly difference, so it is filled in.
-    observed = pdf.set_index(pd.PeriodIndex(pdf["month"], freq="M"))["avg_price"].astype(float)
-    y = observed.asfreq("M").interpolate().to_numpy()
+    observed = points.set_index(pd.PeriodIndex(points["month"], freq="M"))["avg_price"].astype(float)
+    y = observed.reindex(pd.period_range(observed.index[0], observed.index[-1], freq="M")).interpolate().to_numpy()
     w = y[SEASON:] - y[:-SEASON]
     fit = arima.fit_arima111(w)
     w_hat = arima.arima111_forecast(w[-1], fit.next_diff, fit.phi, steps)
     hist = list(y)
     for h in range(steps):
         hist.append(w_hat[h] + hist[-SEASON])
+    return np.array(hist[len(y):])
+
+
+def _seasonal_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("position")
     last = pd.Timestamp(pdf["month"].iloc[-1])
-    months = [(last + pd.DateOffset(months=h)).date() for h in range(1, steps + 1)]
-    return pd.DataFrame({"region": pdf["region"].iloc[0], "step": np.arange(1, steps + 1, dtype=np.int32),
-                         "month": months, "predicted_mean": hist[len(y):]})
+    months = [(last + pd.DateOffset(months=h)).date() for h in range(1, STEPS + 1)]
+    return pd.DataFrame({"region": pdf["region"].iloc[0], "step": np.arange(1, STEPS + 1, dtype=np.int32),
+                         "month": months, "predicted_mean": seasonal_values(pdf, STEPS)})
 
 
 def seasonal_forecast(split: DataFrame) -> DataFrame:
@@ -237,8 +241,7 @@ def seasonal_forecast(split: DataFrame) -> DataFrame:
     non-seasonal model.
     """
     train = split.where(F.col("segment") == "train").select("region", "month", "avg_price", "position")
-    return _spread_by_series(train).groupBy("region").applyInPandas(_seasonal_group,
-                                                                   schema=SEASONAL_SCHEMA)
+    return spread_by_series(train).groupBy("region").applyInPandas(_seasonal_group, schema=SEASONAL_SCHEMA)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
