@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casavista.operators import forecast as fc
+from casavista.operators import model_choice
 from casavista.plans.loading import warehouse_for
 from casavista.schemas import FORECASTS, PROPERTY_TYPES
 from casavista.session import work_root
@@ -79,6 +80,11 @@ def seasonal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.seasonal_forecast(_split(spark, tables_dir))
 
 
+def select_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts after the newest month, by the model that predicts a region's held-out months best."""
+    return model_choice.select_forecast_model(_split(spark, tables_dir))
+
+
 def write_forecast_files(forecasts: DataFrame, run_dir: str) -> DataFrame:
     """One headed CSV (month, predicted_mean) per region under ``run_dir``.
 

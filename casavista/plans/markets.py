@@ -12,6 +12,7 @@ from casavista.operators.feeds import parse_census_payloads
 from casavista.operators.joins import join_dimension
 from casavista.operators.quantiles import grouped_median
 from casavista.operators.revisions import index_prices, newest_two, price_revisions, tracker_prices
+from casavista.operators.valuation import value_listings as estimate_prices
 from casavista.sources.tables import (CENSUS_FEED, LISTINGS_TABLE, MACRO_TABLE, REGION_LOOKUP_TABLE, TRACKER_FEED,
                                       WIDE_INDEX_FEED, read_table)
 
@@ -23,6 +24,11 @@ def constant_quality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               ["region", "property_type", "bedrooms", "bathrooms"])
 
 
+def value_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimated price for every home for sale, learned from the others, and how far its own price is off."""
+    return estimate_prices(read_table(spark, tables_dir, LISTINGS_TABLE).where("sale_type = 'sale'"))
+
+
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices that the newest snapshot of either price feed added, withdrew or revised."""
     parts = []
