@@ -55,7 +55,8 @@ def _common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
     """How common n-grams are, as one small number for each of 2**21 cells of their hashes.
 
     Each task counts all n-grams of its documents by cell, and the counts of all
-    tasks are added up block by block.  The numbers only order the n-grams, so
+    tasks are added up block by block.  Only cells that a task has seen travel, so many small
+    tasks send no more than their n-grams.  The numbers only order the n-grams, so
     cells shared by chance cost time, never a link.
     """
     cells, block = 1 << SKETCH_BITS, 1 << 15
@@ -66,20 +67,24 @@ def _common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
             for a, b in text_slices(batch, "text"):
                 hashes, _ = shingle_sets(batch.column("text")[a:b], width)
                 total += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=cells)
-        parts = total.astype("<u4").reshape(-1, block)
-        yield pa.record_batch([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts])],
-                              ["block", "counts"])
+        seen = [np.flatnonzero(part) for part in total.reshape(-1, block)]
+        yield pa.record_batch([pa.array(np.arange(len(seen))),
+                               pa.array([at.astype("<u2").tobytes() for at in seen]),
+                               pa.array([part[at].astype("<u4").tobytes() for part, at in zip(total.reshape(-1, block), seen)])],
+                              ["block", "cells", "counts"])
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
+            for part, at, counts in zip(batch.column("block").to_pylist(), batch.column("cells"), batch.column("counts")):
+                # A task names each cell once.
+                sums.setdefault(part, np.zeros(block, np.int64))[np.frombuffer(at.as_buffer(), "<u2")] += \
+                    np.frombuffer(counts.as_buffer(), "<u4")
         yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()],
                                                                           pa.binary())], ["block", "counts"])
 
-    kind = "block long, counts binary"
-    blocks = docs.select("text").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind).toArrow()
+    blocks = docs.select("text").mapInArrow(count, "block long, cells binary, counts binary").repartition("block") \
+        .mapInArrow(add, "block long, counts binary").toArrow()
     total = np.zeros((cells // block, block), np.int64)
     for part, counts in zip(blocks.column("block").to_pylist(), blocks.column("counts").to_pylist()):
         total[part] = np.frombuffer(counts, np.int64)
