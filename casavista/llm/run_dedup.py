@@ -5,8 +5,9 @@ all short strings inside, that with the smallest hash.  So texts are cut into se
 the bytes under neighbouring windows with one anchor, and only segments with equal
 anchors need comparison.
 
-Segments that occur again as a whole are settled by their hashes, within a slice of texts at
-once.  What remains are segments that have an anchor, but not all bytes, in common.  They
+Anchors are counted first.  Segments whose anchor no other document has are left out.  If all
+segments with an anchor are equal, their hashes settle them and their bytes stay where they are.
+What remains are segments that have an anchor, but not all bytes, in common.  They
 are compared by run-length indexes: the earlier half of the documents of each anchor is
 indexed, the later half is streamed against it, and both halves are then halved in turn.  A
 match of the threshold length always comes from an earlier document this way.
@@ -34,8 +35,10 @@ ANCHOR_BYTES = 24
 SLICE_BYTES = 2 << 20
 #: Segment bytes that are compared together.
 CHUNK_BYTES = 2 << 20
-#: Bits of the filter that keeps most anchors of a single document out of the comparison.
-FILTER_BITS = 27
+#: Most bits of the filters that keep most anchors of a single document out of the comparison.
+FILTER_BITS = 29
+#: The first bits of an anchor name the part of the filters in which it is counted.
+PART_BITS = 10
 _BASE = 0xC2B2AE3D27D4EB4F
 _BYTE_HASH = mix(np.arange(1, 257).astype(np.uint64))
 
@@ -63,7 +66,8 @@ def _segments(texts: pa.Array, length: int, anchor: int) -> tuple[np.ndarray, ..
     at, n = at[run] + piece * (length - anchor + 1), np.minimum(n[run] - piece * (length - anchor + 1),
                                                                 length - anchor + 1)
     first = start[at] if len(at) else at
-    return doc[at], chosen[at], first, n, hashes.of(first, first + n + length - 1)
+    # The smallest of many hashes is a small number, so it is spread over all bits again.
+    return doc[at], mix(chosen[at]), first, n, hashes.of(first, first + n + length - 1)
 
 
 def _heads(*keys: np.ndarray) -> np.ndarray:
@@ -99,7 +103,7 @@ def _held_earlier(data: np.ndarray, start: np.ndarray, length: np.ndarray, group
     first = np.cumsum(length) - length
     for level in range(int(rank.max(initial=0)).bit_length()):
         # Documents of a group that differ in this bit of their rank, but in no higher one, meet in a node.
-        _, node = np.unique(np.column_stack((group, rank >> (level + 1))), axis=0, return_inverse=True)
+        _, node = np.unique(group << 32 | rank >> (level + 1), return_inverse=True)
         late = (rank >> level & 1).astype(bool)
         both = (np.bincount(node[late], minlength=len(node)) > 0) & (np.bincount(node[~late], minlength=len(node)) > 0)
         early, late = np.flatnonzero(both[node] & ~late), np.flatnonzero(both[node] & late)
@@ -113,6 +117,18 @@ def _held_earlier(data: np.ndarray, start: np.ndarray, length: np.ndarray, group
     return held
 
 
+def _with_common_windows(data: np.ndarray, start: np.ndarray, length: np.ndarray, group: np.ndarray,
+                         min_bytes: int) -> np.ndarray:
+    """The strings with a window whose hash occurs again in their group; the others match nothing."""
+    at, which = spread(start, np.maximum(length - min_bytes + 1, 0))
+    if not len(at):
+        return which
+    window = RunningHash(_BYTE_HASH[data], _BASE).of(at, at + min_bytes) ^ mix(group[which].astype(np.uint64) + np.uint64(1))
+    order = np.argsort(window)
+    same = np.flatnonzero(window[order][1:] == window[order][:-1])
+    return np.unique(which[order[np.concatenate((same, same + 1))]])
+
+
 def _marks(ids: pa.Array, owner: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Runs of repeated windows, each with the id of its document."""
     owner, at, n = _runs(owner, at, n)
@@ -160,8 +176,10 @@ def _settle_parts(rows: pa.Table, min_bytes: int) -> pa.RecordBatch:
     one, variant = group.variants()
     one_group = group.group[one]
     compared = np.flatnonzero(np.bincount(one_group)[one_group] > 1)
-    chosen = one[compared]
     data, offsets = text_bytes(group.segments)
+    compared = compared[_with_common_windows(data, offsets[one[compared]], np.diff(offsets)[one[compared]],
+                                             one_group[compared], min_bytes)]
+    chosen = one[compared]
     length = np.diff(offsets)[chosen]
     held = _held_earlier(data, offsets[chosen], length, group.group[chosen], group.rank[chosen], min_bytes)
     first = np.full(len(one), -1)
@@ -196,24 +214,74 @@ def _settle(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Re
         yield _settle_parts(rows, min_bytes)
 
 
-def _shared_slots(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
-    """The first 32 bits of the anchors of a slice of texts, and whether several texts have them."""
-    doc, anchor, *_ = _segments(texts, min_bytes, anchor_bytes)
-    slot = (anchor >> np.uint64(32)).astype(np.int64)
-    order = np.lexsort((doc, slot))
-    doc, slot = doc[order], slot[order]
-    heads = _heads(slot) if len(slot) else order
-    last = np.append(heads[1:], len(doc)) - 1 if len(slot) else order
-    return pa.record_batch([pa.array((slot[heads] - 2**31).astype(np.int32)), pa.array(doc[heads] != doc[last])],
-                           ["slot", "shared"])
+def _anchor_keys(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
+    """The anchors of a slice of texts by part, each as a number of 22 bits of it and 42 of a hash.
+
+    The hash is that of all segments that a text has with the anchor.  If several texts have
+    the anchor, two of them stand for all, with different hashes if there are any.
+    """
+    doc, anchor, _, _, digest = _segments(texts, min_bytes, anchor_bytes)
+    slot = anchor >> np.uint64(32)
+    if len(slot):
+        order = np.lexsort((digest, slot << np.uint64(32) | doc.astype(np.uint64)))
+        doc, slot, digest = doc[order], slot[order], digest[order]
+        heads = _heads(slot, doc, digest)
+        doc, slot, digest = doc[heads], slot[heads], digest[heads]
+        heads = _heads(slot, doc)
+        slot, digest = slot[heads], np.add.reduceat(digest, heads) >> np.uint64(22)
+        order = np.lexsort((digest, slot))
+        slot, digest = slot[order], digest[order]
+        heads = _heads(slot)
+        ends = np.union1d(heads, np.append(heads[1:], len(slot)) - 1)
+        slot, digest = slot[ends], digest[ends]
+    part, first = np.unique(slot >> np.uint64(32 - PART_BITS), return_index=True)
+    keys = slot << np.uint64(32 + PART_BITS) | digest
+    ends = (8 * np.append(first, len(keys))).astype(np.int32)
+    return pa.record_batch([pa.array(part.astype(np.int32)), pa.Array.from_buffers(
+        pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(keys)])], ["part", "keys"])
+
+
+def _repeated_anchors(rows: pa.Table) -> pa.Table:
+    """One part of two filters: anchors of several texts, and those of them whose segments differ."""
+    keys = np.sort(np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint64))
+    slot = keys >> np.uint64(32 + PART_BITS)
+    heads = _heads(slot)
+    last = np.append(heads[1:], len(keys)) - 1
+    bits = []
+    for chosen in (last > heads, keys[last] != keys[heads]):
+        part = np.zeros(1 << (FILTER_BITS - PART_BITS), bool)
+        part[slot[heads[chosen]] >> np.uint64(32 - FILTER_BITS)] = True
+        bits.append(pa.compress(np.packbits(part, bitorder="little"), "zstd", asbytes=True))
+    return pa.table({"part": rows.column("part")[:1], "shared": [bits[0]], "varied": [bits[1]]})
+
+
+def _joined_filter(part: pa.ChunkedArray, bits: pa.ChunkedArray) -> np.ndarray:
+    """A filter from its parts, folded as long as a sixteenth of its bits is enough for the anchors."""
+    size = 1 << (FILTER_BITS - PART_BITS - 3)
+    whole = np.zeros((1 << PART_BITS, size), np.uint8)
+    for i, packed in zip(part.to_pylist(), bits):
+        whole[i] = np.frombuffer(pa.decompress(packed.as_buffer(), size, "zstd"), np.uint8)
+    words = whole.reshape(-1).view(np.uint64)
+    anchors = int(np.bitwise_count(words).sum(dtype=np.int64))
+    while len(words) > 1 and 32 * anchors <= 64 * len(words):
+        words = words[:len(words) // 2] | words[len(words) // 2:]
+    return words
+
+
+def _passes(words: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether the filter holds each anchor."""
+    place = anchor >> np.uint64(64 - FILTER_BITS) & np.uint64(64 * len(words) - 1)
+    return (words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _open_segments(ids: pa.Array, texts: pa.Array, words: np.ndarray, min_bytes: int,
-                   anchor_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The segments of a slice whose anchors pass the filter; those that repeat in the slice are settled."""
+                   anchor_bytes: int, varied: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The segments of a slice whose anchors pass the filter; those that repeat in the slice are settled.
+
+    With a filter of ``varied`` anchors, the other segments are empty and known by their hash alone.
+    """
     doc, anchor, first, n, digest = _segments(texts, min_bytes, anchor_bytes)
-    slot = anchor >> np.uint64(64 - FILTER_BITS)
-    passing = np.flatnonzero(words[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+    passing = np.flatnonzero(_passes(words, anchor))
     doc, anchor, first, n, digest = (x[passing] for x in (doc, anchor, first, n, digest))
     data, offsets = text_bytes(texts)
     rank = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)[doc]
@@ -229,6 +297,10 @@ def _open_segments(ids: pa.Array, texts: pa.Array, words: np.ndarray, min_bytes:
                           ["id", "anchor", "at", "n", "segment"])
     left = np.flatnonzero(~copies)
     length = n[left] + min_bytes - 1
+    if varied is not None:
+        equal = ~_passes(varied, anchor[left])
+        length[equal] = 0
+        anchor[left[equal]] = mix(anchor[left[equal]] ^ digest[left[equal]])
     place, _ = spread(first[left], length)
     ends = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
     segments = pa.Array.from_buffers(pa.binary(), len(left), [None, pa.py_buffer(ends), pa.py_buffer(data[place])])
@@ -290,25 +362,22 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = docs.where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
 
-    def find_slots(batches):
+    def find_anchors(batches):
         for batch in batches:
             for a, b in text_slices(batch, "text", SLICE_BYTES):
-                yield _shared_slots(batch.column("text")[a:b], min_bytes, anchor_bytes)
+                yield _anchor_keys(batch.column("text")[a:b], min_bytes, anchor_bytes)
 
-    place = F.shiftright(F.col("slot").cast("long") + 2**31, 32 - FILTER_BITS)
-    repeated = named.mapInArrow(find_slots, "slot int, shared boolean") \
-        .groupBy("slot").agg((F.count("*") > 1).alias("again"), F.max("shared").alias("shared")) \
-        .where("again or shared").select((place / 64).cast("int").alias("word"), (place % 64).cast("int").alias("bit")) \
-        .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    words = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    words[repeated.column("word").to_numpy()] = repeated.column("bits").to_numpy().astype(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    parts = named.mapInArrow(find_anchors, "part int, keys binary") \
+        .groupBy("part").applyInArrow(_repeated_anchors, "part int, shared binary, varied binary").toArrow()
+    filters = docs.sparkSession.sparkContext.broadcast(
+        [_joined_filter(parts.column("part"), parts.column(c)) for c in ("shared", "varied")])
 
     def find_segments(batches):
         for batch in batches:
             for a, b in text_slices(batch, "text", SLICE_BYTES):
-                yield from _open_segments(batch.column("id")[a:b], batch.column("text")[a:b], shared.value,
-                                          min_bytes, anchor_bytes)
+                shared, varied = filters.value
+                yield from _open_segments(batch.column("id")[a:b], batch.column("text")[a:b], shared,
+                                          min_bytes, anchor_bytes, varied)
 
     removed = named.mapInArrow(find_segments, f"id {kind}, anchor long, at int, n int, segment binary") \
         .repartition("anchor").sortWithinPartitions("anchor", "id") \

@@ -45,7 +45,10 @@ class RunIndex:
         # A string ends with the smallest symbol of its group.
         symbol[end] = group * (_BYTE + 1)
         size = len(symbol)
-        self._levels = [_ranks(symbol)]
+        # Ends are told apart, so that no two suffixes are equal and every row stands for one place.
+        ordered = symbol * len(length)
+        ordered[end] += np.arange(len(length))
+        self._levels = [_ranks(ordered)]
         step, longest = 1, int(length.max()) + 1
         while step < longest:
             rank = self._levels[-1]

@@ -28,6 +28,18 @@ def test_matching_statistics_are_the_longest_matches(indexed, streamed):
     assert found.tolist() == expected
 
 
+def test_strings_with_equal_ends_are_matched_in_full():
+    for seed in range(12):
+        draw = random.Random(seed)
+        strings = ["".join(draw.choices("ab", k=draw.choice([7, 7, 7, 3]))).encode() for _ in range(90)]
+        data, length = np.frombuffer(b"".join(strings), np.uint8), np.array([len(s) for s in strings])
+        start, group, held = np.cumsum(length) - length, np.zeros(90, np.int64), b"\n".join(strings[:30])
+        index = RunIndex(data, start[:30], length[:30], group[:30])
+        found = index.match_lengths(data, start[30:], length[30:], group[30:])
+        assert found.tolist() == [max(m for m in range(len(t) - i + 1) if t[i:i + m] in held)
+                                  for t in strings[30:] for i in range(len(t))]
+
+
 def _texts() -> list[str | None]:
     draw = random.Random(8)
     words = [f"w{i}é" for i in range(60)]
@@ -90,3 +102,19 @@ def test_empty_tables_and_null_ids(spark):
     same = "the same text in two rows, and long enough to be found again"
     rows = spark.createDataFrame([(None, same, "", 0, 0), (None, same, "", 0, 0)], FIELDS)
     assert [bytes(r.kept).decode() for r in run_dedup.remove_repeated_bytes(rows).collect()] == [same, same]
+
+
+def test_the_filter_holds_back_anchors_of_single_documents():
+    import pyarrow as pa
+
+    draw = random.Random(3)
+    alone = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)) for _ in range(40)]
+    texts = pa.array([*alone, alone[0], alone[1][:9_000] + "-" + alone[1][9_000:]])
+    keys = pa.Table.from_batches([run_dedup._anchor_keys(texts[:21], 50, 24), run_dedup._anchor_keys(texts[21:], 50, 24)])
+    parts = pa.concat_tables([run_dedup._repeated_anchors(keys.filter(pa.array([p == part for p in keys["part"].to_pylist()])))
+                              for part in set(keys["part"].to_pylist())])
+    shared, varied = (run_dedup._joined_filter(parts["part"], parts[c]) for c in ("shared", "varied"))
+    rows = pa.Table.from_batches(run_dedup._open_segments(pa.array(range(42)), texts, shared, 50, 24, varied))
+    single = sum(1 < i < 40 for i in rows["id"].to_pylist())
+    assert single < 0.1 * 38 * 20_000 / 14
+    assert sum(len(s or b"") > 0 for s in rows["segment"].to_pylist()) < 0.1 * 42 * 20_000 / 14
