@@ -22,6 +22,11 @@ from casavista.sources.versioned import VersionedTable
 FEEDS = [("index", WIDE_INDEX_FEED), ("tracker", TRACKER_FEED), ("rates", RATE_FEED),
          ("census", CENSUS_FEED)]
 
+#: Session setting: how many files a task may write at once before it sorts its rows.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+#: More days than one task usually holds.
+MAX_OPEN_DAYS = 100
+
 
 def _snapshot_day(source: str, df: DataFrame):
     if source in ("index", "tracker"):
@@ -50,12 +55,18 @@ def land_feed(df: DataFrame, source: str, out_dir: str) -> None:
     overwrite).  The files keep every column as read; the day folder is an
     extra partition column, so reading a day's folder alone returns exactly
     its rows.  Each task writes its own file per day it holds, so a large
-    snapshot is written by many tasks, never funnelled into one.
+    snapshot is written by many tasks, never funnelled into one.  It keeps the
+    files of its days open side by side, so that it need not hold and sort its rows.
     """
-    (df.withColumn("snapshot_day", _snapshot_day(source, df))
-     .sortWithinPartitions("snapshot_day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_day").parquet(f"{out_dir}/{source}"))
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, MAX_OPEN_DAYS)
+    try:
+        (df.withColumn("snapshot_day", _snapshot_day(source, df))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_day").parquet(f"{out_dir}/{source}"))
+    finally:
+        conf.set(OPEN_FILES, before)
 
 
 def land_raw_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
