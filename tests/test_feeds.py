@@ -102,3 +102,16 @@ def test_bundle_numbers_rows_in_order_without_gathering_them(spark, scratch):
     assert got == [("a", i + 1, f'{{"id":{i}}}') for i in range(1000)] + \
         [("b", i + 1, f'{{"id":{i + 990}}}') for i in range(10)]
     assert spark.read.parquet(f"{scratch}/a").select(F.input_file_name()).distinct().count() == 4
+
+
+def test_landing_writes_the_days_of_a_task_without_sorting_its_rows(spark, scratch):
+    rows = spark.range(100, numPartitions=2).selectExpr("id", "date_add(DATE'2024-01-01', int(id % 5)) AS snapshot_date")
+    before = spark.conf.get(feeds.OPEN_FILES)
+    feeds.land_feed(rows, "tracker", scratch)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "snapshot_day" in plan and "Sort" not in plan
+    assert spark.conf.get(feeds.OPEN_FILES) == before
+    landed = spark.read.parquet(f"{scratch}/tracker")
+    assert landed.where("snapshot_day = snapshot_date").count() == 100
+    assert landed.select("id").distinct().count() == 100
