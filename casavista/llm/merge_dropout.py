@@ -39,6 +39,42 @@ _NONE = np.int64(2**62)
 _BASE = 0x9E3779B97F4A7C13
 
 
+def _place(word: np.ndarray) -> np.ndarray:
+    """How many of the entries before each one belong to the same word; ``word`` ascends."""
+    sizes = np.bincount(word)
+    return np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+class _Places:
+    """Finds numbers in a fixed set: the leading bits of a hash tell where to start, a few steps lead to the number."""
+
+    BITS = 16
+
+    def __init__(self, numbers: np.ndarray):
+        spots = self._spots(numbers)
+        self._order = np.argsort(spots)
+        self._sorted = np.append(spots[self._order], np.uint64(2**64 - 1))
+        starts = np.arange(1 << self.BITS, dtype=np.uint64) << np.uint64(64 - self.BITS)
+        self._first = np.searchsorted(self._sorted[:-1], starts)
+
+    @staticmethod
+    def _spots(numbers: np.ndarray) -> np.ndarray:
+        """Hashes that only equal numbers share, since the factor is odd."""
+        return numbers.astype(np.uint64) * np.uint64(_BASE)
+
+    def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``numbers`` are in the set, and where the set has each of those."""
+        spots = self._spots(numbers)
+        at = self._first[spots >> np.uint64(64 - self.BITS)]
+        behind = np.flatnonzero(self._sorted[at] < spots)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._sorted[at[behind]] < spots[behind]]
+        hit = np.flatnonzero(self._sorted[at] == spots)
+        hit = hit[at[hit] < len(self._order)]
+        return hit, self._order[at[hit]]
+
+
 class _PossibleMerges(PieceCache):
     """Hashes of the place and result of every merge that each distinct word could see, remembered like ids."""
 
@@ -73,14 +109,13 @@ class MergeModel(PieceCache):
         self.size, self.dropout, self.seed = size, np.uint64(dropout * 2**63), seed
         pairs = {piece[t[:k]] * size + piece[t[k:]]: i for t, i in piece.items()
                  for k in range(1, len(t)) if t[:k] in piece and t[k:] in piece}
-        self.pair = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[p] for p in self.pair.tolist()], np.int64)
+        self.pair = _Places(np.array(list(pairs), np.int64))
+        self.merged = np.array(list(pairs.values()), np.int64)
         self.longest = max(map(len, piece))
         known = [[self.char[ord(c)] if c != _SPACE else piece[_SPACE] for c in t] for t in piece]
         sums = np.array([self._run_hash(np.array(k, np.int64)) for k in known], np.uint64)
         several = np.array([len(k) > 1 for k in known])
-        order = np.argsort(sums[several])
-        self.run, self.run_id = sums[several][order], np.array(list(piece.values()))[several][order]
+        self.run, self.run_id = _Places(sums[several]), np.array(list(piece.values()))[several]
         self.possible = _PossibleMerges(self)
         raw = [bytes([int(np.flatnonzero(self.byte == i)[0])]) if model.is_byte(i)
                else model.id_to_piece(i).replace(_SPACE, " ").encode() if i in ordinary else b""
@@ -102,31 +137,37 @@ class MergeModel(PieceCache):
         own = mix(keys[text] ^ mix(place + np.uint64(self.seed)))
         word, values = parts.indices.to_numpy().astype(np.int64), parts.dictionary.to_pylist()
         skips = self._skips(self.possible.rows(values)[word], own)
-        order = np.lexsort((skips, word))
-        new = np.ones(len(order), bool)
-        new[1:] = (word[order][1:] != word[order][:-1]) | (skips[order][1:] != skips[order][:-1])
-        one = order[new]
-        case = np.empty(len(order), np.int64)
-        case[order] = np.cumsum(new) - 1
-        ids, length = self._encode_cases([values[w] for w in word[one].tolist()], own[one], skips[one] == 0)
+        case, one, n_whole = self._cases(word, skips)
+        cases = [values[w] for w in word[one].tolist()]
+        ids, length = self._encode_cases(cases, n_whole, own[one[n_whole:]])
         at, _ = spread((np.cumsum(length) - length)[case], length[case])
         return ids[at], np.concatenate(([0], np.cumsum(length[case])))[first]
 
-    def _encode_cases(self, values: list[bytes], own: np.ndarray,
-                      whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words whose keys are ``own``; those that skip nothing, ``whole``, are remembered.
-
-        Other cases hardly ever come back, so remembering them would only fill the memory.
+    @staticmethod
+    def _cases(word: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """The case of each occurrence, one occurrence of each case, and how many cases skip nothing; these come first."""
+        case = np.empty(len(word), np.int64)
+        whole, dropped = np.flatnonzero(skips == 0), np.flatnonzero(skips)
+        example = np.full(word.max() + 1, -1)
+        example[word[whole]] = whole
+        used = example >= 0
+        case[whole] = (np.cumsum(used) - 1)[word[whole]]
+        digest = skips[dropped] + mix(word[dropped].astype(np.uint64) + np.uint64(1))
+        order = np.argsort(digest)
+        new = np.diff(digest[order], prepend=~digest[order[:1]]) != 0
+        n_whole = int(used.sum())
+        case[dropped[order]] = n_whole + np.cumsum(new) - 1
+        return case, np.concatenate((example[used], dropped[order[new]])), n_whole
+
+    def _encode_cases(self, values: list[bytes], n_whole: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words; the first ``n_whole`` skip nothing and are remembered, ``own`` are the keys of the others.
+
+        The others hardly ever come back, so remembering them would only fill the memory.
         """
-        length = np.zeros(len(values), np.int64)
-        kept = self.rows([v for v, w in zip(values, whole.tolist()) if w])
+        kept = self.rows(values[:n_whole])
         ids, ends = self.gather(kept, np.arange(len(kept) + 1))
-        length[whole] = np.diff(ends)
-        dropped, length[~whole] = self._segment([v for v, w in zip(values, whole.tolist()) if not w], own[~whole])
-        order = np.argsort(np.concatenate((np.flatnonzero(whole), np.flatnonzero(~whole))))
-        sizes = np.concatenate((length[whole], length[~whole]))
-        at, _ = spread((np.cumsum(sizes) - sizes)[order], sizes[order])
-        return np.concatenate((ids, dropped))[at], length
+        dropped, length = self._segment(values[n_whole:], own)
+        return np.concatenate((ids, dropped)), np.concatenate((np.diff(ends), length))
 
     def _skips(self, row: np.ndarray, own: np.ndarray) -> np.ndarray:
         """A digest of the merges that each occurrence of a word skips; 0 if it skips none."""
@@ -153,7 +194,7 @@ class MergeModel(PieceCache):
     def possible_merges(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of (place, result) for every run of symbols that is a piece, and how many each word has."""
         symbols, word = self._symbols(values)
-        place = np.arange(len(word)) - np.searchsorted(word, word)
+        place = _place(word)
         left = np.bincount(word, minlength=len(values))[word] - place
         one = mix(symbols.astype(np.uint64) + np.uint64(1))
         at, total = np.arange(len(word)), one
@@ -162,9 +203,8 @@ class MergeModel(PieceCache):
             fits = left[at] >= size
             at = at[fits]
             total = total[fits] * np.uint64(_BASE) + one[at + size - 1]
-            near = np.minimum(np.searchsorted(self.run, total), len(self.run) - 1)
-            hit = self.run[near] == total
-            found.append(self._merge_hash(place[at[hit]], self.run_id[near[hit]]))
+            hit, run = self.run.find(total)
+            found.append(self._merge_hash(place[at[hit]], self.run_id[run]))
             owner.append(word[at[hit]])
         owner = np.concatenate(owner)
         return np.concatenate(found)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(values))
@@ -210,31 +250,34 @@ class MergeModel(PieceCache):
     def _candidates(self, left: np.ndarray, right: np.ndarray, place: np.ndarray,
                     keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The result of merging pairs of symbols and its rank; no rank if there is none or it is skipped."""
-        pair = left * self.size + right
-        at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
-        result = self.merged[at]
-        possible = self.pair[at] == pair
+        result, rank = np.zeros(len(left), np.int64), np.full(len(left), _NONE)
+        at, pair = self.pair.find(left.astype(np.int64) * self.size + right)
+        merged = self.merged[pair]
         if keys is not None:
-            possible &= ~self._skipped(keys, self._merge_hash(place, result))
-        return result, np.where(possible, self.rank[result], _NONE)
+            kept = ~self._skipped(keys[at], self._merge_hash(place[at], merged))
+            at, merged = at[kept], merged[kept]
+        result[at], rank[at] = merged, self.rank[merged]
+        return result, rank
 
     def _merge_all(self, symbols: np.ndarray, word: np.ndarray,
                    keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Carry out the best merge of every word until no word has any."""
         done: list[tuple[np.ndarray, np.ndarray]] = []
-        place = np.arange(len(word)) - np.searchsorted(word, word)
-        result, rank = np.zeros(len(word), np.int64), np.full(len(word), _NONE)
+        place = _place(word).astype(np.int32)
+        symbols, word = symbols.astype(np.int32), word.astype(np.int32)
+        # The rank stands above the lowest 32 bits, which take the position when the best merges are looked for.
+        result, rank = np.zeros(len(word), np.int32), np.full(len(word), _NONE)
 
         def look(at):
-            result[at], rank[at] = self._candidates(symbols[at], symbols[at + 1], place[at],
-                                                      None if keys is None else keys[word[at]])
+            result[at], found = self._candidates(symbols[at], symbols[at + 1], place[at],
+                                                 None if keys is None else keys[word[at]])
+            rank[at] = np.where(found < _NONE, found << 32, _NONE)
 
         look(np.flatnonzero(word[1:] == word[:-1]))
         while len(word):
             begin = np.flatnonzero(np.diff(word, prepend=-1))
-            order = np.where(rank < _NONE, (rank << 32) + np.arange(len(rank)), _NONE)
-            best = np.minimum.reduceat(order, begin)
-            idle = np.repeat(best == _NONE, np.diff(np.append(begin, len(word))))
+            best = np.minimum.reduceat(rank + np.arange(len(rank)), begin)
+            idle = np.repeat(best >= _NONE, np.diff(np.append(begin, len(word))))
             at = best[best < _NONE] & 0xFFFFFFFF
             symbols[at] = result[at]
             keep = ~idle
