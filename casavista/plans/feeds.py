@@ -69,6 +69,15 @@ def land_feed(df: DataFrame, source: str, out_dir: str) -> None:
         conf.set(OPEN_FILES, before)
 
 
+def landed_counts(landed: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows landed for each of the ``days`` (column ``d``).
+
+    Rows are counted before their days are looked up, so that the rows of one day never meet in one task.
+    """
+    counts = landed.groupBy(F.col("snapshot_day").cast("date").alias("snapshot_date")).agg(F.count("*").alias("row_count"))
+    return counts.join(days, counts["snapshot_date"] == days["d"].cast("date"), "left_semi")
+
+
 def land_raw_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each raw feed as day-stamped snapshot folders and report what landed."""
     out_dir = out_dir or f"{warehouse_for(spark, tables_dir)}/landing"
@@ -79,11 +88,8 @@ def land_raw_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None
         days = df.select(_snapshot_day(source, df).alias("d")).distinct()
         landed_schema = df.withColumn("snapshot_day", _snapshot_day(source, df)).schema
         back = spark.read.schema(landed_schema).option("basePath", f"{out_dir}/{source}").parquet(f"{out_dir}/{source}")
-        landed = (back.join(days, back["snapshot_day"] == days["d"], "left_semi")
-                  .groupBy(F.col("snapshot_day").cast("date").alias("snapshot_date"))
-                  .agg(F.count("*").alias("row_count")))
-        parts.append(landed.select(F.lit(source).alias("source"), "snapshot_date", "row_count",
-                                   F.array(*[F.lit(c) for c in df.columns[:5]]).alias("first_columns")))
+        parts.append(landed_counts(back, days).select(F.lit(source).alias("source"), "snapshot_date", "row_count",
+                                                      F.array(*[F.lit(c) for c in df.columns[:5]]).alias("first_columns")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

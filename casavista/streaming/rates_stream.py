@@ -41,7 +41,8 @@ def land_new_fetches(spark: SparkSession, rate_feed: DataFrame, root: str) -> No
     if new.isEmpty():
         return
     days = new.select(F.col("snapshot_date").alias("__day")).distinct()
-    land_feed(rate_feed.join(days, day == F.col("__day"), "left_semi"), "rates", landing)
+    # The days are few; sent to every task, they spare moving the fetches of a day into one.
+    land_feed(rate_feed.join(F.broadcast(days), day == F.col("__day"), "left_semi"), "rates", landing)
     arrivals.announce(f"{root}/arrivals", new.withColumn(
         "path", F.concat(F.lit(f"{landing}/rates/snapshot_day="), F.col("snapshot_date").cast("string"))))
 

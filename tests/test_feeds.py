@@ -115,3 +115,16 @@ def test_landing_writes_the_days_of_a_task_without_sorting_its_rows(spark, scrat
     landed = spark.read.parquet(f"{scratch}/tracker")
     assert landed.where("snapshot_day = snapshot_date").count() == 100
     assert landed.select("id").distinct().count() == 100
+
+
+def test_landed_rows_are_counted_before_their_days_are_looked_up(spark, sf0001, scratch):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        out = feeds.land_raw_snapshots(spark, sf0001, scratch)
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        sources = {r.source for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sources == {"index", "tracker", "rates", "census"}
+    assert plan.count("Join LeftSemi") == 4 and plan.index("Join LeftSemi") < plan.index("count(1)")
