@@ -23,6 +23,8 @@ RANK = 8
 BINS = 16
 TRAINING_ROWS = 8_000
 STEPS = 1_000
+#: Bytes of text that are worked on at once; each takes many times its size in arrays.
+TEXT_BYTES = 1 << 20
 
 _CLASSES = {"upper": [(65, 90)], "digit": [(48, 57)], "symbol": [(35, 38), (42, 42), (60, 60), (62, 62), (124, 124)],
             "stop": [(33, 33), (63, 63)], "comma": [(44, 44), (46, 46)], "line": [(10, 10)], "markup": [(91, 96), (123, 126)]}
@@ -142,7 +144,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     def extract(batches):
         for batch in batches:
-            for a, b in text_slices(batch, "text"):
+            for a, b in text_slices(batch, "text", TEXT_BYTES):
                 index, value, first = features(batch.column("text")[a:b])
                 ends = pa.array(first, pa.int32())
                 yield pa.record_batch([batch.column("id")[a:b], batch.column("label")[a:b],
@@ -177,7 +179,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_col: str = "d
 
     def score(batches):
         for batch in batches:
-            for a, b in text_slices(batch, "text"):
+            for a, b in text_slices(batch, "text", TEXT_BYTES):
                 yield pa.record_batch([batch.column("id")[a:b],
                                        pa.array(shared.value.score(*features(batch.column("text")[a:b])))],
                                       ["id", "score"])
