@@ -34,7 +34,7 @@ SEED = 1
 LONG_PIECE = 64
 #: Bound of each of a worker's two memories, that of segmentations and that of possible merges.
 #: A worker keeps them for as long as it lives, beside whatever it does next.
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_BYTES = 24 << 20
 _SPACE = "▁"
 _NONE = np.int64(2**62)
 _BASE = 0x9E3779B97F4A7C13
