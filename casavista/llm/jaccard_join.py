@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from casavista.llm.components import connected_components
 from casavista.llm.words import SLICE_BYTES, SPACED, Words, mix, text_slices
 from casavista.operators.joins import join_dimension
-from casavista.session import work_root
+from casavista.session import bound_batches, work_root
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -66,7 +66,7 @@ def _common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for a, b in text_slices(batch, "text"):
                 hashes, _ = shingle_sets(batch.column("text")[a:b], width)
-                total += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=cells)
+                np.add.at(total, (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
         seen = [np.flatnonzero(part) for part in total.reshape(-1, block)]
         yield pa.record_batch([pa.array(np.arange(len(seen))),
                                pa.array([at.astype("<u2").tobytes() for at in seen]),
@@ -192,6 +192,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     spark = docs.sparkSession
     work_root(spark)
+    bound_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = _rare_first(docs, width, percent)
     sets = rows.where("n > 0 and id is not null").groupBy("n", "d1", "d2")

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
-HASH_CHUNK_BYTES = 1 << 20
+#: One less than a power of two, because the tables of powers have one entry more and grow by doubling.
+HASH_CHUNK_BYTES = (1 << 18) - 1
 
 
 def _byte_class(separators: list[tuple[int, int]]) -> np.ndarray:

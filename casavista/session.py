@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 WORK_SUBDIR = "casavista"
 #: Session setting that remembers the private folder of a local session.
 PRIVATE_ROOT = "spark.casavista.workRoot"
+#: Spark's setting for the size of the batches that Python workers get, and the bound that the text operators need.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+MAX_BATCH_BYTES = 2 << 20
 
 
 def build_session(master: str = "local[*]", app_name: str = "casavista",
@@ -36,6 +39,17 @@ def build_session(master: str = "local[*]", app_name: str = "casavista",
     return builder.getOrCreate()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python workers get about 2 MB of rows at a time, unless the session sets a bound of its own.
+
+    By default a batch holds 10,000 rows however long their texts are, and the
+    executor and its workers each keep whole batches in memory.  The setting stays,
+    because a DataFrame is evaluated after the function that builds it has returned.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(MAX_BATCH_BYTES))
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and files the jobs write.
 

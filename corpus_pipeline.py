@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casavista.llm import decontamination, jaccard_join, merge_dropout, private_data, quality_model
 from casavista.llm.queries import GOOD_SCORE
-from casavista.session import new_run_dir
+from casavista.session import bound_batches, new_run_dir
 from casavista.sources.tables import read_table
 
 
@@ -22,7 +22,11 @@ ROW_KEY = "casavista_row_key"
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Each text with its whole row as its id, so that a decision about a text stays with its row."""
+    """Each text with its whole row as its id, so that a decision about a text stays with its row.
+
+    Every text is sent to Python twice that way, so batches are kept small.
+    """
+    bound_batches(docs.sparkSession)
     return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
+from casavista.session import BATCH_BYTES, MAX_BATCH_BYTES, bound_batches
 
 
 def test_rows_are_dropped_by_their_own_text(spark, sf001):
@@ -21,3 +25,21 @@ def test_rows_are_dropped_by_their_own_text(spark, sf001):
     assert left(pipeline.drop_benchmark_leaks, [(None, leak), (1, leak), (1, plain)]) == [(1, plain)]
     assert left(pipeline.keep_one_of_near_copies, [
         (None, plain), (5, plain), (5, plain), (5, good), (7, plain + " more")]) == sorted([(5, plain), (5, good)], key=str)
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark, sf001):
+    def largest_batch(session):
+        def sizes(batches):
+            yield pa.record_batch([pa.array([batch.nbytes for batch in batches])], ["bytes"])
+
+        texts = session.range(0, 4000, 1, 1).select("id", F.expr("repeat('word ', 1000)").alias("text"))
+        return max(row.bytes for row in texts.mapInArrow(sizes, "bytes long").collect())
+
+    for stage in (pipeline.keep_good_documents, pipeline.keep_one_of_near_copies):
+        session = spark.newSession()
+        stage(session, session.read.parquet(f"{sf001}/documents.parquet").limit(20), sf001)
+        assert largest_batch(session) < 2 * MAX_BATCH_BYTES
+
+    session.conf.set(BATCH_BYTES, "100000")
+    bound_batches(session)
+    assert largest_batch(session) < 200_000
