@@ -24,8 +24,9 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         moved = joined.where("near > node").select(F.col("near").alias("a"), F.col("low").alias("b"))
     else:
-        moved = joined.select(F.col("near").alias("a"), F.col("low").alias("b")) \
-            .unionByName(least.select(F.col("node").alias("a"), F.col("low").alias("b")))
+        moved = joined.select(F.explode(F.array(
+            F.struct(F.col("near").alias("a"), F.col("low").alias("b")),
+            F.struct(F.col("node").alias("a"), F.col("low").alias("b")))).alias("m")).select("m.*")
     return moved.where("a <> b").distinct()
 
 
@@ -34,17 +35,20 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Large and small star steps alternate until nothing moves, which takes a
     number of steps that grows with the logarithm of the number of nodes.  Each
-    step is checkpointed.  Links to oneself and repeated links change nothing;
+    step is checkpointed by itself: a step reads its links several times, so two steps in
+    one plan would plan the first anew for each time.  Links to oneself and repeated links change nothing;
     nodes without links are not in the result; links with a null end are ignored.
+    A result of this function, given as links from node to component, takes one step only.
     """
     work_root(links.sparkSession)
     links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct()
-    before = None
-    while True:
-        links = _stars(_stars(links, larger=True), larger=False).checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        before = now
+
+    def state(links: DataFrame):
+        return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+
+    before, now = None, state(links)
+    while now != before:
+        links = _stars(_stars(links, larger=True).checkpoint(), larger=False).checkpoint()
+        before, now = now, state(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

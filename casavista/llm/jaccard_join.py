@@ -80,17 +80,20 @@ def _common_ngrams(docs: DataFrame, width: int) -> np.ndarray:
                 # A task names each cell once.
                 sums.setdefault(part, np.zeros(block, np.int64))[np.frombuffer(at.as_buffer(), "<u2")] += \
                     np.frombuffer(counts.as_buffer(), "<u4")
-        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()],
-                                                                          pa.binary())], ["block", "counts"])
+        # Most counts are small, and all of them meet on the driver.
+        narrow = [s.astype(np.min_scalar_type(s.max())) for s in sums.values()]
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([int(s.sum()) for s in narrow], pa.int64()),
+                               pa.array([s.dtype.str for s in narrow], pa.string()),
+                               pa.array([s.tobytes() for s in narrow], pa.binary())], ["block", "total", "kind", "counts"])
 
     blocks = docs.select("text").mapInArrow(count, "block long, cells binary, counts binary").repartition("block") \
-        .mapInArrow(add, "block long, counts binary").toArrow()
-    total = np.zeros((cells // block, block), np.int64)
-    for part, counts in zip(blocks.column("block").to_pylist(), blocks.column("counts").to_pylist()):
-        total[part] = np.frombuffer(counts, np.int64)
-    usual = total.mean()
-    excess = np.maximum(total.reshape(-1) - usual - 3 * np.sqrt(usual), 0)
-    return np.ceil(np.log2(1 + excess)).astype(np.uint8)
+        .mapInArrow(add, "block long, total long, kind string, counts binary").toArrow()
+    usual = sum(blocks.column("total").to_pylist()) / cells
+    levels = np.zeros((cells // block, block), np.uint8)
+    for part, kind, counts in zip(blocks.column("block").to_pylist(), blocks.column("kind").to_pylist(), blocks.column("counts")):
+        excess = np.maximum(np.frombuffer(counts.as_buffer(), kind) - usual - 3 * np.sqrt(usual), 0)
+        levels[part] = np.ceil(np.log2(1 + excess))
+    return levels.reshape(-1)
 
 
 def _rare_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -233,7 +236,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     new = _within_bounds(met.join(to_hub, ["a", "b"], "left_anti"), shared, percent).checkpoint()
     more = _overlaps(new, docs, width, percent).checkpoint()
-    groups = connected_components(links.unionByName(more))
+    groups = connected_components(found.toDF("a", "b").unionByName(more))
 
     members = sets.agg(F.min("id").alias("one")) \
         .join(groups, F.col("one") == F.col("node"), "left") \

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,10 +162,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
         model = FactorisationMachine()
         model.vector[:] = 0
         return model
-    index, value = rows.column("index").combine_chunks(), rows.column("value").combine_chunks()
-    ends, index, value = index.offsets.to_numpy(), index.values.to_numpy(), value.values.to_numpy()
-    pairs = [(index[a:b], value[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-    return FactorisationMachine().fit(pairs, rows.column("label").to_numpy())
+    pairs = []
+    for batch in rows.to_batches():  # the arrays stay where they arrived
+        index, value = batch.column("index"), batch.column("value")
+        ends, index, value = index.offsets.to_numpy(), index.values.to_numpy(), value.values.to_numpy()
+        pairs += [(index[a:b], value[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+    order = pc.sort_indices(rows.column("id")).to_numpy()
+    return FactorisationMachine().fit([pairs[i] for i in order], rows.column("label").to_numpy()[order])
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, id_col: str = "doc_id",

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from casavista.llm import jaccard_join
+from casavista.llm.components import connected_components
 from casavista.session import BATCH_BYTES, MAX_BATCH_BYTES, bound_batches
 
 
@@ -43,3 +47,21 @@ def test_python_workers_get_long_texts_in_small_batches(spark, sf001):
     session.conf.set(BATCH_BYTES, "100000")
     bound_batches(session)
     assert largest_batch(session) < 200_000
+
+
+def test_counting_ngrams_takes_little_memory_of_the_driver(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    tracemalloc.start()
+    try:
+        levels = jaccard_join._common_ngrams(docs, 5)
+        assert tracemalloc.get_traced_memory()[1] < 8 * len(levels)
+    finally:
+        tracemalloc.stop()
+
+
+def test_found_components_are_their_own_components(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 40) if i % 10], "a long, b long")
+    found = connected_components(links)
+    again = connected_components(found, "node", "component")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, again.collect())) \
+        == [(i, (i - 1) // 10 * 10 + 1) for i in range(1, 41)]
