@@ -110,7 +110,8 @@ class MergeModel(PieceCache):
         self.size, self.dropout, self.seed = size, np.uint64(dropout * 2**63), seed
         pairs = {piece[t[:k]] * size + piece[t[k:]]: i for t, i in piece.items()
                  for k in range(1, len(t)) if t[:k] in piece and t[k:] in piece}
-        self.pair = _Places(np.array(list(pairs), np.int64))
+        self.pair = np.array(list(pairs), np.int64)
+        self._pairs = _Places(self.pair)
         self.merged = np.array(list(pairs.values()), np.int64)
         self.longest = max(map(len, piece))
         known = [[self.char[ord(c)] if c != _SPACE else piece[_SPACE] for c in t] for t in piece]
@@ -252,7 +253,7 @@ class MergeModel(PieceCache):
                     keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The result of merging pairs of symbols and its rank; no rank if there is none or it is skipped."""
         result, rank = np.zeros(len(left), np.int64), np.full(len(left), _NONE)
-        at, pair = self.pair.find(left.astype(np.int64) * self.size + right)
+        at, pair = self._pairs.find(left.astype(np.int64) * self.size + right)
         merged = self.merged[pair]
         if keys is not None:
             kept = ~self._skipped(keys[at], self._merge_hash(place[at], merged))
