@@ -38,14 +38,16 @@ def market_supply(snapshot: DataFrame) -> DataFrame:
     """Homes sold, inventory and months of supply per state, month and property type of one tracker snapshot.
 
     Of repeated lines the first counts.  Lines that lack one of the two numbers add to neither sum.
+    Periods and numbers are parsed before the lines are moved, because their texts take more room.
     """
-    first = _tracker_lines(snapshot).groupBy("region", "period_begin", "month", "property_type").agg(
-        F.min_by(F.struct("state_code", "homes_sold", "inventory"), "row_seq").alias("line"))
-    count = {c: F.when(F.col(f"line.{c}").rlike(r"^[0-9]+\z"), F.col(f"line.{c}").try_cast("long"))
-             for c in ("homes_sold", "inventory")}
-    whole = count["homes_sold"].isNotNull() & count["inventory"].isNotNull()
-    return first.groupBy(F.upper("line.state_code").alias("state"), "month", "property_type").agg(
-        F.count_if(whole).alias("area_count"), *[F.sum(F.when(whole, n)).alias(c) for c, n in count.items()]) \
+    count = {c: F.when(F.col(c).rlike(r"^[0-9]+\z"), F.col(c).try_cast("long")) for c in ("homes_sold", "inventory")}
+    first = _tracker_lines(snapshot) \
+        .groupBy("region", "property_type", F.try_to_date("period_begin", "yyyy-MM-dd").alias("begin")) \
+        .agg(F.min_by(F.struct(F.upper("state_code").alias("state"), *[n.alias(c) for c, n in count.items()]), "row_seq")
+             .alias("line"))
+    whole = F.col("line.homes_sold").isNotNull() & F.col("line.inventory").isNotNull()
+    return first.groupBy("line.state", F.trunc("begin", "month").alias("month"), "property_type").agg(
+        F.count_if(whole).alias("area_count"), *[F.sum(F.when(whole, F.col(f"line.{c}"))).alias(c) for c in count]) \
         .withColumn("months_of_supply", F.try_divide(F.col("inventory").cast("double"), F.col("homes_sold")))
 
 

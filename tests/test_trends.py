@@ -32,6 +32,30 @@ def test_job_matches_sql(spark, request, folder, name):
     assert_same_rows(job(spark, tables), duckdb_over(tables), sql)
 
 
+TRACKER = "row_seq long, snapshot_date date, period_begin string, region string, state_code string, " \
+          "property_type string, homes_sold string, inventory string"
+
+
+def test_supply_of_odd_and_repeated_lines(spark):
+    # Made-up lines: repeated ones, missing texts, numbers that are none, and one too large to store.
+    lines = [(2, "2020-01-01", "A", "tx", " Condo ", "999", "1"), (1, "2020-01-01", "A", "TX", "condo", "2", "8"),
+             (3, "2020-01-15", "A", "TX", "condo", "3", "2"), (3, "2020-01-15", "A", "TX", "condo", "3", "2"),
+             (4, "2020-01-01", "B", "TX", "condo", "5.0", "7"), (5, "2020-01-01", "C", "TX", "condo", "9" * 20, "7"),
+             (6, "2020-02-01", "A", None, None, "0", "4"), (None, "2020-03-01", "A", "TX", None, "1", "1"),
+             (7, "2020-13-01", "A", "TX", "condo", "1", "1"), (8, None, "A", "TX", "condo", "1", "1"),
+             (9, "2020-04-01", "A", "TX", "", "", None)]
+    found = ops.market_supply(spark.createDataFrame([(r[0], NEW, *r[1:]) for r in lines], TRACKER))
+    assert {tuple(r) for r in found.collect()} == {
+        ("TX", dt.date(2020, 1, 1), "condo", 2, 5, 10, 2.0), (None, dt.date(2020, 2, 1), None, 1, 0, 4, None),
+        (None, dt.date(2020, 3, 1), None, 0, None, None, None), ("TX", dt.date(2020, 4, 1), "", 0, None, None, None)}
+
+
+def test_supply_parses_numbers_before_it_moves_lines(spark):
+    plan = ops.market_supply(spark.createDataFrame([], TRACKER))._jdf.queryExecution().sparkPlan().toString()
+    before = plan[plan.rindex("partial_min_by"):]
+    assert "try_cast(homes_sold" in before and "try_cast(inventory" in before
+
+
 def test_landed_texts_come_back_unchanged(spark, scratch):
     # Names and cells made up to hold everything that CSV files treat in a special way.
     names = ['a,"b"', " outer ", "two\nlines", "two\r\nlines", "Þorp \\", '"', None, ""]
