op2_private_data: rule texts out before searching them for private data

Symptom: op2_private_data and the private_data stage of pipeline spent nearly all their CPU time on texts that hold nothing private.
Evidence: On 173 MB of text the seven patterns took 114 of 123 CPU seconds. They look behind every character, though under 7% of the texts match any one of them.
Fix: Each kind has a sign that every span of it holds, such as an @, and that is quick to look for. Only texts with the sign are searched; the patterns stay as they are.
Effect: at 0.6 GB of input CPU 614 -> 342 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3644 -> 1488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 6.18 GB, longest task 84 -> 39 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 373 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -43,6 +43,18 @@ PROPOSED = {
                   r"""[^\s"'<>,;=:\x5B-\x5D{}()]{6,}+(?![(\[])""",
 }
 KINDS = [*CHECKED, *PROPOSED]
+#: What a text must hold to have a span of a kind.  These tests begin with a rare character, so they rule most
+#: texts out at a fraction of the time that the patterns take, which look behind every character.
+SIGNS = {
+    "email": "@",
+    "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13}",
+    "phone": "+",
+    # Of 16 characters in a row, a digit among them has 8 before it or 8 after it.
+    "secret": r"[0-9](?:(?=[A-Za-z0-9+/_=-]{8})|(?<=[A-Za-z0-9+/_=-]{9}))",
+    "number": r"[0-9]{3}[).\x20-]{1,2}[0-9]{2,3}[.\x20-][0-9]{4}",
+    "credential": r"""[=:](?<=(?i:password|passphrase|passwd|pwd|secret|token|key)["']?\x20?[=:])""",
+}
 CONTEXT_CHARS = 16
 #: Matches of a text are placed and compared in blocks of this many, so that the work grows in proportion.
 BLOCK = 512
@@ -87,8 +99,17 @@ def _blocks(items: Column) -> Column:
         F.sequence(F.lit(1), F.greatest(F.size(a), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(a, i, BLOCK)))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their places in code points, end exclusive, and the text before each."""
+def _may_hold(text: Column, kind: str) -> Column:
+    """Whether a text has the sign of a kind; single characters are looked up without a pattern."""
+    return text.contains(SIGNS[kind]) if len(SIGNS[kind]) == 1 else text.rlike(SIGNS[kind])
+
+
+def _matches(text: Column, kind: str) -> Column:
+    """All matches of a kind's pattern with their places in code points, end exclusive, and the text before each.
+
+    A text without the sign of the kind has none.
+    """
+    pattern = (CHECKED | PROPOSED)[kind]
     none = F.expr(f"cast(array() as {_FOUND})")
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
@@ -113,7 +134,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"),
                      F.expr(f"cast(array() as array<{_FOUND}>)").alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(
+    return F.when(_may_hold(text, kind) & text.rlike(pattern), F.aggregate(
         _blocks(steps), start, place_block, lambda done: F.flatten(done["found"]))).otherwise(none)
 
 
@@ -273,7 +294,7 @@ def find_private_data(docs: DataFrame, text_col: str = "text", judge: SpanJudge
                         F.lit(kind).alias("kind"))
 
     def checked(kind: str) -> Column:
-        passing = F.filter(_matches(text, CHECKED[kind]), lambda s: _passes(kind, s["value"]))
+        passing = F.filter(_matches(text, kind), lambda s: _passes(kind, s["value"]))
         return F.transform(passing, lambda s: span(s, kind))
 
     docs = docs.withColumn("checked", F.array_sort(F.concat(*map(checked, CHECKED))))
@@ -284,7 +305,7 @@ def find_private_data(docs: DataFrame, text_col: str = "text", judge: SpanJudge
             *(f.alias(name) for name, f in _features(s["value"], s["before"]).items())).alias("features"))
 
     def proposed(kind: str) -> Column:
-        return F.flatten(F.transform(_blocks(_matches(text, PROPOSED[kind])), lambda block: clear(block, kind)))
+        return F.flatten(F.transform(_blocks(_matches(text, kind)), lambda block: clear(block, kind)))
 
     def clear(block: Column, kind: str) -> Column:
         """The chosen spans of a block of neighbours that overlap none of the checked ones."""

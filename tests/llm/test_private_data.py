@@ -63,3 +63,22 @@ def test_short_secrets_are_found_where_they_are_named(spark, judge):
     harmless = ["password: required", "token: string", "the secret: unknown", "key: default", "password=getpass(x)"]
     docs = spark.createDataFrame(list(enumerate(private + harmless)), "doc_id long, text string")
     assert {r.doc_id for r in private_data.find_private_data(docs, judge=judge).collect() if r.spans} == {0, 1, 2}
+
+
+def test_signs_rule_out_no_span(spark, judge, monkeypatch):
+    # Made-up spans of the least size that counts, with the digit or the name at either end.
+    texts = ["a@b.c", "0.0.0.0", "1.2.3.4.5", "00000000000000", "0 0-0 0 0 0 0 0 0 0 0 0 0 0", "+1234567890", "+1 (2) 3.4-567890",
+             "1" + "qZxKvWpLrTgHbNm", "qZxKvWpLrTgHbNm" + "1", "qZxKvWp1LrTgHbNm", "qZxKvWpL1rTgHbNm", "(212) 55-0100",
+             "212.555.0100", "Key:k3y9Qz", "PASSWORD' = 'k3y9Qz7p", "token=\"k3y9Qz7p", None, "", "é", "key", "1.2.3", "@+"]
+    docs = spark.createDataFrame([(f"{a}{text}{b}" if text else text,) for text in texts
+                                  for a, b in (("", ""), ("é ", " é"), ("the key ", ","), ("pwd: ", "\n"))], "text string")
+
+    def found() -> list:
+        proposed = [private_data._matches(F.coalesce("text", F.lit("")), kind).alias(kind) for kind in private_data.PROPOSED]
+        return private_data.find_private_data(docs, judge=judge).select("checked", "spans", *proposed).collect()
+
+    quick = found()
+    monkeypatch.setattr(private_data, "SIGNS", dict.fromkeys(private_data.KINDS, ""))
+    assert found() == quick
+    assert {s.kind for r in quick for s in r.checked} == set(private_data.CHECKED)
+    assert all(any(r[kind] for r in quick) for kind in private_data.PROPOSED)
